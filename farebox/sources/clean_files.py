@@ -32,8 +32,13 @@ def write_clean_files(prepared: DataFrame, path: str) -> None:
 
 def read_clean_files(spark: SparkSession, path: str) -> DataFrame:
     """Read clean files back with the clean column types and order."""
+    def column(name: str, typ: str):
+        col = F.col(name).cast(typ)
+        # An empty group value is stored as the default partition and reads back null.
+        return F.coalesce(col, F.lit("")) if name in GROUP_COLUMNS else col
+
     return (
         spark.read.schema(schema.prepared_struct())
         .parquet(path)
-        .select(*[F.col(n).cast(t).alias(n) for n, t in schema.PREPARED_COLUMNS])
+        .select(*[column(n, t).alias(n) for n, t in schema.PREPARED_COLUMNS])
     )

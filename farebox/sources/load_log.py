@@ -32,6 +32,7 @@ class LoadLog:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
+        self._last_id: int | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, name: str) -> "LoadLog":
@@ -49,10 +50,16 @@ class LoadLog:
         rows.select(*LOG_COLUMNS).write.insertInto(self.name, overwrite=False)
 
     def next_load_id(self) -> int:
-        """An id above every logged one and not below the current time in microseconds."""
-        top = self.events().agg(F.max("load_id")).first()[0]
+        """An id above every logged one and not below the current time in microseconds.
+
+        The log is read once per ``LoadLog`` object; later ids continue from
+        the last one handed out (a single writer is assumed).
+        """
+        if self._last_id is None:
+            self._last_id = self.events().agg(F.max("load_id")).first()[0] or 0
         now_us = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
-        return max(now_us, (top or 0) + 1)
+        self._last_id = max(now_us, self._last_id + 1)
+        return self._last_id
 
     def _event(
         self,

@@ -112,12 +112,16 @@ class TripTable:
         """Replace exactly the months present in ``rows``; other months stay.
 
         ``rows`` must not be read from this table itself: stage it first.
+        Dynamic partition overwrite is a session setting for ``insertInto``;
+        it is switched on for this write only and restored afterwards.
         """
-        (
-            write_layout(conform(rows))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.name, overwrite=True)
-        )
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            write_layout(conform(rows)).write.insertInto(self.name, overwrite=True)
+        finally:
+            self.spark.conf.set(key, before)
 
     def truncate(self) -> None:
         """Remove every row of every month; the definition and partitioning stay."""

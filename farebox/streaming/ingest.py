@@ -13,6 +13,7 @@ again; reload such a file with ``plans.load.reload_file``.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,37 +35,35 @@ def raw_stream(spark: SparkSession, folder: str, raw_schema: T.StructType, files
     return with_lineage(stream)
 
 
-def _append_batch(table: TripTable):
+def _append_batch(table: TripTable, load_ts: dt.datetime):
     def run(batch: DataFrame, batch_id: int) -> None:
-        table.append(to_table_rows(cleaning.prepare_trips(batch)))
+        table.append(to_table_rows(cleaning.prepare_trips(batch), load_ts))
 
     return run
 
 
 def start_ingest(
     spark: SparkSession,
-    sources: Mapping[str, tuple[str, T.StructType]],
+    name: str,
+    folder: str,
+    raw_schema: T.StructType,
     table: TripTable,
     checkpoint_root: str,
+    load_ts: dt.datetime,
     files_per_batch: int = 1,
-) -> list[StreamingQuery]:
-    """Start one stream per raw schema; each processes what is there and stops.
+) -> StreamingQuery:
+    """Start the stream of one raw schema; it processes what is there and stops.
 
-    ``sources`` maps a name to (folder, raw schema). Each stream keeps its
-    progress under ``{checkpoint_root}/{name}``.
+    The stream keeps its progress under ``{checkpoint_root}/{name}``.
     """
-    queries = []
-    for name, (folder, raw_schema) in sources.items():
-        query = (
-            raw_stream(spark, folder, raw_schema, files_per_batch)
-            .writeStream.foreachBatch(_append_batch(table))
-            .option("checkpointLocation", f"{checkpoint_root}/{name}")
-            .trigger(availableNow=True)
-            .queryName(f"ingest_{name}")
-            .start()
-        )
-        queries.append(query)
-    return queries
+    return (
+        raw_stream(spark, folder, raw_schema, files_per_batch)
+        .writeStream.foreachBatch(_append_batch(table, load_ts))
+        .option("checkpointLocation", f"{checkpoint_root}/{name}")
+        .trigger(availableNow=True)
+        .queryName(f"ingest_{name}")
+        .start()
+    )
 
 
 def run_ingest(
@@ -74,6 +73,15 @@ def run_ingest(
     checkpoint_root: str,
     files_per_batch: int = 1,
 ) -> None:
-    """Run ``start_ingest`` until every stream has consumed its available files."""
-    for query in start_ingest(spark, sources, table, checkpoint_root, files_per_batch):
+    """Consume every available file of every source, one source after another.
+
+    ``sources`` maps a name to (folder, raw schema). The streams take turns
+    because the table accepts one writer at a time. Every micro-batch of
+    this run is versioned with the run's load time, so keys shared by files
+    of one run resolve as in a batch load (greatest file, then row); files
+    picked up by a later run carry that run's later time.
+    """
+    load_ts = dt.datetime.now(dt.timezone.utc)
+    for name, (folder, raw_schema) in sources.items():
+        query = start_ingest(spark, name, folder, raw_schema, table, checkpoint_root, load_ts, files_per_batch)
         query.awaitTermination()

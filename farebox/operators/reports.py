@@ -158,6 +158,49 @@ def approx_distinct_drivers_by_month(view: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-def preview(view: DataFrame, n: int = 10) -> DataFrame:
-    """Any ``n`` rows of the view."""
-    return view.limit(n)
+
+def zone_month_summary(view: DataFrame) -> DataFrame:
+    """Per pickup zone and month: trips, kilometres, fare total, mean trip kilometres.
+
+    Zone use is long-tailed (one zone may hold a tenth of all trips); the
+    partial aggregation before the shuffle keeps a busy zone to one row per
+    task.
+    """
+    month = schema.PARTITION_COLUMN
+    return (
+        with_month(view)
+        .groupBy("pu_location_id", month)
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("trips"),
+            F.sum(miles_to_km(F.col("trip_distance"))).alias("total_distance_km"),
+            F.sum(F.col("fare_amount").cast("double")).alias("total_fare"),
+        )
+        .withColumn("mean_distance_km", safe_ratio(F.col("total_distance_km"), F.col("trips")))
+    )
+
+
+def hourly_demand(view: DataFrame) -> DataFrame:
+    """Per weekday (1 = Sunday .. 7 = Saturday) and pickup hour, in UTC wall-clock.
+
+    Trips, fare total and the mean trip minutes as the utilization report
+    counts them.
+    """
+    minutes = minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    return (
+        view.groupBy(
+            F.dayofweek("pickup_datetime").alias("weekday"),
+            F.hour("pickup_datetime").alias("pickup_hour"),
+        )
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("trips"),
+            F.sum(F.col("fare_amount").cast("double")).alias("total_fare"),
+            F.sum(minutes).cast("bigint").alias("_minutes"),
+        )
+        .select(
+            "weekday",
+            "pickup_hour",
+            "trips",
+            "total_fare",
+            safe_ratio(F.col("_minutes"), F.col("trips")).alias("mean_trip_min"),
+        )
+    )

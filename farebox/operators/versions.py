@@ -47,6 +47,38 @@ def latest_view(
     return rows.withColumn("_version_rank", rank).where("_version_rank = 1").drop("_version_rank")
 
 
+def preview_latest(rows: DataFrame, n: int = 10) -> DataFrame:
+    """Up to ``n`` rows of the latest view, without resolving the whole table.
+
+    Keys are taken from the first rows the scan yields (a limit reads only
+    the first files), growing the sample until it holds ``n`` distinct keys
+    or covers the table. The view is then resolved for those keys alone: the
+    key filter is pushed to the Parquet scan, where the table's driver and
+    pickup ordering lets min/max statistics skip most row groups, and no
+    shuffle of the whole table is needed.
+    """
+    total = None
+    sample = n
+    while True:
+        keys = {tuple(r) for r in rows.select(*schema.TRIP_KEY).limit(sample).collect()}
+        if len(keys) >= n:
+            break
+        if total is None:
+            total = rows.count()
+        if sample >= total:
+            break
+        sample *= 10
+    chosen = sorted(keys, key=str)[:n]
+    if not chosen:
+        return rows.limit(0)
+    match = F.lit(False)
+    for driver, pickup in chosen:
+        match = match | (
+            F.col("driver_id").eqNullSafe(F.lit(driver)) & F.col("pickup_datetime").eqNullSafe(F.lit(pickup))
+        )
+    return latest_view(rows.where(match))
+
+
 def latest_as_of(rows: DataFrame, moment: dt.datetime | str) -> DataFrame:
     """The view as it was at ``moment``: only versions inserted by then count."""
     stamp = F.lit(moment).cast("timestamp")

@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from farebox import schema
+
 _FILE = r"'^([a-z]+)_tripdata_(\d{4}-\d{2})\.parquet$'"
 _TEXT_TIME = r"'\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?'"
 
@@ -148,3 +150,74 @@ UNION ALL
 SELECT source_file, min(source_row) AS first_row, CAST(count(*) AS BIGINT) AS copies
 FROM green_trips GROUP BY {_GREEN_RAW} HAVING count(*) >= 2
 """
+
+LOAD_CONFLICTS = f"""
+WITH {CLEAN_TRIPS},
+stored_keys AS (SELECT DISTINCT driver_id, pickup_datetime FROM trip_store),
+clean_keys AS (SELECT driver_id, pickup_datetime, count(*) AS copies FROM clean GROUP BY ALL)
+SELECT c.source_file, CAST(count(*) AS BIGINT) AS clean_rows,
+       CAST(count(s.driver_id) AS BIGINT) AS conflicting_rows,
+       CAST(count_if(k.copies > 1) AS BIGINT) AS inner_conflicts
+FROM clean c
+JOIN clean_keys k ON c.driver_id = k.driver_id AND c.pickup_datetime = k.pickup_datetime
+LEFT JOIN stored_keys s ON c.driver_id = s.driver_id AND c.pickup_datetime = s.pickup_datetime
+GROUP BY c.source_file
+"""
+
+
+def _profile_part(position: int, name: str, typ: str) -> str:
+    missing = f"{name} IS NULL OR isnan({name})" if typ == "float" else f"{name} IS NULL"
+    return (
+        f"SELECT cab_type, source_month, {position} AS column_position, '{name}' AS column_name, "
+        f"'{typ}' AS data_type, CAST(count(*) AS BIGINT) AS row_count, "
+        f"CAST(count_if({missing}) AS BIGINT) AS null_count FROM clean GROUP BY cab_type, source_month"
+    )
+
+
+PROFILE_MONTHS = f"WITH {CLEAN_TRIPS}\n" + "\nUNION ALL\n".join(
+    _profile_part(i + 1, n, t) for i, (n, t) in enumerate(schema.CLEAN_COLUMNS)
+)
+
+
+def _bad_whole(col: str, upper: int) -> str:
+    return f"({col} IS NOT NULL AND NOT ({col} >= 0 AND {col} <= {upper} AND {col} = floor({col})))"
+
+
+def _validation(table: str, cab: str, ids: list[str], codes: list[str]) -> str:
+    id_bad = " OR ".join(_bad_whole(c, 4294967295) for c in ids)
+    code_bad = " OR ".join(_bad_whole(c, 255) for c in codes)
+    file_ok = f"regexp_full_match(source_file, '{cab}_tripdata_[0-9]{{4}}-(0[1-9]|1[0-2])\\.parquet')"
+    names = f"(SELECT column_name FROM (DESCRIBE {table}))"
+    clean = (
+        "CASE column_name WHEN 'PULocationID' THEN 'pu_location_id' WHEN 'DOLocationID' THEN 'do_location_id' "
+        "WHEN 'tpep_pickup_datetime' THEN 'pickup_datetime' WHEN 'lpep_pickup_datetime' THEN 'pickup_datetime' "
+        "WHEN 'tpep_dropoff_datetime' THEN 'dropoff_datetime' WHEN 'lpep_dropoff_datetime' THEN 'dropoff_datetime' "
+        "ELSE regexp_replace(lower(regexp_replace(column_name, '([A-Z]+)', '_\\1', 'g')), '^_', '') END"
+    )
+    return f"""
+SELECT '{table}' AS table_name, check_name, CAST(violations AS BIGINT) AS violations, violations = 0 AS passed
+FROM (
+  SELECT 'time_columns' AS check_name,
+         2 - (SELECT count(*) > 0 FROM {names} WHERE column_name IN ('lpep_pickup_datetime', 'tpep_pickup_datetime'))::INT
+           - (SELECT count(*) > 0 FROM {names} WHERE column_name IN ('lpep_dropoff_datetime', 'tpep_dropoff_datetime'))::INT
+           AS violations
+  UNION ALL
+  SELECT 'name_clash', (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM (SELECT {clean} AS c FROM {names})
+                          GROUP BY c HAVING count(*) > 1))
+  UNION ALL SELECT 'id_range', (SELECT count_if({id_bad}) FROM {table})
+  UNION ALL SELECT 'code_range', (SELECT count_if({code_bad}) FROM {table})
+  UNION ALL SELECT 'file_names', (SELECT count_if(NOT coalesce({file_ok}, false)) FROM {table})
+)"""
+
+
+VALIDATE_RAW_FILES = (
+    _validation(
+        "yellow_trips", "yellow", ["VendorID", "RatecodeID", "PULocationID", "DOLocationID"],
+        ["passenger_count", "payment_type"],
+    )
+    + "\nUNION ALL"
+    + _validation(
+        "green_trips", "green", ["VendorID", "RatecodeID", "PULocationID", "DOLocationID"],
+        ["passenger_count", "payment_type", "trip_type"],
+    )
+)

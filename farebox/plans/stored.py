@@ -39,7 +39,8 @@ def trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.preview(_view(spark, data_dir), 10)
+    """Ten rows of the latest view, all 26 columns."""
+    return versions.preview_latest(_stored(spark, data_dir), 10)
 
 
 def driver_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,16 @@ def approx_distinct_drivers_by_month(spark: SparkSession, data_dir: str) -> Data
     return reports.approx_distinct_drivers_by_month(_view(spark, data_dir))
 
 
+def zone_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone and month: trips, kilometres, fares, mean trip length."""
+    return reports.zone_month_summary(_view(spark, data_dir))
+
+
+def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weekday and pickup hour: trips, fares and mean trip minutes."""
+    return reports.hourly_demand(_view(spark, data_dir))
+
+
 def superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.superseded_rows(_stored(spark, data_dir))
 

@@ -113,6 +113,25 @@ FEE_TOTALS_BY_MONTH = (
     + "\nFROM latest GROUP BY ALL\n"
 )
 
+ZONE_MONTH_SUMMARY = f"""
+WITH {_LATEST}
+SELECT pu_location_id, {_MONTH} AS pickup_yyyymm, CAST(count(*) AS BIGINT) AS trips,
+       sum(CAST(trip_distance AS DOUBLE) * 1.60934) AS total_distance_km,
+       sum(CAST(fare_amount AS DOUBLE)) AS total_fare,
+       sum(CAST(trip_distance AS DOUBLE) * 1.60934) / count(*) AS mean_distance_km
+FROM latest GROUP BY ALL
+"""
+
+HOURLY_DEMAND = f"""
+WITH {_LATEST}
+SELECT dayofweek(pickup_datetime AT TIME ZONE 'UTC') + 1 AS weekday,
+       hour(pickup_datetime AT TIME ZONE 'UTC') AS pickup_hour,
+       CAST(count(*) AS BIGINT) AS trips,
+       sum(CAST(fare_amount AS DOUBLE)) AS total_fare,
+       CAST(sum({_minutes('pickup_datetime', 'dropoff_datetime')}) AS DOUBLE) / count(*) AS mean_trip_min
+FROM latest GROUP BY ALL
+"""
+
 SUPERSEDED_ROWS = f"""
 SELECT * FROM trip_store
 QUALIFY row_number() OVER (PARTITION BY driver_id, pickup_datetime {_VERSION_ORDER}) > 1

@@ -22,6 +22,8 @@ CASES = [
     (stored.driver_month_utilization, stored_sql.DRIVER_MONTH_UTILIZATION),
     (stored.cab_month_summary, stored_sql.CAB_MONTH_SUMMARY),
     (stored.fee_totals_by_month, stored_sql.FEE_TOTALS_BY_MONTH),
+    (stored.zone_month_summary, stored_sql.ZONE_MONTH_SUMMARY),
+    (stored.hourly_demand, stored_sql.HOURLY_DEMAND),
     (stored.superseded_rows, stored_sql.SUPERSEDED_ROWS),
     (stored.corrected_trips, stored_sql.CORRECTED_TRIPS),
     (stored.key_collisions, stored_sql.KEY_COLLISIONS),
@@ -31,6 +33,9 @@ CASES = [
     (stored.schema_profile, stored_sql.SCHEMA_PROFILE),
     (raw.prepare_trips, raw_sql.PREPARE_TRIPS),
     (raw.load_row_counts, raw_sql.LOAD_ROW_COUNTS),
+    (raw.load_conflicts, raw_sql.LOAD_CONFLICTS),
+    (raw.profile_months, raw_sql.PROFILE_MONTHS),
+    (raw.validate_raw_files, raw_sql.VALIDATE_RAW_FILES),
     (raw.raw_duplicate_trips, raw_sql.RAW_DUPLICATE_TRIPS),
     (raw.partitions_touched_by_load, raw_sql.PARTITIONS_TOUCHED_BY_LOAD),
     (raw.data_quality_counts, raw_sql.DATA_QUALITY_COUNTS),

@@ -121,3 +121,24 @@ def test_approx_distinct_drivers_within_bound(spark):
     for r in rows:
         assert abs(r.approx_drivers - exact[r.pickup_yyyymm]) <= 0.05 * exact[r.pickup_yyyymm]
         assert r.approx_drivers <= r.trips
+
+
+def test_preview_rows_are_view_rows(spark):
+    df = stored_frame(spark, golden_rows())
+    view = sorted(map(tuple, versions.latest_view(df).collect()), key=str)
+    got = sorted(map(tuple, versions.preview_latest(df, 10).collect()), key=str)
+    assert got == view
+    few = versions.preview_latest(df, 3).collect()
+    assert len(few) == 3 and len(set(map(tuple, few))) == 3
+    assert all(tuple(r) in view for r in few)
+
+
+def test_preview_on_stored_folder(spark, sf001):
+    from farebox.plans import stored
+
+    preview = stored.preview_trips(spark, sf001).collect()
+    view = set(map(tuple, stored.latest_per_key(spark, sf001).collect()))
+    assert len(preview) == 10 and len(set(map(tuple, preview))) == 10
+    assert all(tuple(r) in view for r in preview)
+    plan = stored.preview_trips(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan

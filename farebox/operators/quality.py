@@ -40,11 +40,12 @@ def _name_clashes(columns: list[str]) -> int:
     return sum(1 for c in cleaned if cleaned.count(c) > 1)
 
 
-def validate_raw_table(table_name: str, raw: DataFrame, cab_type: str) -> DataFrame:
+def validate_raw_table(table_name: str, raw: DataFrame, cab_type: str | None) -> DataFrame:
     """Five checks of one raw table against what cleaning needs.
 
     'time_columns' and 'name_clash' look at the schema; 'id_range',
-    'code_range' and 'file_names' count violating rows in one pass.
+    'code_range' and 'file_names' count violating rows in one pass. File
+    names must name ``cab_type``; without one, any lower-case cab name passes.
     """
     dtypes = {f.name: f.dataType for f in raw.schema.fields}
     missing_times = sum(
@@ -67,9 +68,8 @@ def validate_raw_table(table_name: str, raw: DataFrame, cab_type: str) -> DataFr
 
     id_cols = [c for c in raw.columns if "_id" in clean_name(c) and c not in ("source_file", "source_row")]
     code_cols = [c for c in raw.columns if clean_name(c) in schema.SMALL_CODES]
-    file_ok = F.col("source_file").rlike(
-        f"^{cab_type}_tripdata_[0-9]{{4}}-(0[1-9]|1[0-2])\\.parquet$"
-    )
+    cab = cab_type or "[a-z]+"
+    file_ok = F.col("source_file").rlike(f"^{cab}_tripdata_[0-9]{{4}}-(0[1-9]|1[0-2])\\.parquet$")
     counts = raw.agg(
         bad(id_cols, UINT32_MAX).alias("id_range"),
         bad(code_cols, UINT8_MAX).alias("code_range"),
@@ -101,7 +101,7 @@ def validate_raw_table(table_name: str, raw: DataFrame, cab_type: str) -> DataFr
 
 def validate_raw_files(raws: Mapping[str, DataFrame], cab_types: Mapping[str, str]) -> DataFrame:
     """``validate_raw_table`` for several tables; ``cab_types`` maps table to cab."""
-    parts = [validate_raw_table(name, df, cab_types[name]) for name, df in raws.items()]
+    parts = [validate_raw_table(name, df, cab_types.get(name)) for name, df in raws.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farebox import schema
-from farebox.operators import cleaning, loads, versions
+from farebox.operators import cleaning, loads, quality, versions
+from farebox.sources.folder import RAW_TABLES
 from farebox.sources.load_log import LoadLog
 from farebox.sources.raw import monthly_file_name, select_files
 from farebox.sources.trip_table import TripTable, to_table_rows
@@ -75,17 +76,34 @@ def _per_file_counts(files: list[str]) -> list:
     return [F.count_if(F.col("_source_file") == F.lit(f)).alias(f) for f in files]
 
 
+def validate_files(raws: Mapping[str, DataFrame], files: list[str]) -> None:
+    """Run the raw-file checks on the named files' rows; raise if any fails.
+
+    One aggregation pass over the selected raw rows, before anything is
+    written. Tables named as in ``RAW_TABLES`` must hold their own cab's files.
+    """
+    selected = {name: select_files(raw, files) for name, raw in raws.items()}
+    quality.require_valid(quality.validate_raw_files(selected, RAW_TABLES))
+
+
 def append_files(
-    table: TripTable, raws: Mapping[str, DataFrame], files: list[str], load_ts: dt.datetime | str | None
+    table: TripTable,
+    raws: Mapping[str, DataFrame],
+    files: list[str],
+    load_ts: dt.datetime | str | None,
+    validate: bool = True,
 ) -> LoadResult:
     """Clean the named files and append them in one write; counts rows per file.
 
-    The counts are gathered with an observation during the write itself, so
-    they cost no second pass over the data.
+    With ``validate`` the raw checks run first and a failed check stops the
+    load before anything is written. The counts are gathered with an
+    observation during the write itself, so they cost no second pass.
     """
     result = LoadResult(load_ts)
     if not files:
         return result
+    if validate:
+        validate_files(raws, files)
     rows = to_table_rows(prepare_files(raws, files), load_ts)
     obs = Observation("appended_per_file")
     rows = rows.observe(obs, *_per_file_counts(files))
@@ -101,15 +119,16 @@ def load_months(
     cab_types: Iterable[str],
     months: Iterable[str],
     load_ts: dt.datetime | str | None = None,
+    validate: bool = True,
 ) -> LoadResult:
     """Clean and append every listed cab type and month.
 
     An empty month list loads nothing. A listed file missing from the
-    catalog fails the job before anything is written.
+    catalog, or a failed raw check, stops the job before anything is written.
     """
     files = listed_files(list(cab_types), list(months))
     check_catalog(catalog, files)
-    return append_files(table, raws, files, load_ts)
+    return append_files(table, raws, files, load_ts, validate)
 
 
 def load_new_files(
@@ -118,6 +137,7 @@ def load_new_files(
     catalog: DataFrame,
     log: LoadLog,
     load_ts: dt.datetime | str | None = None,
+    validate: bool = True,
 ) -> LoadResult:
     """Load catalog files with raw rows and no successful attempt, one attempt each.
 
@@ -135,7 +155,7 @@ def load_new_files(
     for name in due:
         load_id, started = log.start(name)
         try:
-            done = append_files(table, raws, [name], load_ts)
+            done = append_files(table, raws, [name], load_ts, validate)
         except Exception as exc:
             log.finish(load_id, name, started, error=f"{type(exc).__name__}: {exc}")
             continue
@@ -149,9 +169,10 @@ def reload_file(
     raws: Mapping[str, DataFrame],
     file_name: str,
     load_ts: dt.datetime | str | None = None,
+    validate: bool = True,
 ) -> LoadResult:
     """Load one file again; its new rows supersede the stored ones in reads."""
-    return append_files(table, raws, [file_name], load_ts)
+    return append_files(table, raws, [file_name], load_ts, validate)
 
 
 def stage(rows: DataFrame, path: str) -> DataFrame:

@@ -107,6 +107,16 @@ class TripTable:
         if observation is not None:
             out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
         out.write.insertInto(self.name, overwrite=False)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Drop this session's cached file listing of the table.
+
+        Writes made through another session (a streaming micro-batch runs in
+        a session of its own) leave this session's listing stale: a new file
+        in a month folder already listed would go unseen.
+        """
+        self.spark.catalog.refreshTable(self.name)
 
     def overwrite_months(self, rows: DataFrame) -> None:
         """Replace exactly the months present in ``rows``; other months stay.
@@ -122,10 +132,12 @@ class TripTable:
             write_layout(conform(rows)).write.insertInto(self.name, overwrite=True)
         finally:
             self.spark.conf.set(key, before)
+        self.refresh()
 
     def truncate(self) -> None:
         """Remove every row of every month; the definition and partitioning stay."""
         self.spark.sql(f"TRUNCATE TABLE {self.name}")
+        self.refresh()
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> str:

@@ -5,8 +5,14 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers (pandas functions in streaming state) import the package too.
+    paths = [REPO] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    os.environ["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(paths))
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("farebox-tests")

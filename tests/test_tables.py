@@ -205,3 +205,19 @@ def test_driver_totals_from_loaded_table(spark, env):
     load.load_months(table, raws, catalog(spark), ["yellow", "green"], ["2025-03", "2025-04"], T1)
     totals = reports.driver_totals(versions.latest_view(table.stored()))
     assert totals.agg(F.sum("trip_count")).first()[0] == versions.latest_view(table.stored()).count()
+
+
+def test_failed_raw_check_stops_the_load(spark, env):
+    ws, db, raws = env
+    bad = raws["yellow_trips"].withColumn(
+        "passenger_count", F.when(F.col("source_row") == 3, F.lit(1.5)).otherwise(F.col("passenger_count"))
+    )
+    table = TripTable.create(spark, f"{db}.trips")
+    with pytest.raises(Exception, match="code_range"):
+        load.load_months(table, {"yellow_trips": bad}, catalog(spark), ["yellow"], ["2025-03"], T1)
+    assert table.rows().count() == 0
+    log = LoadLog.create(spark, f"{db}.load_log")
+    load.load_new_files(table, {"yellow_trips": bad, "green_trips": raws["green_trips"]}, catalog(spark), log, T1)
+    status = {r.file_name: r.status for r in log.attempts().collect()}
+    assert status["yellow_tripdata_2025-03.parquet"] == "failed"
+    assert status["green_tripdata_2025-04.parquet"] == "success"

@@ -50,24 +50,18 @@ def latest_view(
 def preview_latest(rows: DataFrame, n: int = 10) -> DataFrame:
     """Up to ``n`` rows of the latest view, without resolving the whole table.
 
-    Keys are taken from the first rows the scan yields (a limit reads only
-    the first files), growing the sample until it holds ``n`` distinct keys
-    or covers the table. The view is then resolved for those keys alone: the
-    key filter is pushed to the Parquet scan, where the table's driver and
-    pickup ordering lets min/max statistics skip most row groups, and no
-    shuffle of the whole table is needed.
+    Keys come from the first ``10 * n`` rows the scan yields (a limit reads
+    only the first files); if those hold fewer than ``n`` distinct keys, a
+    distributed ``distinct().limit(n)`` over the key columns finds them. At
+    most ``10 * n`` key pairs reach the driver either way. The view is then
+    resolved for those keys alone: the key filter is pushed to the Parquet
+    scan, where the table's driver and pickup ordering lets min/max
+    statistics skip most row groups, and no shuffle of whole rows is needed.
     """
-    total = None
-    sample = n
-    while True:
-        keys = {tuple(r) for r in rows.select(*schema.TRIP_KEY).limit(sample).collect()}
-        if len(keys) >= n:
-            break
-        if total is None:
-            total = rows.count()
-        if sample >= total:
-            break
-        sample *= 10
+    key_rows = rows.select(*schema.TRIP_KEY)
+    keys = {tuple(r) for r in key_rows.limit(10 * n).collect()}
+    if len(keys) < n:
+        keys = {tuple(r) for r in key_rows.distinct().limit(n).collect()}
     chosen = sorted(keys, key=str)[:n]
     if not chosen:
         return rows.limit(0)

@@ -1,4 +1,7 @@
-"""Cleaning rules on small raw tables built here, odd rows included."""
+"""Cleaning rules on small raw tables built here, odd rows included.
+
+Every trip value below is made up for the tests.
+"""
 
 import datetime as dt
 

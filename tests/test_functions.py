@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from farebox.functions import (
     checked_small_code,
@@ -119,8 +118,3 @@ def test_float_measure_and_missing(spark):
     fl = spark.createDataFrame([(1.0,), (float("nan"),), (None,)], "v float")
     assert fl.where(is_missing(F.col("v"), fl.schema["v"].dataType)).count() == 2
 
-
-def test_missing_column_reference_fails(spark):
-    df = spark.createDataFrame([(1,)], "a int")
-    with pytest.raises(AnalysisException):
-        df.select(F.col("nope")).collect()

@@ -1,6 +1,6 @@
 """Timestamp expressions.
 
-All of them assume a UTC session (see ``farebox.session.use_utc``): trip
+All of them assume a UTC session (see ``farebox.session.prepare_session``): trip
 times are wall-clock values kept as UTC instants.
 """
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import loads
-from farebox.session import use_utc
+from farebox.session import prepare_session
 from farebox.sources.folder import TableFolder
 
 
 def _folder(spark: SparkSession, data_dir: str) -> TableFolder:
-    return TableFolder(use_utc(spark), data_dir)
+    return TableFolder(prepare_session(spark), data_dir)
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,12 +181,13 @@ def stage(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(schema.table_struct()).parquet(path)
 
 
-def build_latest_table(table: TripTable, stored: DataFrame, workspace: Workspace) -> None:
-    """Fill ``table`` with the latest view of ``stored`` (one row per key)."""
-    staging = workspace.path("latest-staging")
-    view = versions.latest_view(versions.with_month(stored))
-    table.overwrite_months(stage(view, staging))
-    workspace.remove(staging)
+def build_latest_table(table: TripTable, stored: DataFrame) -> None:
+    """Fill ``table`` with the latest view of ``stored`` (one row per key).
+
+    ``stored`` must be read from elsewhere than ``table``, so the view is
+    written straight into the months it covers without a staged copy.
+    """
+    table.overwrite_months(versions.latest_view(versions.with_month(stored)))
 
 
 def merge_latest(table: TripTable, new_rows: DataFrame, workspace: Workspace) -> list[int]:

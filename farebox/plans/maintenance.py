@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from farebox import schema
 from farebox.operators import cleaning, versions
 from farebox.plans.load import stage
-from farebox.session import use_utc
+from farebox.session import prepare_session
 from farebox.sources.clean_files import read_clean_files, write_clean_files
 from farebox.sources.folder import TableFolder
 from farebox.sources.trip_table import TripTable
@@ -61,7 +61,7 @@ def write_clean_files_job(spark: SparkSession, data_dir: str, out_path: str | No
     Without ``out_path`` the files go to a fresh folder under the session's
     checkpoint root.
     """
-    folder = TableFolder(use_utc(spark), data_dir)
+    folder = TableFolder(prepare_session(spark), data_dir)
     path = out_path or Workspace.create(spark, "clean-files").path("clean")
     write_clean_files(cleaning.prepare_all(list(folder.raw_tables().values())), path)
     return read_clean_files(spark, path)
@@ -72,7 +72,7 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, out_dir: str | N
 
     The two tables cover every raw row exactly once.
     """
-    folder = TableFolder(use_utc(spark), data_dir)
+    folder = TableFolder(prepare_session(spark), data_dir)
     root = out_dir or Workspace.create(spark, "quarantine").root
     raws = list(folder.raw_tables().values())
     write_clean_files(cleaning.prepare_all(raws), f"{root}/clean")

@@ -12,12 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import profiling, reports, versions
-from farebox.session import use_utc
+from farebox.session import prepare_session
 from farebox.sources.folder import TableFolder
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TableFolder(use_utc(spark), data_dir).stored()
+    return TableFolder(prepare_session(spark), data_dir).stored()
 
 
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:

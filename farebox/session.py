@@ -8,10 +8,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; trip months and minutes assume it."""
+STATIC_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+ADAPTIVE_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Settings every job relies on.
+
+    The session time zone is pinned to UTC (trip months and minutes assume
+    it). With adaptive execution on, join sides are broadcast only when their
+    measured size after a shuffle is under the adaptive threshold: planning-
+    time estimates, which for compressed Parquet can undershoot, no longer
+    decide a broadcast.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        static = spark.conf.get(STATIC_BROADCAST)
+        if static != "-1":
+            if spark.conf.get(ADAPTIVE_BROADCAST, None) in (None, ""):
+                spark.conf.set(ADAPTIVE_BROADCAST, static)
+            spark.conf.set(STATIC_BROADCAST, "-1")
     return spark
 
 

@@ -66,6 +66,28 @@ def read_monthly_files(
     return with_lineage(spark.read.parquet(*paths))
 
 
+def list_monthly_files(spark: SparkSession, base_uri: str) -> DataFrame:
+    """Monthly trip files under ``base_uri``: name, cab type, month, size, modified.
+
+    Uses the binary-file source for the listing only; the ``content`` column
+    is never selected, so no file is read.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*_tripdata_*.parquet")
+        .load(base_uri)
+        .select("path", "length", "modificationTime")
+    )
+    name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
+    return listing.select(
+        name.alias("file_name"),
+        cab_type_of(name).alias("cab_type"),
+        month_of(name).alias("data_month"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    ).where(F.col("cab_type") != "")
+
+
 def select_files(raw: DataFrame, file_names: Iterable[str]) -> DataFrame:
     """Rows of the named files only; the filter reaches the Parquet scan."""
     return raw.where(F.col("source_file").isin(list(file_names)))

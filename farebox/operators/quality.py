@@ -99,6 +99,40 @@ def validate_raw_table(table_name: str, raw: DataFrame, cab_type: str | None) ->
     )
 
 
+def file_violations(raw: DataFrame, cab_type: str | None) -> DataFrame:
+    """Per raw file: the rows breaking the id, code and file-name checks.
+
+    Schema problems (missing time columns, clashing names) concern every file
+    of the table and are counted for each. One grouped pass over the rows.
+    """
+    dtypes = {f.name: f.dataType for f in raw.schema.fields}
+    schema_problems = _name_clashes(raw.columns) + sum(
+        1
+        for cands in (cleaning.PICKUP_SOURCES, cleaning.DROPOFF_SOURCES)
+        if not any(c in raw.columns for c in cands)
+    )
+
+    def bad(cols: list[str], upper: int):
+        conds = [
+            F.col(f"`{c}`").isNotNull() & ~whole_in_range(F.col(f"`{c}`"), dtypes[c], upper) for c in cols
+        ]
+        any_bad = F.lit(False)
+        for c in conds:
+            any_bad = any_bad | c
+        return F.count_if(any_bad)
+
+    id_cols = [c for c in raw.columns if "_id" in clean_name(c) and c not in ("source_file", "source_row")]
+    code_cols = [c for c in raw.columns if clean_name(c) in schema.SMALL_CODES]
+    cab = cab_type or "[a-z]+"
+    file_ok = F.col("source_file").rlike(f"^{cab}_tripdata_[0-9]{{4}}-(0[1-9]|1[0-2])\\.parquet$")
+    return raw.groupBy("source_file").agg(
+        F.lit(schema_problems).cast("bigint").alias("schema_problems"),
+        bad(id_cols, UINT32_MAX).alias("id_range"),
+        bad(code_cols, UINT8_MAX).alias("code_range"),
+        F.count_if(~F.coalesce(file_ok, F.lit(False))).alias("file_names"),
+    )
+
+
 def validate_raw_files(raws: Mapping[str, DataFrame], cab_types: Mapping[str, str]) -> DataFrame:
     """``validate_raw_table`` for several tables; ``cab_types`` maps table to cab."""
     parts = [validate_raw_table(name, df, cab_types.get(name)) for name, df in raws.items()]

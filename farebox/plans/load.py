@@ -131,6 +131,25 @@ def load_months(
     return append_files(table, raws, files, load_ts, validate)
 
 
+def failing_files(raws: Mapping[str, DataFrame], files: list[str]) -> dict[str, str]:
+    """Files among ``files`` that break a raw check, with what they break.
+
+    One grouped pass per raw table over the named files' rows.
+    """
+    failing: dict[str, str] = {}
+    for name, raw in raws.items():
+        per_file = quality.file_violations(select_files(raw, files), RAW_TABLES.get(name))
+        bad = per_file.where(
+            (F.col("schema_problems") + F.col("id_range") + F.col("code_range") + F.col("file_names")) > 0
+        )
+        for r in bad.collect():
+            failing[r.source_file] = (
+                f"raw checks failed: schema_problems={r.schema_problems}, id_range={r.id_range}, "
+                f"code_range={r.code_range}, file_names={r.file_names}"
+            )
+    return failing
+
+
 def load_new_files(
     table: TripTable,
     raws: Mapping[str, DataFrame],
@@ -141,10 +160,14 @@ def load_new_files(
 ) -> LoadResult:
     """Load catalog files with raw rows and no successful attempt, one attempt each.
 
-    Each attempt is logged 'running' before its write and 'success' only
-    after the write has committed, or 'failed' with the error text. A run cut
-    off mid-way leaves its attempt 'running', so the next run redoes it; rows
-    it had written are older versions that the rerun's rows supersede.
+    Due files are checked in one grouped pass; a file that fails a check
+    gets a 'failed' attempt. The others are logged 'running', appended in
+    one write, and logged 'success' only after that write has committed. If
+    the combined write fails, its attempts are logged 'failed' and each file
+    is tried again on its own, so one bad file does not hold back the rest.
+    A run cut off mid-way leaves its attempts 'running', so the next run
+    redoes them; rows it had written are older versions the rerun's rows
+    supersede.
     """
     present = None
     for raw in raws.values():
@@ -152,15 +175,32 @@ def load_new_files(
         present = files if present is None else present.unionByName(files)
     due = [r.file_name for r in loads.due_files(catalog, log.events(), present).orderBy("file_name").collect()]
     result = LoadResult(load_ts)
-    for name in due:
-        load_id, started = log.start(name)
-        try:
-            done = append_files(table, raws, [name], load_ts, validate)
-        except Exception as exc:
-            log.finish(load_id, name, started, error=f"{type(exc).__name__}: {exc}")
-            continue
-        log.finish(load_id, name, started)
-        result.appended.update(done.appended)
+    if not due:
+        return result
+    failing = failing_files(raws, due) if validate else {}
+    for name, error in sorted(failing.items()):
+        log.finish_many(log.start_many([name]), error=error)
+    good = [f for f in due if f not in failing]
+    if not good:
+        return result
+    attempts = log.start_many(good)
+    try:
+        done = append_files(table, raws, good, load_ts, validate=False)
+    except Exception as exc:
+        log.finish_many(attempts, error=f"{type(exc).__name__}: {exc}")
+        if len(good) > 1:
+            for name in good:
+                single = log.start_many([name])
+                try:
+                    one = append_files(table, raws, [name], load_ts, validate=False)
+                except Exception as one_exc:
+                    log.finish_many(single, error=f"{type(one_exc).__name__}: {one_exc}")
+                    continue
+                log.finish_many(single)
+                result.appended.update(one.appended)
+        return result
+    log.finish_many(attempts)
+    result.appended.update(done.appended)
     return result
 
 

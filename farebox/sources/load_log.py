@@ -61,26 +61,28 @@ class LoadLog:
         self._last_id = max(now_us, self._last_id + 1)
         return self._last_id
 
-    def _event(
-        self,
-        load_id: int,
-        file_name: str,
-        started_at: dt.datetime,
-        finished_at: dt.datetime | None,
-        status: str,
-        error: str | None,
-    ) -> None:
-        row = [(load_id, file_name, started_at, finished_at, status, error)]
-        self.append(self.spark.createDataFrame(row, LOG_DDL))
+    def _events(self, rows: list[tuple]) -> None:
+        if rows:
+            self.append(self.spark.createDataFrame(rows, LOG_DDL))
+
+    def start_many(self, file_names: list[str]) -> list[tuple[int, str, dt.datetime]]:
+        """Log a 'running' attempt per file in one write; returns (id, file, start) each."""
+        started = _now()
+        attempts = [(self.next_load_id(), name, started) for name in file_names]
+        self._events([(i, name, at, None, "running", None) for i, name, at in attempts])
+        return attempts
+
+    def finish_many(self, attempts: list[tuple[int, str, dt.datetime]], error: str | None = None) -> None:
+        """Log the end of attempts in one write: 'success' without ``error``, else 'failed'."""
+        status = "success" if error is None else "failed"
+        ended = _now()
+        self._events([(i, name, at, ended, status, error) for i, name, at in attempts])
 
     def start(self, file_name: str) -> tuple[int, dt.datetime]:
         """Log a 'running' attempt; returns its id and start time."""
-        load_id = self.next_load_id()
-        started = _now()
-        self._event(load_id, file_name, started, None, "running", None)
+        load_id, _, started = self.start_many([file_name])[0]
         return load_id, started
 
     def finish(self, load_id: int, file_name: str, started: dt.datetime, error: str | None = None) -> None:
         """Log the end of an attempt: 'success' without ``error``, else 'failed'."""
-        status = "success" if error is None else "failed"
-        self._event(load_id, file_name, started, _now(), status, error)
+        self.finish_many([(load_id, file_name, started)], error)

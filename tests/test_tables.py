@@ -221,3 +221,22 @@ def test_failed_raw_check_stops_the_load(spark, env):
     status = {r.file_name: r.status for r in log.attempts().collect()}
     assert status["yellow_tripdata_2025-03.parquet"] == "failed"
     assert status["green_tripdata_2025-04.parquet"] == "success"
+
+
+def test_failed_combined_write_retries_files_one_by_one(spark, env):
+    ws, db, raws = env
+    bad = raws["yellow_trips"].withColumn(
+        "passenger_count", F.when((F.col("source_row") == 3) & F.col("source_file").contains("2025-03"), F.lit(1.5)).otherwise(F.col("passenger_count"))
+    )
+    table = TripTable.create(spark, f"{db}.trips")
+    log = LoadLog.create(spark, f"{db}.load_log")
+    raws = {"yellow_trips": bad, "green_trips": raws["green_trips"]}
+    result = load.load_new_files(table, raws, catalog(spark), log, T1, validate=False)
+    assert set(result.appended) == {"yellow_tripdata_2025-04.parquet", "green_tripdata_2025-04.parquet"}
+    attempts = log.attempts().collect()
+    by_file = {}
+    for a in attempts:
+        by_file.setdefault(a.file_name, []).append(a.status)
+    assert sorted(by_file["yellow_tripdata_2025-03.parquet"]) == ["failed", "failed"]
+    assert sorted(by_file["green_tripdata_2025-04.parquet"]) == ["failed", "success"]
+    assert table.rows().count() == 41 + 20

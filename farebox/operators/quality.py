@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import schema
@@ -40,44 +40,47 @@ def _name_clashes(columns: list[str]) -> int:
     return sum(1 for c in cleaned if cleaned.count(c) > 1)
 
 
-def validate_raw_table(table_name: str, raw: DataFrame, cab_type: str | None) -> DataFrame:
-    """Five checks of one raw table against what cleaning needs.
-
-    'time_columns' and 'name_clash' look at the schema; 'id_range',
-    'code_range' and 'file_names' count violating rows in one pass. File
-    names must name ``cab_type``; without one, any lower-case cab name passes.
-    """
-    dtypes = {f.name: f.dataType for f in raw.schema.fields}
-    missing_times = sum(
+def _missing_time_columns(columns: list[str]) -> int:
+    return sum(
         1
         for cands in (cleaning.PICKUP_SOURCES, cleaning.DROPOFF_SOURCES)
-        if not any(c in raw.columns for c in cands)
+        if not any(c in columns for c in cands)
     )
-    clashes = _name_clashes(raw.columns)
-
-    def bad(cols: list[str], upper: int):
-        conds = [
-            F.col(f"`{c}`").isNotNull() & ~whole_in_range(F.col(f"`{c}`"), dtypes[c], upper) for c in cols
-        ]
-        if not conds:
-            return F.lit(0).cast("bigint")
-        any_bad = conds[0]
-        for c in conds[1:]:
-            any_bad = any_bad | c
+
+
+def _row_checks(raw: DataFrame, cab_type: str | None) -> list[Column]:
+    """Counters of rows breaking the id, code and file-name checks."""
+    dtypes = {f.name: f.dataType for f in raw.schema.fields}
+
+    def bad(cols: list[str], upper: int) -> Column:
+        any_bad = F.lit(False)
+        for c in cols:
+            col = F.col(f"`{c}`")
+            any_bad = any_bad | (col.isNotNull() & ~whole_in_range(col, dtypes[c], upper))
         return F.count_if(any_bad)
 
     id_cols = [c for c in raw.columns if "_id" in clean_name(c) and c not in ("source_file", "source_row")]
     code_cols = [c for c in raw.columns if clean_name(c) in schema.SMALL_CODES]
     cab = cab_type or "[a-z]+"
     file_ok = F.col("source_file").rlike(f"^{cab}_tripdata_[0-9]{{4}}-(0[1-9]|1[0-2])\\.parquet$")
-    counts = raw.agg(
+    return [
         bad(id_cols, UINT32_MAX).alias("id_range"),
         bad(code_cols, UINT8_MAX).alias("code_range"),
         F.count_if(~F.coalesce(file_ok, F.lit(False))).alias("file_names"),
-    )
+    ]
+
+
+def validate_raw_table(table_name: str, raw: DataFrame, cab_type: str | None) -> DataFrame:
+    """Five checks of one raw table against what cleaning needs.
+
+    'time_columns' and 'name_clash' look at the schema; 'id_range',
+    'code_range' and 'file_names' count violating rows in one pass. File
+    names must name ``cab_type``; without one, any lower-case cab name passes.
+    """
+    counts = raw.agg(*_row_checks(raw, cab_type))
     checks = [
-        ("time_columns", F.lit(missing_times)),
-        ("name_clash", F.lit(clashes)),
+        ("time_columns", F.lit(_missing_time_columns(raw.columns))),
+        ("name_clash", F.lit(_name_clashes(raw.columns))),
         ("id_range", F.col("id_range")),
         ("code_range", F.col("code_range")),
         ("file_names", F.col("file_names")),
@@ -105,31 +108,9 @@ def file_violations(raw: DataFrame, cab_type: str | None) -> DataFrame:
     Schema problems (missing time columns, clashing names) concern every file
     of the table and are counted for each. One grouped pass over the rows.
     """
-    dtypes = {f.name: f.dataType for f in raw.schema.fields}
-    schema_problems = _name_clashes(raw.columns) + sum(
-        1
-        for cands in (cleaning.PICKUP_SOURCES, cleaning.DROPOFF_SOURCES)
-        if not any(c in raw.columns for c in cands)
-    )
-
-    def bad(cols: list[str], upper: int):
-        conds = [
-            F.col(f"`{c}`").isNotNull() & ~whole_in_range(F.col(f"`{c}`"), dtypes[c], upper) for c in cols
-        ]
-        any_bad = F.lit(False)
-        for c in conds:
-            any_bad = any_bad | c
-        return F.count_if(any_bad)
-
-    id_cols = [c for c in raw.columns if "_id" in clean_name(c) and c not in ("source_file", "source_row")]
-    code_cols = [c for c in raw.columns if clean_name(c) in schema.SMALL_CODES]
-    cab = cab_type or "[a-z]+"
-    file_ok = F.col("source_file").rlike(f"^{cab}_tripdata_[0-9]{{4}}-(0[1-9]|1[0-2])\\.parquet$")
+    schema_problems = _name_clashes(raw.columns) + _missing_time_columns(raw.columns)
     return raw.groupBy("source_file").agg(
-        F.lit(schema_problems).cast("bigint").alias("schema_problems"),
-        bad(id_cols, UINT32_MAX).alias("id_range"),
-        bad(code_cols, UINT8_MAX).alias("code_range"),
-        F.count_if(~F.coalesce(file_ok, F.lit(False))).alias("file_names"),
+        F.lit(schema_problems).cast("bigint").alias("schema_problems"), *_row_checks(raw, cab_type)
     )
 
 

@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farebox import schema
+from farebox.functions import clean_name
 from farebox.operators import cleaning, loads, quality, versions
 from farebox.sources.folder import RAW_TABLES
+from farebox.sources.jdbc import BATCH_SIZE, export_jdbc
 from farebox.sources.load_log import LoadLog
 from farebox.sources.raw import monthly_file_name, select_files
 from farebox.sources.trip_table import TripTable, to_table_rows
@@ -255,3 +257,34 @@ def merge_latest(table: TripTable, new_rows: DataFrame, workspace: Workspace) ->
         workspace.remove(staging)
     workspace.remove(incoming_path)
     return months
+
+
+GENERATED = ("driver_id", "cab_type", "pickup_datetime", "dropoff_datetime")
+
+
+def export_frames(raws: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per raw table, its clean rows with only the clean columns the table has.
+
+    Columns a raw table lacks (``ehail_fee`` and ``trip_type`` for yellow
+    files) are left out rather than sent as nulls, so the target fills them
+    with its own defaults; generated columns (driver, cab type, times) are
+    always present.
+    """
+    out = {}
+    for name, raw in raws.items():
+        have = {clean_name(c) for c in raw.columns} | set(GENERATED)
+        cols = [c for c in schema.CLEAN_NAMES if c in have]
+        out[name] = cleaning.prepare_trips(raw).select(*cols)
+    return out
+
+
+def export_trips_jdbc(
+    raws: Mapping[str, DataFrame],
+    url: str,
+    target: str,
+    properties: Mapping[str, str] | None = None,
+    max_connections: int | None = None,
+) -> None:
+    """Send clean rows of every raw table to ``target`` over JDBC, 50,000 rows a batch."""
+    for frame in export_frames(raws).values():
+        export_jdbc(frame, url, target, properties, BATCH_SIZE, max_connections)

@@ -240,3 +240,13 @@ def test_failed_combined_write_retries_files_one_by_one(spark, env):
     assert sorted(by_file["yellow_tripdata_2025-03.parquet"]) == ["failed", "failed"]
     assert sorted(by_file["green_tripdata_2025-04.parquet"]) == ["failed", "success"]
     assert table.rows().count() == 41 + 20
+
+
+def test_export_names_only_the_columns_each_table_has(spark, env):
+    ws, db, raws = env
+    frames = load.export_frames(raws)
+    yellow_cols, green_cols = frames["yellow_trips"].columns, frames["green_trips"].columns
+    assert "ehail_fee" not in yellow_cols and "trip_type" not in yellow_cols
+    assert "ehail_fee" in green_cols and "trip_type" in green_cols
+    assert yellow_cols[:1] == ["driver_id"] and "cab_type" in yellow_cols
+    assert frames["yellow_trips"].count() == 81

@@ -35,6 +35,7 @@ def latest_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime | str =
 
 
 def trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips in the table as reads see them: one row per key, superseded versions and repeats not counted."""
     return reports.trip_count(_view(spark, data_dir))
 
 
@@ -44,46 +45,57 @@ def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver, ordered by driver: kilometres, fare total and trip count, the basic pay and activity report."""
     return reports.driver_totals(_view(spark, data_dir))
 
 
 def driver_totals_by_cab_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and cab type: kilometres, fare total and trips, to split a driver's work by fleet."""
     return reports.driver_totals_by_cab_type(_view(spark, data_dir))
 
 
 def monthly_driver_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month and driver: kilometres, fare total and trips, for monthly statements."""
     return reports.monthly_driver_totals(_view(spark, data_dir))
 
 
 def driver_shift_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver: first pickup, last drop-off and the minutes between them."""
     return reports.driver_shift_bounds(_view(spark, data_dir))
 
 
 def driver_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver: share of the shift spent on trips (trip minutes over shift minutes)."""
     return reports.driver_utilization(_view(spark, data_dir))
 
 
 def driver_month_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and pickup month: utilization within that month only."""
     return reports.driver_month_utilization(_view(spark, data_dir))
 
 
 def trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip's duration in whole minutes, counted as the utilization report counts it."""
     return reports.trip_minutes(_view(spark, data_dir))
 
 
 def distinct_cab_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cab types present in reads, including the empty value left by early loads."""
     return reports.distinct_cab_types(_view(spark, data_dir))
 
 
 def cab_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cab type and pickup month: trips, kilometres, fare and amount totals."""
     return reports.cab_month_summary(_view(spark, data_dir))
 
 
 def fee_totals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cab type and pickup month: totals of each surcharge, tax, tip and toll column."""
     return reports.fee_totals_by_month(_view(spark, data_dir))
 
 
 def approx_distinct_drivers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month: trips and an estimate of distinct drivers, cheap on large tables."""
     return reports.approx_distinct_drivers_by_month(_view(spark, data_dir))
 
 
@@ -98,32 +110,40 @@ def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versions that reads no longer see, for audit before compaction."""
     return versions.superseded_rows(_stored(spark, data_dir))
 
 
 def corrected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions whose fare or total changed between their two newest versions."""
     return versions.corrected_trips(_stored(spark, data_dir))
 
 
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trips merged by the table key (same driver and pickup second, other positions)."""
     return versions.key_collisions(_stored(spark, data_dir))
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows that repeat another row in every column, with the number of copies."""
     return versions.exact_duplicate_rows(_stored(spark, data_dir))
 
 
 def partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month: stored rows against rows reads see, to decide which months to compact."""
     return versions.partition_summary(_stored(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values (null, or NaN for floats) in every stored column, over every version."""
     return profiling.null_counts(_stored(spark, data_dir))
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored column's position, type and non-missing count, with the row count."""
     return profiling.schema_profile(_stored(spark, data_dir))
 
 
 def sampled_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of missing values per column estimated from a 1% Bernoulli sample (seed 42)."""
     return profiling.sampled_profile(_stored(spark, data_dir), fraction=0.01, seed=42)

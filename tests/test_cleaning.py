@@ -130,3 +130,12 @@ def test_prepare_all_unions_differing_schemas(spark):
     )
     assert out.count() == 4
     assert out.columns[-3:] == ["source_file", "source_row", "source_month"]
+
+
+def test_numeric_time_columns_are_rejected(spark):
+    df = spark.createDataFrame(
+        [(1700000000, 1700000600, "f", 0)],
+        "tpep_pickup_datetime long, tpep_dropoff_datetime long, source_file string, source_row bigint",
+    )
+    with pytest.raises(CleaningError):
+        cleaning.prepare_trips(df)

@@ -250,3 +250,22 @@ def test_export_names_only_the_columns_each_table_has(spark, env):
     assert "ehail_fee" in green_cols and "trip_type" in green_cols
     assert yellow_cols[:1] == ["driver_id"] and "cab_type" in yellow_cols
     assert frames["yellow_trips"].count() == 81
+
+
+def test_create_with_replace_discards_old_rows(spark, env):
+    ws, db, raws = env
+    table = TripTable.create(spark, f"{db}.trips")
+    load.load_months(table, raws, catalog(spark), ["yellow"], ["2025-03"], T1)
+    assert TripTable.create(spark, f"{db}.trips").rows().count() == 40
+    assert TripTable.create(spark, f"{db}.trips", replace=True).rows().count() == 0
+
+
+def test_missing_columns_get_defaults_or_nulls(spark):
+    rows = spark.createDataFrame(
+        [(5, dt.datetime(2025, 4, 1, 8), dt.datetime(2025, 4, 1, 9), "f.parquet", 3)],
+        "driver_id long, pickup_datetime timestamp, dropoff_datetime timestamp, source_file string, source_row long",
+    )
+    out = to_table_rows(rows, T1).first()
+    assert out.vendor_id == 0 and out.cab_type == "" and out.pu_location_id == 0
+    assert out.trip_distance == 0.0 and out.trip_type is None and out.passenger_count is None
+    assert out._source_file == "f.parquet" and out._row_index == 3 and out.pickup_yyyymm == 202504

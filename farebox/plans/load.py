@@ -223,6 +223,26 @@ def stage(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(schema.table_struct()).parquet(path)
 
 
+class RewriteError(RuntimeError):
+    """A month rewrite failed; the staged copy it was writing from is kept."""
+
+    def __init__(self, staged: str, cause: Exception):
+        super().__init__(
+            f"month rewrite failed ({type(cause).__name__}: {cause}); the staged copy is kept at "
+            f"{staged}: run resume_rewrite(table, '{staged}') to finish it"
+        )
+        self.staged = staged
+
+
+def resume_rewrite(table: TripTable, staged: str) -> None:
+    """Finish a failed month rewrite from its kept staged copy.
+
+    The staged copy holds the complete new contents of the months it covers,
+    so writing it again is safe however far the failed attempt got.
+    """
+    table.overwrite_months(table.spark.read.schema(schema.table_struct()).parquet(staged))
+
+
 def build_latest_table(table: TripTable, stored: DataFrame) -> None:
     """Fill ``table`` with the latest view of ``stored`` (one row per key).
 
@@ -253,7 +273,11 @@ def merge_latest(table: TripTable, new_rows: DataFrame, workspace: Workspace) ->
             .join(incoming.select(*key), key, "left_anti")
         )
         staging = workspace.path("merge-staging")
-        table.overwrite_months(stage(kept.unionByName(incoming.select(*kept.columns)), staging))
+        staged = stage(kept.unionByName(incoming.select(*kept.columns)), staging)
+        try:
+            table.overwrite_months(staged)
+        except Exception as exc:
+            raise RewriteError(staging, exc) from exc
         workspace.remove(staging)
     workspace.remove(incoming_path)
     return months

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farebox import schema
 from farebox.operators import cleaning, versions
-from farebox.plans.load import stage
+from farebox.plans.load import RewriteError, stage
 from farebox.session import prepare_session
 from farebox.sources.clean_files import read_clean_files, write_clean_files
 from farebox.sources.folder import TableFolder
@@ -38,13 +38,22 @@ def months_with_superseded_rows(rows: DataFrame) -> list[int]:
 
 
 def compact_table(table: TripTable, workspace: Workspace) -> list[int]:
-    """Rewrite months holding superseded versions with only their latest rows."""
+    """Rewrite months holding superseded versions with only their latest rows.
+
+    The latest rows of those months are first written to a staged copy; the
+    table's months are then replaced from it. If that replacement fails, the
+    staged copy stays and ``RewriteError`` names it for ``load.resume_rewrite``.
+    """
     months = months_with_superseded_rows(table.rows())
     if not months:
         return []
     staging = workspace.path("compact-staging")
     latest = versions.latest_view(table.rows().where(F.col(MONTH).isin(months)))
-    table.overwrite_months(stage(latest, staging))
+    staged = stage(latest, staging)
+    try:
+        table.overwrite_months(staged)
+    except Exception as exc:
+        raise RewriteError(staging, exc) from exc
     workspace.remove(staging)
     return months
 

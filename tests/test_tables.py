@@ -269,3 +269,15 @@ def test_missing_columns_get_defaults_or_nulls(spark):
     assert out.vendor_id == 0 and out.cab_type == "" and out.pu_location_id == 0
     assert out.trip_distance == 0.0 and out.trip_type is None and out.passenger_count is None
     assert out._source_file == "f.parquet" and out._row_index == 3 and out.pickup_yyyymm == 202504
+
+
+def test_resume_rewrite_finishes_from_the_staged_copy(spark, env):
+    ws, db, raws = env
+    table = TripTable.create(spark, f"{db}.trips")
+    load.load_months(table, raws, catalog(spark), ["yellow"], ["2025-03", "2025-04"], T1)
+    load.load_months(table, raws, catalog(spark), ["yellow"], ["2025-03", "2025-04"], T2)
+    expected = _rows(versions.latest_view(table.stored()))
+    staged = ws.path("kept-stage")
+    load.stage(versions.latest_view(table.rows()), staged)
+    load.resume_rewrite(table, staged)
+    assert _rows(table.stored()) == expected

@@ -48,7 +48,7 @@ def _missing_time_columns(columns: list[str]) -> int:
     )
 
 
-def _row_checks(raw: DataFrame, cab_type: str | None) -> list[Column]:
+def _row_violation_counts(raw: DataFrame, cab_type: str | None) -> list[Column]:
     """Counters of rows breaking the id, code and file-name checks."""
     dtypes = {f.name: f.dataType for f in raw.schema.fields}
 
@@ -77,7 +77,7 @@ def validate_raw_table(table_name: str, raw: DataFrame, cab_type: str | None) ->
     'code_range' and 'file_names' count violating rows in one pass. File
     names must name ``cab_type``; without one, any lower-case cab name passes.
     """
-    counts = raw.agg(*_row_checks(raw, cab_type))
+    counts = raw.agg(*_row_violation_counts(raw, cab_type))
     checks = [
         ("time_columns", F.lit(_missing_time_columns(raw.columns))),
         ("name_clash", F.lit(_name_clashes(raw.columns))),
@@ -110,7 +110,7 @@ def file_violations(raw: DataFrame, cab_type: str | None) -> DataFrame:
     """
     schema_problems = _name_clashes(raw.columns) + _missing_time_columns(raw.columns)
     return raw.groupBy("source_file").agg(
-        F.lit(schema_problems).cast("bigint").alias("schema_problems"), *_row_checks(raw, cab_type)
+        F.lit(schema_problems).cast("bigint").alias("schema_problems"), *_row_violation_counts(raw, cab_type)
     )
 
 

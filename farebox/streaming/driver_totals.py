@@ -8,7 +8,11 @@ count of +1 only for a key seen for the first time. Arrival order does not
 matter, since the state compares versions. State lives in the stream's
 checkpoint, so a restart continues where it stopped.
 
-Each micro-batch's changes are summed per driver and written to the folder
+The work runs as two chained streams. The first reduces every micro-batch
+to its winning row per key on the JVM side and appends those rows to a
+winners folder, so a key holding a large share of a batch reaches the keyed
+state as one row. The second keeps the per-key state over the winners.
+Each of its micro-batches' changes are summed per driver and written to
 ``changes/batch_id=N``, replacing any earlier attempt of the same batch, so a
 replayed batch is counted once. ``read_totals`` sums the changes per driver.
 """
@@ -24,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farebox import schema
+from farebox.operators import versions
 from farebox.functions import miles_to_km
 
 CHANGE_SCHEMA = "driver_id long, d_km double, d_fare double, d_trips long"
@@ -63,21 +68,58 @@ def _winner_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     )
 
 
-def winner_changes(stored_stream: DataFrame) -> DataFrame:
-    """The stream of per-key changes to the drivers' totals."""
-    return (
-        stored_stream.select(
+WINNER_SCHEMA = (
+    "driver_id long, pickup_datetime timestamp, etl_us long, _source_file string, _row_index long, "
+    "km double, fare double"
+)
+
+
+def _batch_winners(winners_dir: str):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
             *schema.TRIP_KEY,
-            F.unix_micros("_etl_timestamp").alias("etl_us"),
-            "_source_file",
-            "_row_index",
+            *schema.VERSION_ORDER,
             miles_to_km(F.col("trip_distance")).alias("km"),
             F.col("fare_amount").cast("double").alias("fare"),
         )
-        .groupBy(*schema.TRIP_KEY)
-        .applyInPandasWithState(
-            _winner_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        (
+            versions.latest_view(rows)
+            .select(
+                *schema.TRIP_KEY,
+                F.unix_micros("_etl_timestamp").alias("etl_us"),
+                "_source_file",
+                "_row_index",
+                "km",
+                "fare",
+            )
+            .write.mode("append")
+            .parquet(winners_dir)
         )
+
+    return run
+
+
+def start_batch_winners(stored_stream: DataFrame, winners_dir: str, checkpoint: str) -> StreamingQuery:
+    """First stage: reduce each micro-batch to its winning row per key.
+
+    The reduction is the latest view (a map-side top-1 before the shuffle),
+    so a key holding many rows of a batch leaves it as one row. A replayed
+    batch appends its winners again; the keyed state ignores versions it has
+    already seen, so repeats change nothing.
+    """
+    return (
+        stored_stream.writeStream.foreachBatch(_batch_winners(winners_dir))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .queryName("driver_totals_winners")
+        .start()
+    )
+
+
+def winner_changes(winners_stream: DataFrame) -> DataFrame:
+    """Second stage: per key, the change a newer winning version makes to its driver."""
+    return winners_stream.groupBy(*schema.TRIP_KEY).applyInPandasWithState(
+        _winner_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -96,18 +138,38 @@ def _write_changes(changes_dir: str):
     return run
 
 
-def start_driver_totals(stored_stream: DataFrame, changes_dir: str, checkpoint: str) -> StreamingQuery:
-    """Start the stream; it processes what is available, then stops."""
+def start_changes(spark: SparkSession, winners_dir: str, changes_dir: str, checkpoint: str) -> StreamingQuery:
+    """Second stage as a stream over the winners folder; writes per-batch driver changes."""
+    winners = spark.readStream.schema(WINNER_SCHEMA).parquet(winners_dir)
     return (
-        winner_changes(stored_stream)
+        winner_changes(winners)
         .writeStream.foreachBatch(_write_changes(changes_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .queryName("driver_totals")
+        .queryName("driver_totals_changes")
         .start()
     )
 
 
+def run_driver_totals(spark: SparkSession, stored_stream: DataFrame, work_dir: str) -> str:
+    """Bring the totals up to date with what has arrived; returns the changes folder.
+
+    ``work_dir`` holds both stages' checkpoints, the winners and the changes;
+    running again later continues from the checkpoints.
+    """
+    winners_dir, changes_dir = f"{work_dir}/winners", f"{work_dir}/changes"
+    start_batch_winners(stored_stream, winners_dir, f"{work_dir}/checkpoints/winners").awaitTermination()
+    if _has_files(spark, winners_dir):
+        start_changes(spark, winners_dir, changes_dir, f"{work_dir}/checkpoints/changes").awaitTermination()
+    return changes_dir
+
+
+def _has_files(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_totals(spark: SparkSession, changes_dir: str) -> DataFrame:
     """Current totals per driver: the sum of all committed changes."""
     return (

@@ -43,7 +43,7 @@ def test_ingest_resumes_from_its_checkpoint(spark):
 
 def test_stream_totals_continue_after_restart(spark):
     ws = Workspace.create(spark, "totals-test")
-    arrivals, changes, checkpoint = ws.path("arrivals"), ws.path("changes"), ws.path("checkpoint")
+    arrivals, work = ws.path("arrivals"), ws.path("totals")
     extra = [
         stored_row(1, "2025-04-01 10:00:59", "2025-04-01 10:01:01", 9.0, 99.0, "2025-05-03 00:00:00", row_index=1),
         stored_row(5, "2025-04-05 10:00:00", "2025-04-05 10:20:00", 2.0, 12.0, "2025-05-01 00:00:00", row_index=20),
@@ -54,12 +54,12 @@ def test_stream_totals_continue_after_restart(spark):
 
     def run():
         stream = spark.readStream.schema(struct).option("maxFilesPerTrigger", 1).parquet(f"{arrivals}/*")
-        driver_totals.start_driver_totals(stream, changes, checkpoint).awaitTermination()
+        return driver_totals.run_driver_totals(spark, stream, work)
 
     run()
     stored_frame(spark, rows[4:8]).write.parquet(f"{arrivals}/part-b")
     stored_frame(spark, rows[8:]).write.parquet(f"{arrivals}/part-c")
-    run()
+    changes = run()
     got = {r.driver_id: r for r in driver_totals.read_totals(spark, changes).collect()}
     want = reports.driver_totals(versions.latest_view(stored_frame(spark, rows))).collect()
     assert set(got) == {r.driver_id for r in want}
@@ -67,3 +67,20 @@ def test_stream_totals_continue_after_restart(spark):
         assert got[r.driver_id].trip_count == r.trip_count
         assert abs(got[r.driver_id].total_fare - r.total_fare) < 1e-9
         assert abs(got[r.driver_id].total_distance_km - r.total_distance_km) < 1e-9
+
+
+def test_stream_totals_with_a_hot_key_in_one_batch(spark):
+    from tests.test_skew import _rows as skewed_rows
+
+    ws = Workspace.create(spark, "totals-hot")
+    arrivals, work = ws.path("arrivals"), ws.path("totals")
+    rows = skewed_rows()
+    stored_frame(spark, rows).repartition(3).write.parquet(f"{arrivals}/all")
+    struct = schema.table_struct(with_partition=False)
+    stream = spark.readStream.schema(struct).parquet(f"{arrivals}/*")
+    changes = driver_totals.run_driver_totals(spark, stream, work)
+    got = {r.driver_id: r for r in driver_totals.read_totals(spark, changes).collect()}
+    want = reports.driver_totals(versions.latest_view(stored_frame(spark, rows))).collect()
+    for r in want:
+        assert got[r.driver_id].trip_count == r.trip_count
+        assert abs(got[r.driver_id].total_fare - r.total_fare) < 1e-6

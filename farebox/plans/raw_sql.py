@@ -221,3 +221,27 @@ VALIDATE_RAW_FILES = (
         ["passenger_count", "payment_type", "trip_type"],
     )
 )
+
+
+_CLEAN_NAME = (
+    "CASE column_name WHEN 'PULocationID' THEN 'pu_location_id' WHEN 'DOLocationID' THEN 'do_location_id' "
+    "WHEN 'tpep_pickup_datetime' THEN 'pickup_datetime' WHEN 'lpep_pickup_datetime' THEN 'pickup_datetime' "
+    "WHEN 'tpep_dropoff_datetime' THEN 'dropoff_datetime' WHEN 'lpep_dropoff_datetime' THEN 'dropoff_datetime' "
+    "WHEN 'source_file' THEN 'source_file' WHEN 'source_row' THEN 'source_row' "
+    "ELSE regexp_replace(lower(regexp_replace(column_name, '([A-Z]+)', '_\\1', 'g')), '^_', '') END"
+)
+_SPARK_TYPE = (
+    "CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' "
+    "WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END"
+)
+_KEPT = ", ".join(f"'{n}'" for n in [*schema.CLEAN_NAMES, "source_file", "source_row"])
+
+
+def _mapping(table: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, column_name AS raw_name, {_SPARK_TYPE} AS raw_type, "
+        f"{_CLEAN_NAME} AS clean_name, ({_CLEAN_NAME}) IN ({_KEPT}) AS kept FROM (DESCRIBE {table})"
+    )
+
+
+COLUMN_MAPPING = _mapping("yellow_trips") + "\nUNION ALL\n" + _mapping("green_trips")

@@ -36,6 +36,7 @@ CASES = [
     (raw.load_conflicts, raw_sql.LOAD_CONFLICTS),
     (raw.profile_months, raw_sql.PROFILE_MONTHS),
     (raw.validate_raw_files, raw_sql.VALIDATE_RAW_FILES),
+    (raw.column_mapping, raw_sql.COLUMN_MAPPING),
     (raw.raw_duplicate_trips, raw_sql.RAW_DUPLICATE_TRIPS),
     (raw.partitions_touched_by_load, raw_sql.PARTITIONS_TOUCHED_BY_LOAD),
     (raw.data_quality_counts, raw_sql.DATA_QUALITY_COUNTS),

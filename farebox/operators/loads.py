@@ -124,3 +124,31 @@ def load_reconciliation(log: DataFrame, stored: DataFrame) -> DataFrame:
             ).alias("suspect"),
         )
     )
+
+
+def load_latency(catalog: DataFrame, log: DataFrame) -> DataFrame:
+    """Per catalog file: when it was published, first loaded, and the hours between.
+
+    The first load is the earliest successful attempt's finish; files never
+    loaded successfully have nulls. The hours are negative for a file
+    republished after its first load (its catalog entry shows the later date). Both inputs hold one row per file or
+    attempt, so this is a small aggregate and a small join.
+    """
+    first = (
+        current_attempts(log)
+        .where(F.col("status") == "success")
+        .groupBy("file_name")
+        .agg(F.min("finished_at").alias("first_loaded_at"))
+    )
+    return catalog.select("file_name", "cab_type", "data_month", "published_at").join(
+        first, "file_name", "left"
+    ).select(
+        "file_name",
+        "cab_type",
+        "data_month",
+        "published_at",
+        "first_loaded_at",
+        (
+            (F.unix_micros("first_loaded_at") - F.unix_micros("published_at")).cast("double") / F.lit(3_600_000_000.0)
+        ).alias("hours_to_load"),
+    )

@@ -29,3 +29,9 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per logged attempt: stored rows of its file versioned within its run, and whether that looks wrong."""
     f = _folder(spark, data_dir)
     return loads.load_reconciliation(f.load_log(), f.stored())
+
+
+def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published file: publication time, first successful load, hours between."""
+    f = _folder(spark, data_dir)
+    return loads.load_latency(f.catalog(), f.load_log())

@@ -45,3 +45,11 @@ LEFT JOIN trip_store t
  AND (l.finished_at IS NULL OR t._etl_timestamp <= l.finished_at)
 GROUP BY l.load_id, l.file_name, l.status
 """
+
+LOAD_LATENCY = """
+SELECT c.file_name, c.cab_type, c.data_month, c.published_at, f.first_loaded_at,
+       (epoch_us(f.first_loaded_at) - epoch_us(c.published_at)) / 3600000000.0 AS hours_to_load
+FROM file_catalog c
+LEFT JOIN (SELECT file_name, min(finished_at) AS first_loaded_at FROM load_log
+           WHERE status = 'success' GROUP BY file_name) f USING (file_name)
+"""

@@ -46,6 +46,7 @@ CASES = [
     (bookkeeping.pending_files, bookkeeping_sql.PENDING_FILES),
     (bookkeeping.file_load_status, bookkeeping_sql.FILE_LOAD_STATUS),
     (bookkeeping.load_reconciliation, bookkeeping_sql.LOAD_RECONCILIATION),
+    (bookkeeping.load_latency, bookkeeping_sql.LOAD_LATENCY),
 ]
 
 

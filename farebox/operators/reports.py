@@ -204,3 +204,30 @@ def hourly_demand(view: DataFrame) -> DataFrame:
             safe_ratio(F.col("_minutes"), F.col("trips")).alias("mean_trip_min"),
         )
     )
+
+
+def zone_pair_flows(view: DataFrame) -> DataFrame:
+    """Per pickup zone, drop-off zone and pickup month: trips, fare total, mean trip minutes.
+
+    The origin-destination matrix of the fleet; a busy pair is combined map-side
+    like any other group.
+    """
+    month = schema.PARTITION_COLUMN
+    minutes = minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    return (
+        with_month(view)
+        .groupBy("pu_location_id", "do_location_id", month)
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("trips"),
+            F.sum(F.col("fare_amount").cast("double")).alias("total_fare"),
+            F.sum(minutes).cast("bigint").alias("_minutes"),
+        )
+        .select(
+            "pu_location_id",
+            "do_location_id",
+            month,
+            "trips",
+            "total_fare",
+            safe_ratio(F.col("_minutes"), F.col("trips")).alias("mean_trip_min"),
+        )
+    )

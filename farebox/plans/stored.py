@@ -104,6 +104,11 @@ def zone_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zone_month_summary(_view(spark, data_dir))
 
 
+def zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone, drop-off zone and month: trips, fares and mean trip minutes."""
+    return reports.zone_pair_flows(_view(spark, data_dir))
+
+
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per weekday and pickup hour: trips, fares and mean trip minutes."""
     return reports.hourly_demand(_view(spark, data_dir))

@@ -122,6 +122,14 @@ SELECT pu_location_id, {_MONTH} AS pickup_yyyymm, CAST(count(*) AS BIGINT) AS tr
 FROM latest GROUP BY ALL
 """
 
+ZONE_PAIR_FLOWS = f"""
+WITH {_LATEST}
+SELECT pu_location_id, do_location_id, {_MONTH} AS pickup_yyyymm, CAST(count(*) AS BIGINT) AS trips,
+       sum(CAST(fare_amount AS DOUBLE)) AS total_fare,
+       CAST(sum({_minutes('pickup_datetime', 'dropoff_datetime')}) AS DOUBLE) / count(*) AS mean_trip_min
+FROM latest GROUP BY ALL
+"""
+
 HOURLY_DEMAND = f"""
 WITH {_LATEST}
 SELECT dayofweek(pickup_datetime AT TIME ZONE 'UTC') + 1 AS weekday,

@@ -24,6 +24,7 @@ CASES = [
     (stored.fee_totals_by_month, stored_sql.FEE_TOTALS_BY_MONTH),
     (stored.zone_month_summary, stored_sql.ZONE_MONTH_SUMMARY),
     (stored.hourly_demand, stored_sql.HOURLY_DEMAND),
+    (stored.zone_pair_flows, stored_sql.ZONE_PAIR_FLOWS),
     (stored.superseded_rows, stored_sql.SUPERSEDED_ROWS),
     (stored.corrected_trips, stored_sql.CORRECTED_TRIPS),
     (stored.key_collisions, stored_sql.KEY_COLLISIONS),

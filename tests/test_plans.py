@@ -47,3 +47,22 @@ def test_no_python_in_batch_jobs(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "FlatMapGroupsInPandas" not in plan
 
+
+
+def test_month_filter_prunes_partitions_of_the_table(spark):
+    import uuid
+
+    from farebox.plans import load
+    from farebox.sources.trip_table import TripTable, create_database
+    from farebox.sources.workspace import Workspace
+    from tests.test_tables import T1, catalog, green, yellow
+
+    ws = Workspace.create(spark, "pruning")
+    db = create_database(spark, f"farebox_prune_{uuid.uuid4().hex[:8]}", ws.path("warehouse"))
+    table = TripTable.create(spark, f"{db}.trips")
+    raws = {"yellow_trips": yellow(spark), "green_trips": green(spark)}
+    load.load_months(table, raws, catalog(spark), ["yellow", "green"], ["2025-03", "2025-04"], T1)
+    view = versions.latest_view(table.rows()).where(F.col("pickup_yyyymm") == 202503)
+    plan = _plan(view)
+    assert "PartitionFilters: [isnotnull(pickup_yyyymm" in plan and "= 202503" in plan
+    assert view.count() == 41

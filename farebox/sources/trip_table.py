@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import schema
@@ -101,12 +101,9 @@ class TripTable:
         """Every stored row and version, the 26 table columns only."""
         return self.rows().select(*schema.TABLE_NAMES)
 
-    def append(self, rows: DataFrame, observation: Observation | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Append stored rows by column name; nothing already stored changes."""
-        out = write_layout(conform(rows))
-        if observation is not None:
-            out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
-        out.write.insertInto(self.name, overwrite=False)
+        write_layout(conform(rows)).write.insertInto(self.name, overwrite=False)
         self.refresh()
 
     def refresh(self) -> None:

@@ -231,3 +231,23 @@ def zone_pair_flows(view: DataFrame) -> DataFrame:
             safe_ratio(F.col("_minutes"), F.col("trips")).alias("mean_trip_min"),
         )
     )
+
+
+def payment_mix_by_month(view: DataFrame) -> DataFrame:
+    """Per cab type, pickup month and payment type: trips, fares, tips and tip share.
+
+    ``tip_share`` is the tip total over the fare total (null when fares sum
+    to zero). Trips without a payment type form their own group. A handful
+    of payment types means a few groups per month; each is combined map-side.
+    """
+    month = schema.PARTITION_COLUMN
+    return (
+        with_month(view)
+        .groupBy("cab_type", month, "payment_type")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("trips"),
+            F.sum(F.col("fare_amount").cast("double")).alias("total_fare"),
+            F.sum(F.col("tip_amount").cast("double")).alias("total_tip"),
+        )
+        .withColumn("tip_share", safe_ratio(F.col("total_tip"), F.col("total_fare")))
+    )

@@ -114,6 +114,11 @@ def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_demand(_view(spark, data_dir))
 
 
+def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cab type, month and payment type: trips, fares, tips and tip share."""
+    return reports.payment_mix_by_month(_view(spark, data_dir))
+
+
 def superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored versions that reads no longer see, for audit before compaction."""
     return versions.superseded_rows(_stored(spark, data_dir))

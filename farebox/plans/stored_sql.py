@@ -130,6 +130,15 @@ SELECT pu_location_id, do_location_id, {_MONTH} AS pickup_yyyymm, CAST(count(*)
 FROM latest GROUP BY ALL
 """
 
+PAYMENT_MIX_BY_MONTH = f"""
+WITH {_LATEST}
+SELECT cab_type, {_MONTH} AS pickup_yyyymm, payment_type, CAST(count(*) AS BIGINT) AS trips,
+       sum(CAST(fare_amount AS DOUBLE)) AS total_fare,
+       sum(CAST(tip_amount AS DOUBLE)) AS total_tip,
+       sum(CAST(tip_amount AS DOUBLE)) / nullif(sum(CAST(fare_amount AS DOUBLE)), 0) AS tip_share
+FROM latest GROUP BY ALL
+"""
+
 HOURLY_DEMAND = f"""
 WITH {_LATEST}
 SELECT dayofweek(pickup_datetime AT TIME ZONE 'UTC') + 1 AS weekday,

@@ -25,6 +25,7 @@ CASES = [
     (stored.zone_month_summary, stored_sql.ZONE_MONTH_SUMMARY),
     (stored.hourly_demand, stored_sql.HOURLY_DEMAND),
     (stored.zone_pair_flows, stored_sql.ZONE_PAIR_FLOWS),
+    (stored.payment_mix_by_month, stored_sql.PAYMENT_MIX_BY_MONTH),
     (stored.superseded_rows, stored_sql.SUPERSEDED_ROWS),
     (stored.corrected_trips, stored_sql.CORRECTED_TRIPS),
     (stored.key_collisions, stored_sql.KEY_COLLISIONS),

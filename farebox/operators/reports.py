@@ -111,6 +111,17 @@ def driver_month_utilization(view: DataFrame) -> DataFrame:
     return _utilization(with_month(view), ["driver_id", schema.PARTITION_COLUMN])
 
 
+def driver_day_utilization(view: DataFrame) -> DataFrame:
+    """``driver_utilization`` within each pickup day (UTC date of pickup).
+
+    A day is closer to a working shift than a month, whose bounds span idle
+    nights. A trip past midnight counts on its pickup day, so its day's
+    shift may end on the next date. Partial aggregation per task keeps a
+    busy driver-day to one row per task before the shuffle.
+    """
+    return _utilization(view.withColumn("pickup_date", F.to_date("pickup_datetime")), ["driver_id", "pickup_date"])
+
+
 def distinct_cab_types(view: DataFrame) -> DataFrame:
     """The distinct cab types in the view, compared exactly."""
     return view.select("cab_type").distinct()
@@ -158,7 +169,6 @@ def approx_distinct_drivers_by_month(view: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-
 def zone_month_summary(view: DataFrame) -> DataFrame:
     """Per pickup zone and month: trips, kilometres, fare total, mean trip kilometres.
 

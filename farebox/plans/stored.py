@@ -74,6 +74,11 @@ def driver_month_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.driver_month_utilization(_view(spark, data_dir))
 
 
+def driver_day_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and pickup day: shift bounds, trip minutes and utilization within that day."""
+    return reports.driver_day_utilization(_view(spark, data_dir))
+
+
 def trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's duration in whole minutes, counted as the utilization report counts it."""
     return reports.trip_minutes(_view(spark, data_dir))

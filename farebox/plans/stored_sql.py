@@ -78,7 +78,8 @@ SELECT {{keys}}, shift_start, shift_end, total_trip_time_min,
 FROM (
   SELECT {{keys}}, min(pickup_datetime) AS shift_start, max(dropoff_datetime) AS shift_end,
          CAST(sum({_minutes('pickup_datetime', 'dropoff_datetime')}) AS BIGINT) AS total_trip_time_min
-  FROM (SELECT *, {_MONTH} AS pickup_yyyymm FROM latest) GROUP BY {{keys}}
+  FROM (SELECT *, {_MONTH} AS pickup_yyyymm, CAST(pickup_datetime AT TIME ZONE 'UTC' AS DATE) AS pickup_date
+        FROM latest) GROUP BY {{keys}}
 )
 """
 
@@ -86,6 +87,8 @@ DRIVER_UTILIZATION = f"WITH {_LATEST}" + _UTILIZATION.format(keys="driver_id")
 
 DRIVER_MONTH_UTILIZATION = f"WITH {_LATEST}" + _UTILIZATION.format(keys="driver_id, pickup_yyyymm")
 
+DRIVER_DAY_UTILIZATION = f"WITH {_LATEST}" + _UTILIZATION.format(keys="driver_id, pickup_date")
+
 TRIP_MINUTES = f"""
 WITH {_LATEST}
 SELECT driver_id, pickup_datetime, dropoff_datetime,

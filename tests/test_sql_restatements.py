@@ -20,6 +20,7 @@ CASES = [
     (stored.monthly_driver_totals, stored_sql.MONTHLY_DRIVER_TOTALS),
     (stored.driver_totals_by_cab_type, stored_sql.DRIVER_TOTALS_BY_CAB_TYPE),
     (stored.driver_month_utilization, stored_sql.DRIVER_MONTH_UTILIZATION),
+    (stored.driver_day_utilization, stored_sql.DRIVER_DAY_UTILIZATION),
     (stored.cab_month_summary, stored_sql.CAB_MONTH_SUMMARY),
     (stored.fee_totals_by_month, stored_sql.FEE_TOTALS_BY_MONTH),
     (stored.zone_month_summary, stored_sql.ZONE_MONTH_SUMMARY),

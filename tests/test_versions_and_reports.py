@@ -45,6 +45,20 @@ def test_driver_reports_on_golden_rows(spark):
     assert (util[4].total_trip_time_min, util[4].shift_time_min, util[4].utilization_rate) == (-2, -2, 1.0)
 
 
+def test_day_utilization_counts_a_trip_on_its_pickup_day(spark):
+    rows = golden_rows() + [
+        stored_row(1, "2025-04-02 09:00:00", "2025-04-02 09:15:00", 1.0, 8.0, V1, row_index=9),
+    ]
+    view = versions.latest_view(stored_frame(spark, rows))
+    days = {(r.driver_id, r.pickup_date.isoformat()): r for r in reports.driver_day_utilization(view).collect()}
+    assert set(days) == {(1, "2025-04-01"), (1, "2025-04-02"), (2, "2025-04-02"), (3, "2025-03-31"), (4, "2025-04-03")}
+    assert (days[(1, "2025-04-01")].total_trip_time_min, days[(1, "2025-04-01")].shift_time_min) == (31, 60)
+    assert (days[(1, "2025-04-02")].total_trip_time_min, days[(1, "2025-04-02")].shift_time_min) == (15, 15)
+    late = days[(3, "2025-03-31")]
+    assert late.shift_end.isoformat() == "2025-04-01T00:10:00"
+    assert (late.total_trip_time_min, late.shift_time_min, late.utilization_rate) == (30, 20, 1.5)
+
+
 def test_driver_totals_ordered_and_empty(spark):
     view = versions.latest_view(stored_frame(spark, golden_rows()))
     assert [r.driver_id for r in reports.driver_totals(view).collect()] == [1, 2, 3, 4]

@@ -11,7 +11,7 @@ converted with ``KM_PER_MILE``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox import schema
@@ -53,6 +53,27 @@ def monthly_driver_totals(view: DataFrame) -> DataFrame:
     )
 
 
+def busiest_drivers_by_month(view: DataFrame, k: int = 10) -> DataFrame:
+    """Per pickup month, the ``k`` drivers with the most trips, ranked 1..k.
+
+    Ties in trips go to the smaller driver id, so the ranking is the same on
+    every run. The window ranks the per-driver monthly totals (one row per
+    driver and month after a partial aggregation), never raw trips; Spark
+    keeps only the first ``k`` per month on the map side before it shuffles
+    them by month.
+    """
+    month = schema.PARTITION_COLUMN
+    by_month = Window.partitionBy(month).orderBy(F.col("trip_count").desc(), F.col("driver_id"))
+    return (
+        with_month(view)
+        .groupBy(month, "driver_id")
+        .agg(*_totals())
+        .withColumn("rank", F.row_number().over(by_month))
+        .where(F.col("rank") <= k)
+        .select(month, F.col("rank").cast("int"), "driver_id", "trip_count", "total_distance_km", "total_fare")
+    )
+
+
 def trip_minutes(view: DataFrame) -> DataFrame:
     """Each trip's minutes as the utilization report counts them."""
     return view.select(

@@ -79,6 +79,11 @@ def driver_day_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.driver_day_utilization(_view(spark, data_dir))
 
 
+def busiest_drivers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month: the ten drivers with the most trips, with their kilometres and fares."""
+    return reports.busiest_drivers_by_month(_view(spark, data_dir))
+
+
 def trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's duration in whole minutes, counted as the utilization report counts it."""
     return reports.trip_minutes(_view(spark, data_dir))

@@ -64,6 +64,16 @@ SELECT {_MONTH} AS pickup_yyyymm, driver_id, {_TOTALS}
 FROM latest GROUP BY ALL ORDER BY pickup_yyyymm, driver_id
 """
 
+BUSIEST_DRIVERS_BY_MONTH = f"""
+WITH {_LATEST}
+SELECT pickup_yyyymm, CAST(rank AS INTEGER) AS rank, driver_id, trip_count, total_distance_km, total_fare
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY pickup_yyyymm ORDER BY trip_count DESC, driver_id) AS rank
+  FROM (SELECT {_MONTH} AS pickup_yyyymm, driver_id, {_TOTALS} FROM latest GROUP BY ALL)
+)
+WHERE rank <= 10
+"""
+
 DRIVER_SHIFT_BOUNDS = f"""
 WITH {_LATEST}
 SELECT driver_id, shift_start, shift_end, {_minutes('shift_start', 'shift_end')} AS shift_time_min

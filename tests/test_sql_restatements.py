@@ -19,6 +19,7 @@ CASES = [
     (stored.trip_minutes, stored_sql.TRIP_MINUTES),
     (stored.monthly_driver_totals, stored_sql.MONTHLY_DRIVER_TOTALS),
     (stored.driver_totals_by_cab_type, stored_sql.DRIVER_TOTALS_BY_CAB_TYPE),
+    (stored.busiest_drivers_by_month, stored_sql.BUSIEST_DRIVERS_BY_MONTH),
     (stored.driver_month_utilization, stored_sql.DRIVER_MONTH_UTILIZATION),
     (stored.driver_day_utilization, stored_sql.DRIVER_DAY_UTILIZATION),
     (stored.cab_month_summary, stored_sql.CAB_MONTH_SUMMARY),

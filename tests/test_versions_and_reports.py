@@ -59,6 +59,16 @@ def test_day_utilization_counts_a_trip_on_its_pickup_day(spark):
     assert (late.total_trip_time_min, late.shift_time_min, late.utilization_rate) == (30, 20, 1.5)
 
 
+def test_busiest_drivers_rank_by_trips_then_driver(spark):
+    view = versions.latest_view(stored_frame(spark, golden_rows()))
+    top = [
+        (r.pickup_yyyymm, r.rank, r.driver_id, r.trip_count)
+        for r in reports.busiest_drivers_by_month(view, k=2).collect()
+    ]
+    # drivers 2 and 4 tie in April with one trip each; the smaller id ranks first
+    assert sorted(top) == [(202503, 1, 3, 2), (202504, 1, 1, 2), (202504, 2, 2, 1)]
+
+
 def test_driver_totals_ordered_and_empty(spark):
     view = versions.latest_view(stored_frame(spark, golden_rows()))
     assert [r.driver_id for r in reports.driver_totals(view).collect()] == [1, 2, 3, 4]

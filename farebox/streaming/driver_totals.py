@@ -45,7 +45,7 @@ def _winner_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     for pdf in batches:
         if pdf.empty:
             continue
-        top = pdf.sort_values(VERSION, ascending=False).iloc[0]
+        top = pdf.iloc[0] if len(pdf) == 1 else pdf.sort_values(VERSION, ascending=False).iloc[0]
         if best is None or _version(top) > _version(best):
             best = top
     if best is None:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox import schema
@@ -217,10 +217,14 @@ def partitions_touched(prepared: DataFrame) -> DataFrame:
 def load_conflicts(prepared: DataFrame, stored: DataFrame) -> DataFrame:
     """Per raw file: clean rows, rows whose key is already stored, and keys shared among clean rows.
 
-    A key present in the stored table is exactly a key of its latest view,
-    so stored keys are taken with a distinct rather than the view's window.
-    Keys never span months, so the month joins the key and lets a
-    month-partitioned table prune to the months the load touches.
+    Clean rows are first counted per file and key, which Spark combines on
+    the map side, so a key repeated many times in a load travels as one row
+    per file and task. The per-key total across files is a window over at
+    most one row per file. A key present in the stored table is exactly a
+    key of its latest view, so stored keys are taken with a distinct rather
+    than the view's window. Keys never span months, so the month joins the
+    key and lets a month-partitioned table prune to the months the load
+    touches.
     """
     month = schema.PARTITION_COLUMN
     key = [month, *schema.TRIP_KEY]
@@ -231,16 +235,15 @@ def load_conflicts(prepared: DataFrame, stored: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_stored", F.lit(True))
     )
-    clean_keys = clean.groupBy(*key).agg(F.count(F.lit(1)).alias("_clean_copies"))
-    key_stats = clean_keys.join(stored_keys, key, "left")
+    per_file_key = clean.groupBy("source_file", *key).agg(F.count(F.lit(1)).alias("_n"))
+    with_copies = per_file_key.withColumn("_clean_copies", F.sum("_n").over(Window.partitionBy(*key)))
+    n = F.col("_n")
     return (
-        clean.select("source_file", *key)
-        .join(key_stats, key, "inner")
+        with_copies.join(stored_keys, key, "left")
         .groupBy("source_file")
         .agg(
-            F.count(F.lit(1)).cast("bigint").alias("clean_rows"),
-            F.count_if(F.coalesce(F.col("_stored"), F.lit(False))).cast("bigint").alias("conflicting_rows"),
-            F.count_if(F.col("_clean_copies") > 1).cast("bigint").alias("inner_conflicts"),
+            F.sum(n).cast("bigint").alias("clean_rows"),
+            F.sum(F.when(F.col("_stored"), n).otherwise(F.lit(0))).cast("bigint").alias("conflicting_rows"),
+            F.sum(F.when(F.col("_clean_copies") > 1, n).otherwise(F.lit(0))).cast("bigint").alias("inner_conflicts"),
         )
     )
-

@@ -1,4 +1,4 @@
-"""Version operators when one key holds a third of all rows.
+"""Version operators and load checks when one key holds a third of all rows.
 
 Rows are made up for the test; the answers are computed again in plain
 Python from the same rows.
@@ -7,7 +7,7 @@ Python from the same rows.
 import collections
 import datetime as dt
 
-from farebox.operators import reports, versions
+from farebox.operators import quality, reports, versions
 from tests.rows import stored_frame, stored_row
 
 HOT = (7, "2025-04-01 08:00:00")
@@ -58,3 +58,29 @@ def test_reports_with_a_hot_key(spark):
     assert totals == dict(want)
     coll = versions.key_collisions(df).collect()
     assert [(c.driver_id, c.positions, c.versions) for c in coll] == [(7, 50, 600)]
+
+
+def test_load_conflicts_with_a_hot_key(spark):
+    hot = dt.datetime(2025, 4, 1, 8, 0)
+    clean = []
+    for i in range(900):
+        # One key holds a third of the clean rows, split over both files.
+        source = f"yellow_tripdata_2025-0{4 + i % 2}.parquet"
+        if i % 3 == 0:
+            clean.append((source, 7, hot))
+        else:
+            clean.append((source, 1 + i % 5, hot + dt.timedelta(minutes=i)))
+    stored = [(7, hot)] + [(1 + i % 5, hot + dt.timedelta(minutes=i)) for i in range(0, 900, 4)]
+    clean_df = spark.createDataFrame(clean, "source_file string, driver_id long, pickup_datetime timestamp")
+    stored_df = spark.createDataFrame(stored, "driver_id long, pickup_datetime timestamp")
+    got = {
+        r.source_file: (r.clean_rows, r.conflicting_rows, r.inner_conflicts)
+        for r in quality.load_conflicts(clean_df.repartition(8), stored_df.repartition(4)).collect()
+    }
+    copies = collections.Counter((d, p) for _, d, p in clean)
+    stored_keys = set(stored)
+    want = {}
+    for source, d, p in clean:
+        rows, conflicting, inner = want.get(source, (0, 0, 0))
+        want[source] = (rows + 1, conflicting + ((d, p) in stored_keys), inner + (copies[(d, p)] > 1))
+    assert got == want

@@ -190,6 +190,46 @@ def approx_distinct_drivers_by_month(view: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
+PERCENTILES = (0.5, 0.9, 0.99)
+
+
+def _finite(col: Column) -> Column:
+    """The value, or null when it is NaN, so NaN never sorts into a percentile."""
+    return F.when(~F.isnan(col), col)
+
+
+def fare_percentiles_by_month(view: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per cab type and pickup month: trips and approximate fare and distance percentiles.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per group and
+    task, so the cost is a small sketch per month and task however many
+    trips a month holds; each value's rank is within ``1/accuracy`` of all
+    non-missing values of its target rank. Missing and NaN values are left
+    out.
+    """
+    month = schema.PARTITION_COLUMN
+    qs = list(PERCENTILES)
+    fare = _finite(F.col("fare_amount").cast("double"))
+    km = _finite(miles_to_km(F.col("trip_distance")))
+    grouped = (
+        with_month(view)
+        .groupBy("cab_type", month)
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("trips"),
+            F.percentile_approx(fare, qs, accuracy).alias("_fare"),
+            F.percentile_approx(km, qs, accuracy).alias("_km"),
+        )
+    )
+    names = [f"p{round(q * 100)}" for q in PERCENTILES]
+    return grouped.select(
+        "cab_type",
+        month,
+        "trips",
+        *[F.col("_fare")[i].alias(f"fare_{n}") for i, n in enumerate(names)],
+        *[F.col("_km")[i].alias(f"distance_km_{n}") for i, n in enumerate(names)],
+    )
+
+
 def zone_month_summary(view: DataFrame) -> DataFrame:
     """Per pickup zone and month: trips, kilometres, fare total, mean trip kilometres.
 

@@ -109,6 +109,11 @@ def approx_distinct_drivers_by_month(spark: SparkSession, data_dir: str) -> Data
     return reports.approx_distinct_drivers_by_month(_view(spark, data_dir))
 
 
+def fare_percentiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cab type and pickup month: trips and approximate fare and distance percentiles."""
+    return reports.fare_percentiles_by_month(_view(spark, data_dir))
+
+
 def zone_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup zone and month: trips, kilometres, fares, mean trip length."""
     return reports.zone_month_summary(_view(spark, data_dir))

@@ -1,11 +1,15 @@
-"""Estimating jobs against exact answers on the sf0.1 stored table (over 100,000 rows)."""
+"""Estimating jobs against exact answers on the stored tables of sf0.1 (over 100,000 rows) and sf0.01."""
 
+import collections
 import math
 import os
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from farebox.functions import is_missing
+from farebox.functions import miles_to_km
 from farebox.plans import stored
 from farebox.sources.folder import TableFolder
 
@@ -43,3 +47,37 @@ def test_approx_drivers_within_five_percent(spark, data_root):
         assert r.trips == exact[month].n
         assert abs(r.approx_drivers - exact[month].d) <= 0.05 * exact[month].d
         assert r.approx_drivers <= r.trips
+
+
+def test_fare_percentiles_within_rank_error(spark, sf001):
+    result = stored.fare_percentiles_by_month(spark, sf001).collect()
+    view = stored.latest_per_key(spark, sf001).select(
+        "cab_type",
+        (F.year("pickup_datetime") * 100 + F.month("pickup_datetime")).cast("int").alias("m"),
+        F.col("fare_amount").cast("double").alias("fare"),
+        miles_to_km(F.col("trip_distance")).alias("km"),
+    )
+    values = collections.defaultdict(lambda: ([], []))
+    trips = collections.Counter()
+    for r in view.toLocalIterator():
+        key = (r.cab_type, r.m)
+        trips[key] += 1
+        for column, v in zip(values[key], (r.fare, r.km)):
+            if v is not None and not math.isnan(v):
+                column.append(v)
+    assert {(r.cab_type, r.pickup_yyyymm) for r in result} == set(trips)
+    for r in result:
+        key = (r.cab_type, r.pickup_yyyymm)
+        assert r.trips == trips[key]
+        for column, prefix in zip(values[key], ("fare", "distance_km")):
+            exact = np.sort(np.array(column))
+            n = len(exact)
+            for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+                got = r[f"{prefix}_{name}"]
+                if n == 0:
+                    assert got is None
+                    continue
+                below = np.searchsorted(exact, got, side="left")
+                upto = np.searchsorted(exact, got, side="right")
+                slack = n / 10_000 + 1
+                assert below - slack <= q * n <= upto + slack, (key, prefix, name, got)

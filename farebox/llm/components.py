@@ -16,32 +16,26 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
     Nodes without such links don't occur in the result.
 
     Every round lets each node follow the neighbour (or itself) that comes first
-    in an order drawn anew for the round, and keeps only the links between
-    nodes that followed different ones. The number of nodes falls by a constant
+    in an order drawn anew for the round, twice, and keeps only the links
+    between nodes that arrive at different ones. The number of nodes falls by a constant
     share each round, so that long chains need few rounds, and a node with very
     many links is a partial aggregate.
     """
-    links = steps.save(
-        links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links"
-    )
-    followed: DataFrame | None = None
-    turn = 0
+    pairs = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    links = steps.save(links.where("a != b").select(*pairs("a", "b")).distinct(), "links")
+    followed: list[DataFrame] = []
     while not links.isEmpty():
-        turn += 1
+        turn = len(followed)
         order = lambda node: F.struct(F.xxhash64(F.lit(turn), node).alias("draw"), node.alias("node"))
-        both = links.select("a", "b").union(links.select("b", "a"))
-        first = both.groupBy(F.col("a").alias("node")).agg(F.min(order(F.col("b"))).alias("best"))
+        first = links.select("a", "b").union(links.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.min(order(F.col("b"))).alias("best"))
         first = steps.save(first.select("node", F.least("best", order(F.col("node")))["node"].alias("next")), "follow")
-        ends = [first.select(F.col("node").alias(c), F.col("next").alias(f"{c}_next")) for c in ("a", "b")]
-        links = steps.save(
-            links.join(ends[0], "a").join(ends[1], "b").where("a_next != b_next")
-            .select(F.least("a_next", "b_next").alias("a"), F.greatest("a_next", "b_next").alias("b")).distinct(), "links",
-        )
-        if followed is None:
-            followed = first
-        else:
-            later = first.select(F.col("node").alias("next"), F.col("next").alias("after"))
-            followed = steps.save(followed.join(later, "next", "left").select("node", F.coalesce("after", "next").alias("next")), "nodes")
-    if followed is None:
+        twice = first.join(first.select(F.col("node").alias("next"), F.col("next").alias("after")), "next").select("node", "after")
+        ends = [twice.select(F.col("node").alias(c), F.col("after").alias(f"{c}_after")) for c in ("a", "b")]
+        links = steps.save(links.join(ends[0], "a").join(ends[1], "b").where("a_after != b_after").select(*pairs("a_after", "b_after")).distinct(), "links")
+        followed.append(twice)
+    if not followed:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return followed.select("node", F.col("next").alias("component"))
+    nodes = followed[0].withColumnRenamed("after", "component")
+    for later in followed[1:]:
+        nodes = nodes.join(later.withColumnRenamed("node", "component"), "component", "left").select("node", F.coalesce("after", "component").alias("component"))
+    return steps.save(nodes, "nodes")

@@ -12,6 +12,8 @@ just so many. Every linked pair then meets in at least one region.
 Regions are joined in two passes. The first compares each text with a few
 neighbours and merges what is linked; the second takes the regions that still
 hold several groups and compares the members of different groups, all of them.
+Texts that stay outside a large group are compared with its members in blocks,
+which yield links and never a row for each pair.
 The order puts shingles that many texts share last, so that common passages
 open few regions.
 """
@@ -39,6 +41,10 @@ LEAST_COMMON = (4, 9)
 #: Shingles are counted in 2**18 bins to find those that many texts share.
 BIN_BITS = 18
 
+#: Orders in which the first pass looks for neighbours, and texts in a block of the second.
+ORDERS = 16
+BLOCK_TEXTS = 512
+
 #: A table of ids is broadcast up to this many rows (16 bytes each), shuffled beyond.
 BROADCAST_ROWS = 1_000_000
 
@@ -145,6 +151,27 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _linked_to_block(rows: pa.Table) -> pa.Table:
+    """For each text outside a group (``asks``), one linked member of the group's block, if there is one."""
+    asks, sets, tokens = rows["asks"].to_numpy(), rows["text_set"].to_numpy(), [np.frombuffer(t, dtype=np.uint64) for t in rows["tokens"].to_pylist()]
+    members = np.flatnonzero(~asks)
+    found = []
+    if len(members):
+        sizes = np.array([len(tokens[i]) for i in members])
+        held, owner = np.concatenate([tokens[i] for i in members]), np.repeat(np.arange(len(members)), sizes)
+        order = np.argsort(held)
+        held, owner = held[order], owner[order]
+        for i in np.flatnonzero(asks):
+            low, high = np.searchsorted(held, tokens[i], side="left"), np.searchsorted(held, tokens[i], side="right")
+            hits = np.repeat(low - np.concatenate([[0], np.cumsum(high - low)[:-1]]), high - low) + np.arange((high - low).sum())
+            common = np.bincount(owner[hits], minlength=len(members))
+            top, bottom = LEAST_COMMON
+            linked = np.flatnonzero(bottom * common >= top * (sizes + len(tokens[i])))
+            if len(linked):
+                found.append((sets[i], sets[members[linked[0]]]))
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, _, sets in _distinct(batch.column(1)):
@@ -166,44 +193,62 @@ class _Join:
         lateness = texts.sparkSession.sparkContext.broadcast(_lateness(described.where("bins is not null")))
         entries = texts.select("text").mapInArrow(_entries(lateness), "region bigint, text_set bigint, n bigint, near boolean")
         in_order = Window.partitionBy("region").orderBy("draw", "text_set")
-        drawn = entries.withColumn("draw", F.xxhash64("text_set", F.pmod("region", F.lit(8))))
+        drawn = entries.withColumn("draw", F.xxhash64("text_set", F.pmod("region", F.lit(ORDERS))))
         sides = drawn.withColumns({"before": F.lag("text_set").over(in_order), "after": F.lead("text_set").over(in_order), "n_before": F.lag("n").over(in_order)})
         once = sides.where("before is null or before != text_set")
         self.regions = self.steps.save(once.where("before is not null or after != text_set").drop("after", "draw"), "regions")
 
+    def tokens(self, needed: DataFrame) -> DataFrame:
+        """The whole shingle sets of some ``text_set`` values, from one text each."""
+        ids = self.steps.save(self.sets.select("text_set", "doc_id").join(needed.distinct(), "text_set"), "ids")
+        small = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+        texts = self.texts.join(small, "doc_id").select("text_set", "text")
+        return self.steps.save(texts.mapInArrow(_tokens, "text_set bigint, tokens binary"), "tokens").dropDuplicates(["text_set"])
+
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The linked ones of some pairs of sets, by their whole shingle sets."""
         sample = lambda side: self.sets.select(F.col("text_set").alias(side), F.col("n").alias(f"n_{side}"), F.col("sample").alias(f"sample_{side}"))
         likely = self.steps.save(pairs.join(sample("a"), "a").join(sample("b"), "b").mapInArrow(_may_link, "a bigint, b bigint"), "likely")
-        needed = likely.select(F.col("a").alias("text_set")).union(likely.select("b")).distinct()
-        ids = self.steps.save(self.sets.select("text_set", "doc_id").join(needed, "text_set"), "ids")
-        small = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-        texts = self.texts.join(small, "doc_id").select("text_set", "text")
-        tokens = self.steps.save(texts.mapInArrow(_tokens, "text_set bigint, tokens binary"), "tokens").dropDuplicates(["text_set"])
+        tokens = self.tokens(likely.select(F.col("a").alias("text_set")).union(likely.select("b")))
         side = lambda name: tokens.select(F.col("text_set").alias(name), F.col("tokens").alias(f"tokens_{name}"))
         return self.steps.save(likely.join(side("a"), "a").join(side("b"), "b").mapInArrow(_linked, "a bigint, b bigint"), "linked")
 
     def first_pass(self) -> DataFrame:
-        """Compare each text with its neighbours in the regions, in one of eight random orders."""
+        """Compare each text with its neighbours in the regions, in one of several random orders."""
         near = self.regions.where("before is not null and least(n, n_before) * 5 >= greatest(n, n_before) * 4")
         return self.verify(near.select(F.least("text_set", "before").alias("a"), F.greatest("text_set", "before").alias("b")).distinct())
 
     def second_pass(self, groups: DataFrame) -> DataFrame:
-        """Compare all members of different groups that meet in a region and may link by their sizes.
-
-        The largest group of a region isn't compared with itself, so its
-        members only meet those few that no link has joined to it so far.
-        """
+        """Compare all members of different groups that meet in a region."""
         grouped = self.regions.select("region", "text_set", "n", "near").join(groups.withColumnRenamed("node", "text_set"), "text_set", "left")
         grouped = grouped.withColumn("component", F.coalesce("component", "text_set"))
         sizes = grouped.groupBy("region", "component").agg(F.count("*").alias("members"))
-        open_regions = sizes.groupBy("region").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+        largest = F.max(F.struct("members", "component"))
+        open_regions = sizes.groupBy("region").agg(largest["component"].alias("main"), largest["members"].alias("main_members"), F.count("*").alias("groups")).where("groups > 1")
         members = self.steps.save(grouped.join(open_regions.drop("groups"), "region"), "open")
-        rest, others = members.where("component != main").alias("x"), members.alias("y")
-        pairs = rest.join(others, F.expr("""x.region = y.region and x.component != y.component
-            and (y.component = y.main or x.text_set < y.text_set)
+        in_blocks = F.col("main_members") > 8
+        rest = members.where("component != main")
+        pairs = rest.alias("x").join(members.alias("y"), F.expr("""x.region = y.region and x.component != y.component
+            and (if(y.component = y.main, y.main_members <= 8, x.text_set < y.text_set))
             and ((x.near and x.n <= y.n and 4 * y.n <= 5 * x.n) or (y.near and y.n <= x.n and 4 * x.n <= 5 * y.n))"""))
-        return self.verify(pairs.select(F.least("x.text_set", "y.text_set").alias("a"), F.greatest("x.text_set", "y.text_set").alias("b")).distinct())
+        single = self.verify(pairs.select(F.least("x.text_set", "y.text_set").alias("a"), F.greatest("x.text_set", "y.text_set").alias("b")).distinct())
+        return single.union(self.against_groups(rest.where(in_blocks).select("text_set", F.col("main").alias("component")).distinct(), groups))
+
+    def against_groups(self, asking: DataFrame, groups: DataFrame) -> DataFrame:
+        """Links between texts and the groups that they are to be compared with, one for each block at most."""
+        asking = self.steps.save(asking, "asking")
+        asked = self.steps.save(groups.withColumnRenamed("node", "text_set").join(asking.select("component").distinct(), "component"), "asked")
+        blocks = lambda rows, name: rows.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias(name))
+        grid = blocks(asking, "ask_blocks").join(blocks(asked, "member_blocks"), "component")
+        tokens = self.tokens(asking.select("text_set").union(asked.select("text_set")))
+
+        def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+            block = F.pmod(F.xxhash64("text_set"), F.col(f"{own}_blocks")).alias(own)
+            every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other)
+            return rows.join(grid, "component").select("component", "text_set", block, every).select("component", "ask", "member", "text_set", F.lit(asks).alias("asks"))
+
+        both = dealt(asking, "ask", "member", True).union(dealt(asked, "member", "ask", False)).join(tokens, "text_set")
+        return self.steps.save(both.groupBy("component", "ask", "member").applyInArrow(_linked_to_block, "a bigint, b bigint"), "links")
 
 
 def near_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -220,10 +265,12 @@ def near_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     sets are compared as 64-bit hashes.
     """
     join = _Join(docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).cast("string").alias("text")))
-    links = join.first_pass()
-    links = links.union(join.second_pass(connected_components(links, join.steps)))
-    groups = connected_components(links, join.steps).withColumnRenamed("node", "text_set")
-    grouped = join.members.join(groups, "text_set", "left").withColumn("component", F.coalesce("component", "text_set"))
+    groups = connected_components(join.first_pass(), join.steps)
+    named = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
+    between = join.second_pass(groups).join(named("a"), "a", "left").join(named("b"), "b", "left")
+    merged = connected_components(between.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")), join.steps)
+    grouped = join.members.join(groups.withColumnRenamed("node", "text_set"), "text_set", "left").withColumn("node", F.coalesce("component", "text_set"))
+    grouped = grouped.drop("component").join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     alone = F.col("n_shingles") == 0
     return grouped.join(names, "component", "left").select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))

@@ -1,7 +1,7 @@
 """Words and word shingles of whole texts as 64-bit hashes, computed over Arrow batches.
 
 A word is a longest run of characters other than space, tab, newline, vertical
-tab, form feed and carriage return; A-Z count as a-z. All functions look at
+tab, form feed and carriage return; A-Z count as a-z unless a caller asks otherwise. All functions look at
 every byte of every text and treat a null text as an empty one.
 """
 
@@ -24,17 +24,21 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 @cache
-def _byte_codes() -> np.ndarray:
+def _byte_codes(fold: bool) -> np.ndarray:
     codes = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
+    if fold:
+        codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
     return codes
 
 
 @cache
-def _is_space() -> np.ndarray:
-    flags = np.zeros(256, dtype=bool)
-    flags[list(_SPACES)] = True
-    return flags
+def _kinds(punctuation: bool) -> np.ndarray:
+    """By byte: 0 for white space, 2 for ASCII punctuation if that counts apart, else 1."""
+    kinds = np.ones(256, dtype=np.uint8)
+    if punctuation:
+        kinds[[b for b in range(128) if not chr(b).isalnum()]] = 2
+    kinds[list(_SPACES)] = 0
+    return kinds
 
 
 _powers: list[np.ndarray] = []
@@ -95,22 +99,22 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find and hash all words of the texts."""
+def split_words(texts: pa.Array, punctuation: bool = False, fold: bool = True) -> Words:
+    """Find and hash all words of the texts.
+
+    With ``punctuation``, runs of ASCII punctuation are words of their own.
+    Without ``fold``, words that differ in case have different hashes.
+    """
     data, offsets = text_bytes(texts)
-    space = _is_space()[data]
-    begins_word = ~space
-    begins_word[1:] &= space[:-1]
-    inner = offsets[(offsets > 0) & (offsets < len(data))]
-    begins_word[inner] = ~space[inner]
-    ends_word = np.ones(len(data), dtype=bool)
-    ends_word[:-1] = space[1:]
-    ends_word[inner - 1] = True
-    ends_word &= ~space
-    begins, ends = np.flatnonzero(begins_word), np.flatnonzero(ends_word) + 1
+    kind = _kinds(punctuation)[data]
+    edge = np.ones(len(data) + 1, dtype=bool)
+    edge[1:-1] = kind[1:] != kind[:-1]
+    edge[offsets] = True
+    begins = np.flatnonzero(edge[:-1] & (kind > 0))
+    ends = np.flatnonzero(edge[1:] & (kind > 0)) + 1
     powers, inverses = _powers_of(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_byte_codes()[data] * powers[: len(data)], out=sums[1:])
+    np.cumsum(_byte_codes(fold)[data] * powers[: len(data)], out=sums[1:])
     hashes = mix((sums[ends] - sums[begins]) * inverses[begins])
     return Words(hashes, np.searchsorted(begins, offsets), begins, ends, data, offsets)
 

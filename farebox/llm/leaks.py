@@ -9,6 +9,7 @@ values that fill the item's slots are replaced consistently: equal values by equ
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +43,18 @@ def _hashes(words: str) -> np.ndarray:
     return np.sort(split_words(pa.array([words])).hashes)
 
 
-def template(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The texts' words as template words, and each word's value, 0 where it isn't in a slot. Punctuation is left out."""
+def template(texts: pa.Array, new_sentence: bool = True) -> tuple[Words, np.ndarray]:
+    """The texts' words as template words, and each word's value, 0 where it isn't in a slot. Punctuation is left out.
+
+    A capital letter makes a name unless it begins a sentence; ``new_sentence`` tells whether the texts' first words do.
+    """
     words = split_words(texts, punctuation=True)
     data = np.append(words.data, np.zeros(2, np.uint8))
     first, second = data[words.begins], data[words.begins + 1]
     mark = (first < 128) & ~((first >= 48) & (first <= 57) | (first >= 65) & (first <= 90) | (first >= 97) & (first <= 122))
     stop = mark & np.isin(data[np.maximum(words.ends - 1, 0)], np.frombuffer(b".!?:\"", np.uint8))
     after_stop = np.append(True, stop[:-1])[: len(stop)]
-    after_stop[words.starts[:-1][words.starts[:-1] < len(stop)]] = True
+    after_stop[words.starts[:-1][words.starts[:-1] < len(stop)]] = new_sentence
     kept = np.flatnonzero(~mark)
     counts = np.concatenate([[0], np.cumsum(~mark)])
     starts, hashes, first, second, after_stop = counts[words.starts], words.hashes[kept], first[kept], second[kept], after_stop[kept]
@@ -61,12 +65,12 @@ def template(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return Words(np.where(kind > 0, kind, hashes), starts, words.begins[kept], words.ends[kept], words.data, words.offsets), np.where(kind > 0, hashes, np.uint64(0))
 
 
-def _windows(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _windows(texts: pa.Array, size: int, new_sentence: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Text number, word position, hash and slot values of each window of exactly ``size`` words.
 
     A window that is mostly slots says nothing by its template; its hash covers the values.
     """
-    words, values = template(texts)
+    words, values = template(texts, new_sentence)
     runs, starts = shingles(words, size)
     exact, _ = shingles(Words(np.where(values > 0, values, words.hashes), *(getattr(words, f) for f in ("starts", "begins", "ends", "data", "offsets"))), size)
     counts = np.diff(words.starts)
@@ -93,9 +97,10 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for first, last in chunks(batch.column(1)):
             texts, ids = batch.column(1).slice(first, last - first), batch.column(0).slice(first, last - first)
             lengths = np.diff(template(texts)[0].starts)
-            for size in range(LEAST_WORDS, WINDOW + 1):
-                text, place, hashes, slots = _windows(texts, size)
-                own = (lengths[text] == size) | (size == WINDOW) & (lengths[text] > size)
+            # A document may quote an item in the middle of a sentence, where its first word looks like a name.
+            for size, new_sentence in product(range(LEAST_WORDS, WINDOW + 1), (True, False)):
+                text, place, hashes, slots = _windows(texts, size, new_sentence)
+                own = ((lengths[text] == size) | (size == WINDOW) & (lengths[text] > size)) & (new_sentence | (place == 0))
                 yield _rows(ids, text[own], place[own], lengths[text[own]] - size + 1, hashes[own], slots[own])
 
 

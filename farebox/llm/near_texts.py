@@ -179,9 +179,13 @@ def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Join:
-    """The steps of one join over ``texts`` (doc_id, text)."""
+    """The steps of one join over ``texts`` (doc_id, text).
 
-    def __init__(self, texts: DataFrame):
+    ``bands``, if given, is a function from Arrow batches of texts to the regions that
+    they enter, as ``_entries`` makes it, and replaces the pivots.
+    """
+
+    def __init__(self, texts: DataFrame, bands=None):
         self.texts = texts
         self.steps = Steps(texts.sparkSession, "near-texts")
         schema = "doc_id bigint, n_shingles bigint, text_set bigint, sample binary, bins binary"
@@ -190,8 +194,8 @@ class _Join:
         self.sets = described.where("n_shingles > 0").groupBy("text_set").agg(
             F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n"), F.any_value("sample").alias("sample")
         )
-        lateness = texts.sparkSession.sparkContext.broadcast(_lateness(described.where("bins is not null")))
-        entries = texts.select("text").mapInArrow(_entries(lateness), "region bigint, text_set bigint, n bigint, near boolean")
+        enter = bands or _entries(texts.sparkSession.sparkContext.broadcast(_lateness(described.where("bins is not null"))))
+        entries = texts.select("text").mapInArrow(enter, "region bigint, text_set bigint, n bigint, near boolean")
         in_order = Window.partitionBy("region").orderBy("draw", "text_set")
         drawn = entries.withColumn("draw", F.xxhash64("text_set", F.pmod("region", F.lit(ORDERS))))
         sides = drawn.withColumns({"before": F.lag("text_set").over(in_order), "after": F.lead("text_set").over(in_order), "n_before": F.lag("n").over(in_order)})
@@ -251,7 +255,7 @@ class _Join:
         return self.steps.save(both.groupBy("component", "ask", "member").applyInArrow(_linked_to_block, "a bigint, b bigint"), "links")
 
 
-def near_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", bands=None) -> DataFrame:
     """Group texts that links join: a link is a Jaccard similarity of 5-word shingles of 0.8 or more.
 
     Returns a row per input row: ``doc_id``, ``n_shingles`` (distinct shingles;
@@ -264,7 +268,7 @@ def near_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     an empty result, and other columns of ``docs`` play no part. Shingles and
     sets are compared as 64-bit hashes.
     """
-    join = _Join(docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).cast("string").alias("text")))
+    join = _Join(docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).cast("string").alias("text")), bands)
     groups = connected_components(join.first_pass(), join.steps)
     named = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
     between = join.second_pass(groups).join(named("a"), "a", "left").join(named("b"), "b", "left")
@@ -276,6 +280,15 @@ def near_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     return grouped.join(names, "component", "left").select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with the smallest doc_id of their group of near-equal texts.
+
+    Rows that repeat both doc_id and text are kept once.
+    """
+    first = near_text_groups(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def near_text_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-equal texts in the folder's ``documents``."""
     return near_text_groups(read_table(spark, folder, "documents"))

@@ -45,7 +45,7 @@ def targets(sizes: list[int], weights: list[float], most: float = MOST_REPEATS)
         unit = left / sum(weights[i] for i in open_)
         full = {i for i in open_ if weights[i] * unit > most * sizes[i]}
         for i in full or open_:
-            wanted[i] = most * sizes[i] if full else weights[i] * unit
+            wanted[i] = float(most * sizes[i] if full else weights[i] * unit)
             left -= wanted[i]
         open_ = open_ - full if full else set()
     return wanted

@@ -95,7 +95,8 @@ def fit_quality(labelled: DataFrame, settings: Training = Training()) -> np.ndar
     drawn = labelled.where("label is not null").select(F.xxhash64(F.lit(17), F.col("key")).alias("draw"), F.col("label").cast("int").alias("label"), "text")
     counted = steps.save(drawn.mapInArrow(_counted(settings.bits), "draw bigint, label int, buckets binary, counts binary"), "grams")
     in_order = counted.repartition(1).sortWithinPartitions("draw", "label", "buckets")
-    return np.frombuffer(in_order.mapInArrow(_fitted(settings), "weights binary").first()[0], dtype=np.float32)
+    learned = in_order.mapInArrow(_fitted(settings), "weights binary").first()
+    return np.frombuffer(learned[0], dtype=np.float32) if learned else np.zeros((1 << settings.bits) + 1, dtype=np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text_column: str = "text") -> DataFrame:

@@ -75,7 +75,7 @@ def _draw_blocks(plan: list[tuple[int, int]], shards: int, seed: int):
         quotas = np.array([passes * BLOCKS + rest for passes, rest in plan], np.int64)
         for batch in batches:
             for shard in batch.column(0).to_pylist():
-                rows = []
+                rows = [(np.zeros(0, int),) * 3]
                 for source, (start, length) in enumerate(zip(*shard_quotas(quotas, shards, shard, seed))):
                     at = np.arange(start, start + length)
                     rows.append((np.full(length, source), at % BLOCKS, at // BLOCKS))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cached_property
@@ -36,6 +37,9 @@ READ_TOKENS = 500_000
 
 END_ID = 1
 
+#: Words between ASCII white space, and how many of them a task remembers.
+WORD, KNOWN_WORDS = re.compile(r"[^ \t\n\r]+"), 500_000
+
 
 class Plane:
     """Bits packed into 64-bit words, with rank and select."""
@@ -139,10 +143,33 @@ class TokenFile:
         return at
 
 
+class _Encoder:
+    """Encodes texts, each distinct word once as long as it is remembered.
+
+    This is for tokenizers that drop white space and merge within words only.
+    """
+
+    def __init__(self, tokenizer: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.known: dict[str, bytes] = {}
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        words = [WORD.findall(text) for text in texts]
+        new = list(set().union(*words) - self.known.keys())
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of each text, with the end id; null texts count as empty.
 
-    ``tokenizer`` is the path of a tokenizer file that the driver can read.
+    ``tokenizer`` is the path of a tokenizer file that the driver can read. It has to
+    drop white space and merge within words only, as word_bpe_49k.json does.
     """
     importable_on_workers(docs.sparkSession)
     with open(tokenizer, encoding="utf-8") as file:
@@ -150,13 +177,11 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
-        from tokenizers import Tokenizer
-
-        known = Tokenizer.from_str(shared.value)
+        encoder, end = _Encoder(shared.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for first, last in chunks(batch.column(1)):
                 texts = [text or "" for text in batch.column(1).slice(first, last - first).to_pylist()]
-                ids = [np.array([*found.ids, end_id], "<u4").tobytes() for found in known.encode_batch_fast(texts, add_special_tokens=False)]
+                ids = [found + end for found in encoder(texts)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(encode, "doc_id bigint, ids binary")

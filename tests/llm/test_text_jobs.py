@@ -2,12 +2,14 @@
 
 import hashlib
 import io
+import os
 import random
 import zlib
 
 import numpy as np
 import pytest
 import zstandard
+from tokenizers import Tokenizer
 
 from farebox.llm import archives, dialogues, fingerprints, leaks, main_text, mixing, passages, quality, tokens
 from farebox.llm.tables import Steps
@@ -112,6 +114,17 @@ def test_token_file_answers_like_a_list():
         assert file.count(token, 100, 4321) == (ids[100:4321] == token).sum()
 
 
+def test_words_encode_as_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    draw = random.Random(10)
+    texts = ["", " \n", "It's  3.14\tÉTÉ e\u0301 \u0301x\n\u0301y", "a\x1cb\xa0c\u2003d\x0be\x85f", "x<|endoftext|>y <|startoftext|> z", "ΟΔΟΣ Σ İI \U0001f600\u200d", "DON'T 'S 's don 't"]
+    texts += ["".join(draw.choices("aB '.é\n\t\x1f\u0301\xa0中1<|>", k=50)) for _ in range(300)]
+    with open(path, encoding="utf-8") as file:
+        found = tokens._Encoder(file.read())(texts)
+    whole = Tokenizer.from_file(path)
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_keep_documents_in_order(spark):
     rng = np.random.default_rng(7)
     rows = [(i, rng.integers(0, 50_000, n).astype("<u4").tobytes()) for i, n in zip([*range(40), 7, None], [*rng.integers(1, 900, 40).tolist(), 3, 2])]

@@ -37,9 +37,9 @@ def _whole_in_range(col: Column, dtype: T.DataType, upper: int) -> Column:
 
 
 def whole_in_range(col: Column, dtype: T.DataType, upper: int) -> Column:
-    """True when a present value is a whole number in 0..upper (null stays null)."""
+    """True when a present value is a whole number in 0..upper; null for a missing one (null or NaN)."""
     if _is_float(dtype):
-        return F.when(~F.isnan(col), _whole_in_range(col, dtype, upper)).otherwise(F.lit(False))
+        return F.when(~F.isnan(col), _whole_in_range(col, dtype, upper))
     if isinstance(dtype, T.StringType):
         num = F.try_cast(col, "double")
         return F.coalesce(_whole_in_range(num, T.DoubleType(), upper) & ~F.isnan(num), F.lit(False))

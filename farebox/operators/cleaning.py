@@ -46,6 +46,9 @@ PICKUP_SOURCES = ("lpep_pickup_datetime", "tpep_pickup_datetime")
 DROPOFF_SOURCES = ("lpep_dropoff_datetime", "tpep_dropoff_datetime")
 LINEAGE = ("source_file", "source_row")
 
+#: Clean columns that cleaning makes itself, whatever columns a raw table has.
+GENERATED = ("driver_id", "cab_type", "pickup_datetime", "dropoff_datetime")
+
 
 class CleaningError(ValueError):
     """A raw table cannot be cleaned as it is (missing times, name clash)."""
@@ -144,6 +147,17 @@ def prepare_trips(raw: DataFrame) -> DataFrame:
     )
 
 
+def present_trips(raw: DataFrame) -> DataFrame:
+    """Clean rows with only the clean columns that the raw table has, and lineage.
+
+    Driver, cab type and times are always made. Columns the table lacks are
+    left out rather than null, so the target can fill them with its defaults.
+    """
+    have = {clean_name(c) for c in raw.columns} | set(GENERATED)
+    kept = [c for c in schema.CLEAN_NAMES if c in have]
+    return prepare_trips(raw).select(*kept, *LINEAGE)
+
+
 def prepare_all(raws: list[DataFrame]) -> DataFrame:
     """Clean several raw tables, each with its own schema, into one frame.
 

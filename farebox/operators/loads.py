@@ -127,28 +127,20 @@ def load_reconciliation(log: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def load_latency(catalog: DataFrame, log: DataFrame) -> DataFrame:
-    """Per catalog file: when it was published, first loaded, and the hours between.
+    """Per catalog file: when it was published, when that version was first loaded, and the hours between.
 
-    The first load is the earliest successful attempt's finish; files never
-    loaded successfully have nulls. The hours are negative for a file
-    republished after its first load (its catalog entry shows the later date). Both inputs hold one row per file or
-    attempt, so this is a small aggregate and a small join.
+    The load is the earliest successful attempt that started at or after the
+    publication; loads of an earlier publication don't count, so a republished
+    file waits for its reload. Files without such an attempt have nulls. Both
+    inputs hold one row per file or attempt, so join and aggregate are small.
     """
-    first = (
-        current_attempts(log)
-        .where(F.col("status") == "success")
-        .groupBy("file_name")
-        .agg(F.min("finished_at").alias("first_loaded_at"))
-    )
-    return catalog.select("file_name", "cab_type", "data_month", "published_at").join(
-        first, "file_name", "left"
-    ).select(
-        "file_name",
-        "cab_type",
-        "data_month",
-        "published_at",
-        "first_loaded_at",
-        (
-            (F.unix_micros("first_loaded_at") - F.unix_micros("published_at")).cast("double") / F.lit(3_600_000_000.0)
-        ).alias("hours_to_load"),
+    files = catalog.select("file_name", "cab_type", "data_month", "published_at")
+    done = current_attempts(log).where(F.col("status") == "success").select("file_name", "started_at", "finished_at")
+    loaded = F.min(F.when(F.col("started_at") >= F.col("published_at"), F.col("finished_at")))
+    hours = (F.unix_micros("first_loaded_at") - F.unix_micros("published_at")).cast("double") / F.lit(3_600_000_000.0)
+    return (
+        files.join(done, "file_name", "left")
+        .groupBy(*files.columns)
+        .agg(loaded.alias("first_loaded_at"))
+        .withColumn("hours_to_load", hours)
     )

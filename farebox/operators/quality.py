@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farebox import schema
 from farebox.functions import clean_name, year_month_key
 from farebox.functions.casts import UINT8_MAX, UINT32_MAX, whole_in_range
-from farebox.operators import cleaning
+from farebox.operators import cleaning, versions
 
 KEPT_EXTRA = ("source_file", "source_row")
 
@@ -222,18 +222,15 @@ def load_conflicts(prepared: DataFrame, stored: DataFrame) -> DataFrame:
     per file and task. The per-key total across files is a window over at
     most one row per file. A key present in the stored table is exactly a
     key of its latest view, so stored keys are taken with a distinct rather
-    than the view's window. Keys never span months, so the month joins the
-    key and lets a month-partitioned table prune to the months the load
-    touches.
+    than the view's window. Keys never span months, so only the months that
+    the load touches are read from a stored table partitioned by month.
     """
     month = schema.PARTITION_COLUMN
     key = [month, *schema.TRIP_KEY]
     clean = prepared.withColumn(month, year_month_key(F.col("pickup_datetime")))
+    touched = [r[0] for r in clean.select(month).distinct().collect()]
     stored_keys = (
-        stored.select(*schema.TRIP_KEY)
-        .withColumn(month, year_month_key(F.col("pickup_datetime")))
-        .distinct()
-        .withColumn("_stored", F.lit(True))
+        versions.with_month(stored).where(F.col(month).isin(touched)).select(*key).distinct().withColumn("_stored", F.lit(True))
     )
     per_file_key = clean.groupBy("source_file", *key).agg(F.count(F.lit(1)).alias("_n"))
     with_copies = per_file_key.withColumn("_clean_copies", F.sum("_n").over(Window.partitionBy(*key)))

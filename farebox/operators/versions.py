@@ -13,8 +13,9 @@ reaches its reducer as one row per map task. When the table has the month
 partition column, it is part of the window key too (it is a function of
 ``pickup_datetime``), so month filters still prune partitions below the view.
 
-Operators that need every losing row (``superseded_rows``) are written as a
-multiset difference instead of a window, so no key has to fit one task.
+Copies of one insert agree in every column, so a key and a version stand for
+a whole row. Operators that need every losing row (``superseded_rows``) find
+the winners on those narrow columns and then join, so no key has to fit one task.
 """
 
 from __future__ import annotations
@@ -47,6 +48,11 @@ def latest_view(
     return rows.withColumn("_version_rank", rank).where("_version_rank = 1").drop("_version_rank")
 
 
+def trip_keys(rows: DataFrame) -> DataFrame:
+    """The keys of the latest view, one row each: all that counts of trips and drivers need."""
+    return rows.select(*schema.TRIP_KEY).distinct()
+
+
 def preview_latest(rows: DataFrame, n: int = 10) -> DataFrame:
     """Up to ``n`` rows of the latest view, without resolving the whole table.
 
@@ -58,7 +64,9 @@ def preview_latest(rows: DataFrame, n: int = 10) -> DataFrame:
     scan, where the table's driver and pickup ordering lets min/max
     statistics skip most row groups, and no shuffle of whole rows is needed.
     """
-    key_rows = rows.select(*schema.TRIP_KEY)
+    # Times travel as microseconds: as Python times they would pass through the driver's own time zone.
+    pickup_us = F.unix_micros("pickup_datetime")
+    key_rows = rows.select("driver_id", pickup_us)
     keys = {tuple(r) for r in key_rows.limit(10 * n).collect()}
     if len(keys) < n:
         keys = {tuple(r) for r in key_rows.distinct().limit(n).collect()}
@@ -68,7 +76,7 @@ def preview_latest(rows: DataFrame, n: int = 10) -> DataFrame:
     match = F.lit(False)
     for driver, pickup in chosen:
         match = match | (
-            F.col("driver_id").eqNullSafe(F.lit(driver)) & F.col("pickup_datetime").eqNullSafe(F.lit(pickup))
+            F.col("driver_id").eqNullSafe(F.lit(driver)) & F.col("pickup_datetime").eqNullSafe(F.timestamp_micros(F.lit(pickup).cast("bigint")))
         )
     return latest_view(rows.where(match))
 
@@ -82,12 +90,21 @@ def latest_as_of(rows: DataFrame, moment: dt.datetime | str) -> DataFrame:
 def superseded_rows(rows: DataFrame) -> DataFrame:
     """Every stored row the view hides, repeats included.
 
-    Together with ``latest_view`` it gives back the table as a multiset. It is
-    computed as ``rows EXCEPT ALL latest_view(rows)``, which groups by whole
-    rows: versions of one hot key spread over many groups, and exact copies
-    are combined before the shuffle.
+    Together with ``latest_view`` it gives back the table as a multiset. The
+    winners are found on key and version alone. Rows of other versions are
+    hidden; of a winner stored several times, all copies but one are. The join
+    is on key and version together, so the versions of a hot key spread out.
     """
-    return rows.exceptAll(latest_view(rows))
+    row_id = [*schema.TRIP_KEY, *schema.VERSION_ORDER]
+    stored = rows.groupBy(*row_id).agg(F.count(F.lit(1)).alias("_copies"))
+    winners = latest_view(stored).select(*[F.col(c).alias(f"_w_{c}") for c in row_id], "_copies")
+    same = F.lit(True)
+    for c in row_id:
+        same = same & F.col(c).eqNullSafe(F.col(f"_w_{c}"))
+    losers = rows.join(winners, same, "left_anti")
+    repeated = rows.join(winners.where("_copies > 1"), same).dropDuplicates(row_id)
+    surplus = repeated.withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies"))))
+    return losers.unionByName(surplus.select(*rows.columns))
 
 
 def key_collisions(rows: DataFrame) -> DataFrame:
@@ -114,12 +131,14 @@ def key_collisions(rows: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows(rows: DataFrame) -> DataFrame:
-    """Groups of stored rows equal in every column (nulls equal), with size."""
+    """Groups of stored rows equal in every column, with size.
+
+    File, position and version fix all other columns, so only those are read.
+    """
     return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
+        rows.groupBy("_source_file", "_row_index", "_etl_timestamp")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
         .where(F.col("copies") >= 2)
-        .select("_source_file", "_row_index", "_etl_timestamp", F.col("copies").cast("bigint"))
     )
 
 
@@ -174,27 +193,16 @@ def with_month(rows: DataFrame) -> DataFrame:
 def partition_summary(rows: DataFrame) -> DataFrame:
     """Per pickup month: stored rows, rows the view keeps, and the difference.
 
-    Two aggregations joined on the month (a handful of rows per side), so
-    the stored-row count never waits on the view's shuffle of whole keys.
+    The view keeps one row per key, so its rows are the month's keys: one scan,
+    counted per key and then per month.
     """
-    rows = with_month(rows)
     month = schema.PARTITION_COLUMN
-    stored = rows.groupBy(month).agg(
-        F.count(F.lit(1)).alias("stored_rows"),
-        F.max("_etl_timestamp").alias("newest_version"),
+    per_key = with_month(rows).groupBy(month, *schema.TRIP_KEY).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_etl_timestamp").alias("_newest")
     )
-    latest = latest_view(rows.select(month, *schema.TRIP_KEY, *schema.VERSION_ORDER)).groupBy(month).agg(
-        F.count(F.lit(1)).alias("latest_rows")
-    )
-    return (
-        stored.join(latest, month, "left")
-        .select(
-            F.col(month).cast("int").alias(month),
-            F.col("stored_rows").cast("bigint"),
-            F.coalesce(F.col("latest_rows"), F.lit(0)).cast("bigint").alias("latest_rows"),
-            (F.col("stored_rows") - F.coalesce(F.col("latest_rows"), F.lit(0))).cast("bigint").alias(
-                "superseded_rows"
-            ),
-            "newest_version",
-        )
+    return per_key.groupBy(F.col(month).cast("int").alias(month)).agg(
+        F.sum("_rows").cast("bigint").alias("stored_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("latest_rows"),
+        (F.sum("_rows") - F.count(F.lit(1))).cast("bigint").alias("superseded_rows"),
+        F.max("_newest").alias("newest_version"),
     )

@@ -50,6 +50,7 @@ LOAD_LATENCY = """
 SELECT c.file_name, c.cab_type, c.data_month, c.published_at, f.first_loaded_at,
        (epoch_us(f.first_loaded_at) - epoch_us(c.published_at)) / 3600000000.0 AS hours_to_load
 FROM file_catalog c
-LEFT JOIN (SELECT file_name, min(finished_at) AS first_loaded_at FROM load_log
-           WHERE status = 'success' GROUP BY file_name) f USING (file_name)
+LEFT JOIN (SELECT l.file_name, min(l.finished_at) AS first_loaded_at
+           FROM load_log l JOIN file_catalog p ON p.file_name = l.file_name AND l.started_at >= p.published_at
+           WHERE l.status = 'success' GROUP BY l.file_name) f USING (file_name)
 """

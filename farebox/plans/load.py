@@ -21,17 +21,16 @@ import datetime as dt
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox import schema
-from farebox.functions import clean_name
 from farebox.operators import cleaning, loads, quality, versions
 from farebox.sources.folder import RAW_TABLES
 from farebox.sources.jdbc import BATCH_SIZE, export_jdbc
 from farebox.sources.load_log import LoadLog
 from farebox.sources.raw import monthly_file_name, select_files
-from farebox.sources.trip_table import TripTable, to_table_rows
+from farebox.sources.trip_table import TripTable, stage, to_table_rows
 from farebox.sources.workspace import Workspace
 
 MONTH = schema.PARTITION_COLUMN
@@ -43,10 +42,11 @@ class LoadError(RuntimeError):
 
 @dataclass
 class LoadResult:
-    """What a load appended: rows per raw file, and the version it used."""
+    """What a load appended: rows per raw file, the version it used, and the files that failed with their errors."""
 
     load_ts: dt.datetime | str | None
     appended: dict[str, int] = field(default_factory=dict)
+    failed: dict[str, str] = field(default_factory=dict)
 
 
 def listed_files(cab_types: Iterable[str], months: Iterable[str]) -> list[str]:
@@ -65,17 +65,23 @@ def check_catalog(catalog: DataFrame, files: list[str]) -> None:
         raise LoadError(f"files not in the catalog: {sorted(missing)}")
 
 
-def prepare_files(raws: Mapping[str, DataFrame], files: list[str]) -> DataFrame:
-    """Clean rows of the named files; each raw table is cleaned with its own schema.
+def table_rows(raws: Iterable[DataFrame], load_ts: dt.datetime | str | None = None) -> DataFrame:
+    """Clean rows of raw tables as stored rows.
 
-    The file filter is applied to the raw scan, so Parquet skips other files'
-    row groups by their ``source_file`` statistics.
+    Each table is cleaned with its own schema and conformed on its own, so a
+    required column that it lacks gets the table's default.
     """
-    return cleaning.prepare_all([select_files(raw, files) for raw in raws.values()])
+    parts = [to_table_rows(cleaning.present_trips(raw), load_ts) for raw in raws]
+    out = parts[0]
+    for other in parts[1:]:
+        out = out.unionByName(other)
+    return out
 
 
-def _per_file_counts(files: list[str]) -> list:
-    return [F.count_if(F.col("_source_file") == F.lit(f)).alias(f) for f in files]
+def count_per_file(rows: DataFrame, files: list[str]) -> dict[str, int]:
+    """Stored rows of each named file, 0 for a file without any."""
+    counted = rows.groupBy("_source_file").agg(F.count(F.lit(1)).alias("n")).collect()
+    return dict.fromkeys(files, 0) | {r["_source_file"]: r.n for r in counted}
 
 
 def validate_files(raws: Mapping[str, DataFrame], files: list[str]) -> None:
@@ -98,19 +104,18 @@ def append_files(
     """Clean the named files and append them in one write; counts rows per file.
 
     With ``validate`` the raw checks run first and a failed check stops the
-    load before anything is written. The counts are gathered with an
-    observation during the write itself, so they cost no second pass.
+    load before anything is written. The file filter reaches the raw scan, so
+    Parquet skips other files' row groups. Rows are counted in one grouped pass
+    over the file name and time columns, whatever the number of files.
     """
     result = LoadResult(load_ts)
     if not files:
         return result
     if validate:
         validate_files(raws, files)
-    rows = to_table_rows(prepare_files(raws, files), load_ts)
-    obs = Observation("appended_per_file")
-    rows = rows.observe(obs, *_per_file_counts(files))
+    rows = table_rows([select_files(raw, files) for raw in raws.values()], load_ts)
     table.append(rows)
-    result.appended = {k: int(v) for k, v in obs.get.items()}
+    result.appended = count_per_file(rows, files)
     return result
 
 
@@ -169,7 +174,7 @@ def load_new_files(
     is tried again on its own, so one bad file does not hold back the rest.
     A run cut off mid-way leaves its attempts 'running', so the next run
     redoes them; rows it had written are older versions the rerun's rows
-    supersede.
+    supersede. The result names the files that failed.
     """
     present = None
     for raw in raws.values():
@@ -180,6 +185,7 @@ def load_new_files(
     if not due:
         return result
     failing = failing_files(raws, due) if validate else {}
+    result.failed.update(failing)
     for name, error in sorted(failing.items()):
         log.finish_many(log.start_many([name]), error=error)
     good = [f for f in due if f not in failing]
@@ -189,14 +195,18 @@ def load_new_files(
     try:
         done = append_files(table, raws, good, load_ts, validate=False)
     except Exception as exc:
-        log.finish_many(attempts, error=f"{type(exc).__name__}: {exc}")
-        if len(good) > 1:
+        error = f"{type(exc).__name__}: {exc}"
+        log.finish_many(attempts, error=error)
+        if len(good) == 1:
+            result.failed[good[0]] = error
+        else:
             for name in good:
                 single = log.start_many([name])
                 try:
                     one = append_files(table, raws, [name], load_ts, validate=False)
                 except Exception as one_exc:
-                    log.finish_many(single, error=f"{type(one_exc).__name__}: {one_exc}")
+                    result.failed[name] = f"{type(one_exc).__name__}: {one_exc}"
+                    log.finish_many(single, error=result.failed[name])
                     continue
                 log.finish_many(single)
                 result.appended.update(one.appended)
@@ -217,12 +227,6 @@ def reload_file(
     return append_files(table, raws, [file_name], load_ts, validate)
 
 
-def stage(rows: DataFrame, path: str) -> DataFrame:
-    """Write stored rows to a staging folder and read them back from there."""
-    rows.write.mode("errorifexists").partitionBy(MONTH).parquet(path)
-    return rows.sparkSession.read.schema(schema.table_struct()).parquet(path)
-
-
 class RewriteError(RuntimeError):
     """A month rewrite failed; the staged copy it was writing from is kept."""
 
@@ -240,7 +244,7 @@ def resume_rewrite(table: TripTable, staged: str) -> None:
     The staged copy holds the complete new contents of the months it covers,
     so writing it again is safe however far the failed attempt got.
     """
-    table.overwrite_months(table.spark.read.schema(schema.table_struct()).parquet(staged))
+    table.overwrite_from(staged)
 
 
 def build_latest_table(table: TripTable, stored: DataFrame) -> None:
@@ -252,54 +256,44 @@ def build_latest_table(table: TripTable, stored: DataFrame) -> None:
     table.overwrite_months(versions.latest_view(versions.with_month(stored)))
 
 
+def rewrite_months(table: TripTable, rows: DataFrame, workspace: Workspace, name: str) -> None:
+    """Replace the months of ``rows``, which may be read from ``table``, by way of a staged copy.
+
+    The staged copy is removed once the months are replaced. If that fails it
+    stays, and ``RewriteError`` names it for ``resume_rewrite``.
+    """
+    staging = workspace.path(name)
+    stage(rows, staging)
+    try:
+        table.overwrite_from(staging)
+    except Exception as exc:
+        raise RewriteError(staging, exc) from exc
+    workspace.remove(staging)
+
+
 def merge_latest(table: TripTable, new_rows: DataFrame, workspace: Workspace) -> list[int]:
     """Upsert stored rows into a one-row-per-key table; returns the months rewritten.
 
-    Rows sharing a key among ``new_rows`` keep the newest version. A new row
-    replaces the stored row with its key; other stored rows stay. The
-    incoming rows are staged once, so the months they touch are read from
-    the staged folder's partitions rather than by recomputing them. Only
-    those months are rewritten, from a staged copy that is removed once the
-    rewrite has succeeded.
+    Stored and new rows are settled together: the newest version of each key
+    stays, so merging old rows again undoes no later correction. Only the
+    months that the new rows touch are read and rewritten.
     """
-    incoming_path = workspace.path("merge-incoming")
-    incoming = stage(versions.latest_view(versions.with_month(new_rows)), incoming_path)
+    incoming = versions.with_month(new_rows)
     months = sorted(r[0] for r in incoming.select(MONTH).distinct().collect())
     if months:
-        key = [MONTH, *schema.TRIP_KEY]
-        kept = (
-            table.rows()
-            .where(F.col(MONTH).isin(months))
-            .join(incoming.select(*key), key, "left_anti")
-        )
-        staging = workspace.path("merge-staging")
-        staged = stage(kept.unionByName(incoming.select(*kept.columns)), staging)
-        try:
-            table.overwrite_months(staged)
-        except Exception as exc:
-            raise RewriteError(staging, exc) from exc
-        workspace.remove(staging)
-    workspace.remove(incoming_path)
+        stored = table.rows().where(F.col(MONTH).isin(months))
+        rewrite_months(table, versions.latest_view(stored.unionByName(incoming.select(*stored.columns))), workspace, "merge-staging")
     return months
 
 
-GENERATED = ("driver_id", "cab_type", "pickup_datetime", "dropoff_datetime")
-
-
 def export_frames(raws: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Per raw table, its clean rows with only the clean columns the table has.
 
     Columns a raw table lacks (``ehail_fee`` and ``trip_type`` for yellow
     files) are left out rather than sent as nulls, so the target fills them
-    with its own defaults; generated columns (driver, cab type, times) are
-    always present.
+    with its own defaults.
     """
-    out = {}
-    for name, raw in raws.items():
-        have = {clean_name(c) for c in raw.columns} | set(GENERATED)
-        cols = [c for c in schema.CLEAN_NAMES if c in have]
-        out[name] = cleaning.prepare_trips(raw).select(*cols)
-    return out
+    return {name: cleaning.present_trips(raw).drop(*cleaning.LINEAGE) for name, raw in raws.items()}
 
 
 def export_trips_jdbc(

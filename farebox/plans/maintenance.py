@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farebox import schema
 from farebox.operators import cleaning, versions
-from farebox.plans.load import RewriteError, stage
+from farebox.plans.load import rewrite_months
 from farebox.session import prepare_session
 from farebox.sources.clean_files import read_clean_files, write_clean_files
 from farebox.sources.folder import TableFolder
@@ -47,14 +47,8 @@ def compact_table(table: TripTable, workspace: Workspace) -> list[int]:
     months = months_with_superseded_rows(table.rows())
     if not months:
         return []
-    staging = workspace.path("compact-staging")
     latest = versions.latest_view(table.rows().where(F.col(MONTH).isin(months)))
-    staged = stage(latest, staging)
-    try:
-        table.overwrite_months(staged)
-    except Exception as exc:
-        raise RewriteError(staging, exc) from exc
-    workspace.remove(staging)
+    rewrite_months(table, latest, workspace, "compact-staging")
     return months
 
 

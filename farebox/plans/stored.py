@@ -36,7 +36,7 @@ def latest_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime | str =
 
 def trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips in the table as reads see them: one row per key, superseded versions and repeats not counted."""
-    return reports.trip_count(_view(spark, data_dir))
+    return reports.trip_count(versions.trip_keys(_stored(spark, data_dir)))
 
 
 def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def fee_totals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_drivers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup month: trips and an estimate of distinct drivers, cheap on large tables."""
-    return reports.approx_distinct_drivers_by_month(_view(spark, data_dir))
+    return reports.approx_distinct_drivers_by_month(versions.trip_keys(_stored(spark, data_dir)))
 
 
 def fare_percentiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,18 @@ settle versions with ``operators.versions.latest_view``. Only maintenance
 (``plans.maintenance``) rewrites whole months, from a staged copy, with
 dynamic partition overwrite so that other months are left alone.
 
-Every write lays rows out the same way: rebalanced on (month, driver) so
-that adaptive execution can split a hot month or driver into several tasks
-and merge small ones, then sorted within each task by driver and pickup
-time, so each file is ordered like the table's sort key and Parquet min/max
-statistics skip row groups for driver and time filters.
+Every write lays rows out the same way: in ranges of month, driver and pickup
+time, sorted within each task. A task writes one range, so the files of a
+month don't overlap, their number is near tasks plus months, and Parquet
+min/max statistics skip files for driver and time filters. Spark samples the
+rows once more to find the ranges.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,11 +70,39 @@ def conform(rows: DataFrame) -> DataFrame:
     )
 
 
+#: Overwrite only the partitions that the written rows have.
+DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+
+LAYOUT = (MONTH, "driver_id", "pickup_datetime")
+
+
 def write_layout(rows: DataFrame) -> DataFrame:
-    """Rebalance on (month, driver) and sort each task by month, driver, pickup."""
-    return rows.hint("rebalance", MONTH, "driver_id").sortWithinPartitions(
-        MONTH, "driver_id", "pickup_datetime"
-    )
+    """Deal rows out in ranges of month, driver and pickup, sorted within each."""
+    return rows.repartitionByRange(*LAYOUT).sortWithinPartitions(*LAYOUT)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for one write, restored afterwards."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def stage(rows: DataFrame, path: str) -> DataFrame:
+    """Write stored rows in the table's layout to a staging folder and read them back from there."""
+    write_layout(conform(rows)).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
+    return rows.sparkSession.read.schema(schema.table_struct()).parquet(path)
+
+
+def staged_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A staged copy's rows for the second write: sorted within tasks, not shuffled."""
+    return conform(spark.read.schema(schema.table_struct()).parquet(path)).sortWithinPartitions(*LAYOUT)
 
 
 class TripTable:
@@ -118,17 +148,24 @@ class TripTable:
     def overwrite_months(self, rows: DataFrame) -> None:
         """Replace exactly the months present in ``rows``; other months stay.
 
-        ``rows`` must not be read from this table itself: stage it first.
-        Dynamic partition overwrite is a session setting for ``insertInto``;
-        it is switched on for this write only and restored afterwards.
+        ``rows`` must not be read from this table itself: stage it first and
+        use ``overwrite_from``. Dynamic partition overwrite is a session setting for
+        ``insertInto``; it is switched on for this write only.
         """
-        key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
+        with session_settings(self.spark, DYNAMIC):
             write_layout(conform(rows)).write.insertInto(self.name, overwrite=True)
-        finally:
-            self.spark.conf.set(key, before)
+        self.refresh()
+
+    def overwrite_from(self, staged: str) -> None:
+        """Replace the months of a staged copy, which ``stage`` wrote in the table's layout.
+
+        Each task copies one staged file, or a stretch of it, so the ranges
+        stay as they are and nothing is shuffled again: a file counts as
+        costly to open, which keeps Spark from packing several into a task.
+        """
+        whole = self.spark.conf.get("spark.sql.files.maxPartitionBytes")
+        with session_settings(self.spark, DYNAMIC | {"spark.sql.files.openCostInBytes": whole}):
+            staged_rows(self.spark, staged).write.insertInto(self.name, overwrite=True)
         self.refresh()
 
     def truncate(self) -> None:

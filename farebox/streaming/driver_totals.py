@@ -1,184 +1,117 @@
 """Per-driver totals kept current while row versions stream into the trip table.
 
 Only the winning version of each key (``driver_id``, ``pickup_datetime``)
-counts. A keyed state (``applyInPandasWithState``) remembers, per key, the
-winning version and its contribution. When a newer version arrives, the
-state emits a change: the new contribution minus the old one, with a trip
-count of +1 only for a key seen for the first time. Arrival order does not
-matter, since the state compares versions. State lives in the stream's
-checkpoint, so a restart continues where it stopped.
-
-The work runs as two chained streams. The first reduces every micro-batch
-to its winning row per key on the JVM side and appends those rows to a
-winners folder, so a key holding a large share of a batch reaches the keyed
-state as one row. The second keeps the per-key state over the winners.
-Each of its micro-batches' changes are summed per driver and written to
-``changes/batch_id=N``, replacing any earlier attempt of the same batch, so a
-replayed batch is counted once. ``read_totals`` sums the changes per driver.
+counts. Each micro-batch is reduced to its winners, which are compared with
+the earlier winners of the same pickup months. Where a newer version wins,
+its share minus the old one's is a change of the driver's totals; a key seen
+for the first time adds a trip. Arrival order doesn't matter, since versions
+are compared.
+
+Batch N writes ``winners/batch_id=N`` and then ``changes/batch_id=N``. It reads
+only winners of earlier batches and replaces what an earlier attempt of its own
+wrote, so a replayed batch is counted once. The stream's checkpoint gives the
+batch numbers, so a restart continues where it stopped. ``read_totals`` sums
+the changes per driver and is current after every micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farebox import schema
+from farebox.functions import miles_to_km, year_month_key
 from farebox.operators import versions
-from farebox.functions import miles_to_km
-
-CHANGE_SCHEMA = "driver_id long, d_km double, d_fare double, d_trips long"
-STATE_SCHEMA = "etl_us long, source_file string, row_index long, km double, fare double"
-VERSION = ["etl_us", "_source_file", "_row_index"]
-
-
-def _version(row) -> tuple:
-    return (int(row["etl_us"]), row["_source_file"], int(row["_row_index"]))
-
-
-def _winner_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.iloc[0] if len(pdf) == 1 else pdf.sort_values(VERSION, ascending=False).iloc[0]
-        if best is None or _version(top) > _version(best):
-            best = top
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and (int(old[0]), old[1], int(old[2])) >= _version(best):
-        return
-    km = 0.0 if pd.isna(best["km"]) else float(best["km"])
-    fare = 0.0 if pd.isna(best["fare"]) else float(best["fare"])
-    old_km = 0.0 if old is None or old[3] is None or pd.isna(old[3]) else float(old[3])
-    old_fare = 0.0 if old is None or old[4] is None or pd.isna(old[4]) else float(old[4])
-    state.update((int(best["etl_us"]), best["_source_file"], int(best["_row_index"]), km, fare))
-    yield pd.DataFrame(
-        {
-            "driver_id": [int(key[0])],
-            "d_km": [km - old_km],
-            "d_fare": [fare - old_fare],
-            "d_trips": [0 if old is not None else 1],
-        }
-    )
 
+MONTH = schema.PARTITION_COLUMN
 
-WINNER_SCHEMA = (
-    "driver_id long, pickup_datetime timestamp, etl_us long, _source_file string, _row_index long, "
-    "km double, fare double"
+WINNERS = (
+    "driver_id long, pickup_datetime timestamp, _etl_timestamp timestamp, _source_file string, "
+    f"_row_index long, km double, fare double, batch_id long, {MONTH} int"
 )
+CHANGES = "driver_id long, d_km double, d_fare double, d_trips long, batch_id long"
 
 
-def _batch_winners(winners_dir: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            *schema.TRIP_KEY,
-            *schema.VERSION_ORDER,
-            miles_to_km(F.col("trip_distance")).alias("km"),
-            F.col("fare_amount").cast("double").alias("fare"),
-        )
-        (
-            versions.latest_view(rows)
-            .select(
-                *schema.TRIP_KEY,
-                F.unix_micros("_etl_timestamp").alias("etl_us"),
-                "_source_file",
-                "_row_index",
-                "km",
-                "fare",
-            )
-            .write.mode("append")
-            .parquet(winners_dir)
-        )
-
-    return run
-
-
-def start_batch_winners(stored_stream: DataFrame, winners_dir: str, checkpoint: str) -> StreamingQuery:
-    """First stage: reduce each micro-batch to its winning row per key.
-
-    The reduction is the latest view (a map-side top-1 before the shuffle),
-    so a key holding many rows of a batch leaves it as one row. A replayed
-    batch appends its winners again; the keyed state ignores versions it has
-    already seen, so repeats change nothing.
-    """
-    return (
-        stored_stream.writeStream.foreachBatch(_batch_winners(winners_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .queryName("driver_totals_winners")
-        .start()
+def _shares(rows: DataFrame) -> DataFrame:
+    """Key, version and share of the totals of each row; rows without a pickup time are in month 0."""
+    return rows.select(
+        *schema.TRIP_KEY,
+        *schema.VERSION_ORDER,
+        F.coalesce(miles_to_km(F.col("trip_distance")), F.lit(0.0)).alias("km"),
+        F.coalesce(F.col("fare_amount").cast("double"), F.lit(0.0)).alias("fare"),
+        F.coalesce(year_month_key(F.col("pickup_datetime")), F.lit(0)).cast("int").alias(MONTH),
     )
 
 
-def winner_changes(winners_stream: DataFrame) -> DataFrame:
-    """Second stage: per key, the change a newer winning version makes to its driver."""
-    return winners_stream.groupBy(*schema.TRIP_KEY).applyInPandasWithState(
-        _winner_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def new_winners(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The keys of ``batch`` whose newest version beats all of ``earlier``, with the share it replaces."""
+    won = versions.latest_view(_shares(batch)).alias("new")
+    old = versions.latest_view(earlier).alias("old")
+    same_key = F.lit(True)
+    for c in (MONTH, *schema.TRIP_KEY):
+        same_key = same_key & F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
+    version = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in schema.VERSION_ORDER])
+    first = F.col("old.batch_id").isNull()
+    return won.join(old, same_key, "left").where(first | (version("new") > version("old"))).select(
+        "new.*",
+        F.coalesce("old.km", F.lit(0.0)).alias("old_km"),
+        F.coalesce("old.fare", F.lit(0.0)).alias("old_fare"),
+        first.cast("long").alias("new_trips"),
     )
 
 
-def _write_changes(changes_dir: str):
+def _update(work_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.groupBy("driver_id")
-            .agg(F.sum("d_km").alias("d_km"), F.sum("d_fare").alias("d_fare"), F.sum("d_trips").alias("d_trips"))
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(changes_dir)
-        )
+        spark = batch.sparkSession
+        months = [r[0] for r in _shares(batch).select(MONTH).distinct().collect()]
+        winners = spark.read.schema(WINNERS).parquet(f"{work_dir}/winners")
+        earlier = winners.where((F.col("batch_id") < batch_id) & F.col(MONTH).isin(months))
+        found = new_winners(batch, earlier)
+        own = f"{work_dir}/winners/batch_id={batch_id}"
+        found.write.mode("overwrite").partitionBy(MONTH).parquet(own)
+        spark.read.schema(found.schema).parquet(own).groupBy("driver_id").agg(
+            F.sum(F.col("km") - F.col("old_km")).alias("d_km"),
+            F.sum(F.col("fare") - F.col("old_fare")).alias("d_fare"),
+            F.sum("new_trips").alias("d_trips"),
+        ).write.mode("overwrite").parquet(f"{work_dir}/changes/batch_id={batch_id}")
 
     return run
 
 
-def start_changes(spark: SparkSession, winners_dir: str, changes_dir: str, checkpoint: str) -> StreamingQuery:
-    """Second stage as a stream over the winners folder; writes per-batch driver changes."""
-    winners = spark.readStream.schema(WINNER_SCHEMA).parquet(winners_dir)
+def start_driver_totals(stored_stream: DataFrame, work_dir: str) -> StreamingQuery:
+    """Start bringing the totals up to date with what has arrived; the stream then stops.
+
+    ``work_dir`` holds the checkpoint, the winners and the changes; starting
+    again later continues from there.
+    """
+    spark = stored_stream.sparkSession
+    for name, columns in (("winners", WINNERS), ("changes", CHANGES)):
+        spark.createDataFrame([], columns).write.mode("ignore").partitionBy("batch_id").parquet(f"{work_dir}/{name}")
     return (
-        winner_changes(winners)
-        .writeStream.foreachBatch(_write_changes(changes_dir))
-        .option("checkpointLocation", checkpoint)
+        stored_stream.writeStream.foreachBatch(_update(work_dir))
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
-        .queryName("driver_totals_changes")
+        .queryName("driver_totals")
         .start()
     )
 
 
-def run_driver_totals(spark: SparkSession, stored_stream: DataFrame, work_dir: str) -> str:
-    """Bring the totals up to date with what has arrived; returns the changes folder.
-
-    ``work_dir`` holds both stages' checkpoints, the winners and the changes;
-    running again later continues from the checkpoints.
-    """
-    winners_dir, changes_dir = f"{work_dir}/winners", f"{work_dir}/changes"
-    start_batch_winners(stored_stream, winners_dir, f"{work_dir}/checkpoints/winners").awaitTermination()
-    if _has_files(spark, winners_dir):
-        start_changes(spark, winners_dir, changes_dir, f"{work_dir}/checkpoints/changes").awaitTermination()
-    return changes_dir
-
-
-def _has_files(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+def run_driver_totals(stored_stream: DataFrame, work_dir: str) -> DataFrame:
+    """Bring the totals up to date with what has arrived and return them."""
+    start_driver_totals(stored_stream, work_dir).awaitTermination()
+    return read_totals(stored_stream.sparkSession, work_dir)
 
 
-def read_totals(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """Current totals per driver: the sum of all committed changes."""
+def read_totals(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Current totals per driver: the sum of all changes so far."""
     return (
-        spark.read.parquet(changes_dir)
+        spark.read.schema(CHANGES)
+        .parquet(f"{work_dir}/changes")
         .groupBy("driver_id")
         .agg(
             F.sum("d_km").alias("total_distance_km"),
             F.sum("d_fare").alias("total_fare"),
             F.sum("d_trips").cast("bigint").alias("trip_count"),
         )
-        .where(F.col("trip_count") > 0)
     )

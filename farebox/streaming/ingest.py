@@ -37,7 +37,7 @@ def raw_stream(spark: SparkSession, folder: str, raw_schema: T.StructType, files
 
 def _append_batch(table: TripTable, load_ts: dt.datetime):
     def run(batch: DataFrame, batch_id: int) -> None:
-        table.append(to_table_rows(cleaning.prepare_trips(batch), load_ts))
+        table.append(to_table_rows(cleaning.present_trips(batch), load_ts))
 
     return run
 

@@ -54,13 +54,13 @@ def test_stream_totals_continue_after_restart(spark):
 
     def run():
         stream = spark.readStream.schema(struct).option("maxFilesPerTrigger", 1).parquet(f"{arrivals}/*")
-        return driver_totals.run_driver_totals(spark, stream, work)
+        return driver_totals.run_driver_totals(stream, work)
 
     run()
-    stored_frame(spark, rows[4:8]).write.parquet(f"{arrivals}/part-b")
-    stored_frame(spark, rows[8:]).write.parquet(f"{arrivals}/part-c")
-    changes = run()
-    got = {r.driver_id: r for r in driver_totals.read_totals(spark, changes).collect()}
+    stored_frame(spark, rows[4:8]).coalesce(1).write.parquet(f"{arrivals}/part-b")
+    stored_frame(spark, rows[8:]).coalesce(1).write.parquet(f"{arrivals}/part-c")
+    totals = run()
+    got = {r.driver_id: r for r in totals.collect()}
     want = reports.driver_totals(versions.latest_view(stored_frame(spark, rows))).collect()
     assert set(got) == {r.driver_id for r in want}
     for r in want:
@@ -78,9 +78,24 @@ def test_stream_totals_with_a_hot_key_in_one_batch(spark):
     stored_frame(spark, rows).repartition(3).write.parquet(f"{arrivals}/all")
     struct = schema.table_struct(with_partition=False)
     stream = spark.readStream.schema(struct).parquet(f"{arrivals}/*")
-    changes = driver_totals.run_driver_totals(spark, stream, work)
-    got = {r.driver_id: r for r in driver_totals.read_totals(spark, changes).collect()}
+    totals = driver_totals.run_driver_totals(stream, work)
+    got = {r.driver_id: r for r in totals.collect()}
     want = reports.driver_totals(versions.latest_view(stored_frame(spark, rows))).collect()
     for r in want:
         assert got[r.driver_id].trip_count == r.trip_count
         assert abs(got[r.driver_id].total_fare - r.total_fare) < 1e-6
+
+
+def test_stream_totals_change_with_each_batch_and_count_a_replay_once(spark):
+    work = Workspace.create(spark, "totals-steps").path("totals")
+    stream = spark.readStream.schema(schema.table_struct(with_partition=False)).parquet(work.replace("totals", "no-*"))
+    driver_totals.start_driver_totals(stream, work).awaitTermination()
+    old = stored_row(1, "2025-04-01 10:00:00", "2025-04-01 10:10:00", 1.0, 10.0, "2025-05-01 00:00:00")
+    new = stored_row(1, "2025-04-01 10:00:00", "2025-04-01 10:10:00", 1.0, 12.0, "2025-05-02 00:00:00")
+    other = stored_row(1, "2025-04-02 10:00:00", "2025-04-02 10:10:00", 1.0, 5.0, "2025-05-01 00:00:00")
+    update = driver_totals._update(work)
+    seen = []
+    for number, rows in ((0, [old]), (1, [new]), (1, [new]), (2, [old, other])):
+        update(stored_frame(spark, rows), number)
+        seen += [(r.total_fare, r.trip_count) for r in driver_totals.read_totals(spark, work).collect()]
+    assert seen == [(10.0, 1), (12.0, 1), (12.0, 1), (17.0, 2)]

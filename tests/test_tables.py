@@ -14,7 +14,7 @@ from farebox.operators import reports, versions
 from farebox.plans import load, maintenance
 from farebox.sources.clean_files import read_clean_files, write_clean_files
 from farebox.sources.load_log import LoadLog
-from farebox.sources.trip_table import TripTable, create_database, to_table_rows
+from farebox.sources.trip_table import TripTable, create_database, session_settings, stage, staged_rows, to_table_rows
 from farebox.sources.workspace import Workspace
 from farebox.operators import cleaning
 from tests.test_cleaning import GREEN, YELLOW
@@ -281,3 +281,61 @@ def test_resume_rewrite_finishes_from_the_staged_copy(spark, env):
     load.stage(versions.latest_view(table.rows()), staged)
     load.resume_rewrite(table, staged)
     assert _rows(table.stored()) == expected
+
+
+def test_files_without_clean_rows_count_as_loaded(spark, env):
+    ws, db, raws = env
+    table = TripTable.create(spark, f"{db}.trips")
+    name = "green_tripdata_2025-04.parquet"
+    assert load.load_months(table, raws, catalog(spark), ["green"], ["2025-03"], T1).appended == {"green_tripdata_2025-03.parquet": 0}
+    no_times = raws["green_trips"].withColumn("lpep_pickup_datetime", F.lit("not recorded"))
+    log = LoadLog.create(spark, f"{db}.load_log")
+    result = load.load_new_files(table, {"green_trips": no_times}, catalog(spark), log, T1)
+    assert result.appended == {name: 0} and result.failed == {}
+    assert [(r.file_name, r.status) for r in log.attempts().collect()] == [(name, "success")]
+
+
+def test_load_fills_required_columns_that_a_raw_table_lacks(spark, env):
+    ws, db, raws = env
+    table = TripTable.create(spark, f"{db}.trips")
+    raws = {"yellow_trips": raws["yellow_trips"].drop("VendorID", "trip_distance"), "green_trips": raws["green_trips"]}
+    load.load_months(table, raws, catalog(spark), ["yellow", "green"], ["2025-04"], T1, validate=False)
+    rows = table.rows()
+    assert rows.where("cab_type = 'yellow' and vendor_id = 0 and trip_distance = 0").count() == 41
+    assert rows.where("cab_type = 'green' and vendor_id = 2").count() == 20
+
+
+def test_merging_an_old_version_again_keeps_the_newer_one(spark, env):
+    ws, db, raws = env
+    old, new = (load.table_rows(raws.values(), t) for t in (T1, T2))
+    tables = []
+    for name, order in (("a", (old, new)), ("b", (new, old))):
+        table = TripTable.create(spark, f"{db}.{name}")
+        for rows in order:
+            load.merge_latest(table, rows, ws)
+        tables.append(_rows(table.stored()))
+    assert tables[0] == tables[1] and {r[-3] for r in tables[0]} == {_ts(T2)}
+
+
+def test_files_of_a_month_hold_ranges_that_do_not_overlap(spark, env):
+    ws, db, raws = env
+    table = TripTable.create(spark, f"{db}.trips")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        load.load_months(table, raws, catalog(spark), ["yellow", "green"], ["2025-03", "2025-04"], T1)
+        load.load_months(table, raws, catalog(spark), ["yellow", "green"], ["2025-03", "2025-04"], T2)
+        load.rewrite_months(table, table.rows(), ws, "again")
+    key = F.struct("driver_id", "pickup_datetime")
+    files = table.rows().groupBy("pickup_yyyymm", F.input_file_name().alias("f")).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert 2 < len(files) <= tasks + 2
+    for month in {f.pickup_yyyymm for f in files}:
+        ranges = sorted((f.low, f.high) for f in files if f.pickup_yyyymm == month)
+        assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_second_write_of_a_rewrite_does_not_shuffle(spark, env):
+    ws, db, raws = env
+    staged = ws.path("staged")
+    stage(load.table_rows(raws.values(), T1), staged)
+    assert "Exchange" not in staged_rows(spark, staged)._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from farebox.operators import cleaning
+from farebox.operators import cleaning, quality
 from farebox.operators.cleaning import CleaningError
 
 YELLOW = (
@@ -139,3 +139,10 @@ def test_numeric_time_columns_are_rejected(spark):
     )
     with pytest.raises(CleaningError):
         cleaning.prepare_trips(df)
+
+
+def test_nan_codes_are_missing_for_cleaning_and_checks_alike(spark):
+    row = (float("nan"), dt.datetime(2025, 4, 1, 8), dt.datetime(2025, 4, 1, 9), "yellow_tripdata_2025-04.parquet", 0)
+    raw = spark.createDataFrame([row], "RatecodeID double, tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, source_file string, source_row long")
+    assert cleaning.prepare_trips(raw).first().ratecode_id is None
+    assert quality.file_violations(raw, "yellow").first().code_range == 0

@@ -79,3 +79,12 @@ def test_due_files_skip_successful_loads(spark):
     )
     present = spark.createDataFrame([("a",), ("b",), ("b",)], "source_file string")
     assert sorted(r.file_name for r in loads.due_files(catalog, log, present).collect()) == ["b"]
+
+
+def test_latency_of_a_republished_file_waits_for_its_reload(spark):
+    day = lambda d, h=0: dt.datetime(2025, 4, d, h)
+    files = [("again", "yellow", "2025-03", 1, day(5)), ("never", "yellow", "2025-02", 1, day(5)), ("once", "green", "2025-03", 1, day(1))]
+    catalog = spark.createDataFrame(files, "file_name string, cab_type string, data_month string, size_bytes long, published_at timestamp")
+    attempts = [(1, "again", day(2), day(2, 1), "success", None), (2, "again", day(6), day(6, 2), "success", None), (3, "never", day(2), day(2, 1), "success", None), (4, "once", day(1, 1), day(1, 3), "success", None)]
+    log = spark.createDataFrame(attempts, "load_id long, file_name string, started_at timestamp, finished_at timestamp, status string, error_message string")
+    assert {r.file_name: r.hours_to_load for r in loads.load_latency(catalog, log).collect()} == {"again": 26.0, "never": None, "once": 3.0}

@@ -166,3 +166,25 @@ def test_preview_on_stored_folder(spark, sf001):
     assert all(tuple(r) in view for r in preview)
     plan = stored.preview_trips(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan
+
+
+def test_preview_finds_trips_in_the_repeated_autumn_hour(spark, monkeypatch):
+    import time
+
+    rows = spark.sql("select 1L driver_id, timestamp_seconds(id) pickup_datetime, timestamp_seconds(0) _etl_timestamp, 'f' _source_file, id _row_index from values (1730610000L), (1730613600L) t(id)")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert versions.preview_latest(rows, 10).count() == 2
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_superseded_rows_and_view_make_up_the_table(spark):
+    rows = golden_rows()
+    df = stored_frame(spark, rows + [rows[2], rows[2], rows[1], rows[0]])
+    hidden = sorted(map(tuple, versions.superseded_rows(df).collect()), key=str)
+    assert hidden == sorted([rows[2], rows[2], rows[1], rows[1], rows[0], rows[6]], key=str)
+    summary = {r.pickup_yyyymm: (r.stored_rows, r.latest_rows, r.superseded_rows) for r in versions.partition_summary(df).collect()}
+    assert summary == {202503: (2, 2, 0), 202504: (10, 4, 6)}

@@ -197,10 +197,11 @@ class _Join:
         enter = bands or _entries(texts.sparkSession.sparkContext.broadcast(_lateness(described.where("bins is not null"))))
         entries = texts.select("text").mapInArrow(enter, "region bigint, text_set bigint, n bigint, near boolean")
         in_order = Window.partitionBy("region").orderBy("draw", "text_set")
-        drawn = entries.withColumn("draw", F.xxhash64("text_set", F.pmod("region", F.lit(ORDERS))))
+        # Copies of a text enter a region once, before the order decides which texts are neighbours.
+        once = entries.groupBy("region", "text_set").agg(F.any_value("n").alias("n"), F.bool_or("near").alias("near"))
+        drawn = once.withColumn("draw", F.xxhash64("text_set", F.pmod("region", F.lit(ORDERS))))
         sides = drawn.withColumns({"before": F.lag("text_set").over(in_order), "after": F.lead("text_set").over(in_order), "n_before": F.lag("n").over(in_order)})
-        once = sides.where("before is null or before != text_set")
-        self.regions = self.steps.save(once.where("before is not null or after != text_set").drop("after", "draw"), "regions")
+        self.regions = self.steps.save(sides.where("before is not null or after is not null").drop("after", "draw"), "regions")
 
     def tokens(self, needed: DataFrame) -> DataFrame:
         """The whole shingle sets of some ``text_set`` values, from one text each."""

@@ -1,7 +1,9 @@
 import random
 import re
 
-from farebox.llm.near_texts import near_text_groups
+import pyarrow as pa
+
+from farebox.llm.near_texts import _distinct, _set_id, near_text_groups
 
 
 def expected_groups(rows):
@@ -48,3 +50,22 @@ def test_repeated_ids_and_empty_table(spark):
     found = near_text_groups(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(tuple, found), key=str) == sorted([(1, 2, 1), (1, 2, 1), (None, 2, 1), (2, 0, 2)], key=str)
     assert near_text_groups(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_copied_texts_meet_all_others_of_their_region(spark):
+    draw = random.Random(11)
+    rows, expected = [], {}
+    for i in range(0, 160, 4):  # a text, its copy, an unrelated text and a near copy, together in one region only
+        text, other = ([f"w{draw.randrange(10**6)}" for _ in range(60)] for _ in range(2))
+        rows += [(i + k, " ".join([*words, str(i)])) for k, words in enumerate((text, text, other, ["changed", *text[1:]]))]
+        expected |= {i: i, i + 1: i, i + 2: i + 2, i + 3: i}
+
+    def one_region(batches):
+        for batch in batches:
+            for first, _, sets in _distinct(batch.column(0)):
+                regions = [int(batch.column(0)[first + k].as_py().split()[-1]) for k in range(len(sets))]
+                ids = [_set_id(s) for s in sets]
+                yield pa.RecordBatch.from_pydict({"region": regions, "text_set": ids, "n": [len(s) for s in sets], "near": [True] * len(sets)})
+
+    found = near_text_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), bands=one_region).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected

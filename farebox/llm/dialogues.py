@@ -50,9 +50,12 @@ def speaker_perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> D
     speaker said (with the end marker), which the loss counts.
 
     A part covers ``part_turns`` turn numbers, so that no row grows without bound.
+    Every part has a row for each speaker of the whole conversation, also for those
+    silent in it, and begins with the system messages of earlier parts;
+    ``n_messages`` doesn't count these. Other messages of earlier parts are not repeated.
     Messages are ordered by turn, then speaker, then text; exact repeats of a
     message count once. A null role is the speaker 'unknown', a null text is
-    empty. Messages without a turn form a part of their own (part null), and
+    empty. Messages without a turn form a part of their own (part null) after all others, and
     each message without a conversation id is a dialogue of its own.
     Conversations with system messages only have no speaker and give no row.
     """
@@ -63,8 +66,18 @@ def speaker_perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> D
         F.struct(F.col("turn"), F.coalesce("role", F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")).alias("message"),
     )
     parts = said.groupBy("conv_id", "part", "alone").agg(F.array_sort(F.collect_set("message")).alias("messages"))
-    speakers = F.array_distinct(F.filter(F.col("messages.speaker"), lambda s: s != "system"))
-    views = parts.withColumn("speaker", F.explode(speakers)).withColumn("segments", _segments(F.col("messages"), F.col("speaker")))
+    # Only conversations that go beyond the first part need more than their own part.
+    long = messages.where("conv_id is not null").where(F.col("turn").isNull() | (F.col("turn") < 0) | (F.col("turn") >= part_turns)).select("conv_id").distinct()
+    system = F.col("message.speaker") == "system"
+    whole = said.join(long, "conv_id", "left_semi").groupBy("conv_id").agg(
+        F.collect_set(F.when(~system, F.col("message.speaker"))).alias("all_speakers"),
+        F.array_sort(F.collect_set(F.when(system, F.struct("part", "message")))).alias("instructions"),
+    )
+    parts = parts.join(whole, "conv_id", "left")
+    earlier = F.filter("instructions", lambda s: s["part"].isNotNull() & (F.col("part").isNull() | (s["part"] < F.col("part"))))
+    speakers = F.coalesce("all_speakers", F.array_distinct(F.filter(F.col("messages.speaker"), lambda s: s != "system")))
+    shown = F.concat(F.coalesce(F.transform(earlier, lambda s: s["message"]), F.array()), F.col("messages"))
+    views = parts.withColumn("shown", shown).withColumn("speaker", F.explode(speakers)).withColumn("segments", _segments(F.col("shown"), F.col("speaker")))
     ends = F.aggregate(
         F.transform("segments", lambda s: F.length(s["text"])),
         F.array(F.lit(0)),

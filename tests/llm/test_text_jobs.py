@@ -34,6 +34,19 @@ def test_each_speaker_gets_a_perspective(spark):
     assert dialogues.speaker_perspectives(chats.limit(0)).collect() == []
 
 
+def test_later_parts_keep_instructions_and_silent_speakers(spark):
+    # A made-up chat in which one person falls silent.
+    rows = [(1, 0, "system", "Be kind."), (1, 1, "ana", "Hi"), (1, 2, "bob", "Hello"), (1, 5, "ana", "Still there?"), (1, 6, "system", "Be brief."), (1, 9, "ana", "Bye"), (2, 0, "eve", "Hm")]
+    chats = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    found = {(r.conv_id, r.part, r.speaker): r for r in dialogues.speaker_perspectives(chats, part_turns=4).collect()}
+    assert set(found) == {(1, part, speaker) for part in range(3) for speaker in ("ana", "bob")} | {(2, 0, "eve")}
+    rules = [f"<|im_start|>system\n{text}<|im_end|>\n" for text in ("Be kind.", "Be brief.")]
+    assert found[1, 1, "bob"].rendered == f"{rules[0]}<|im_start|>user name=ana\nStill there?<|im_end|>\n{rules[1]}"
+    last = found[1, 2, "ana"]
+    assert last.rendered == f"{''.join(rules)}<|im_start|>assistant\nBye<|im_end|>\n" and last.n_messages == 1
+    assert [last.rendered[a:b] for a, b in last.train_spans] == ["Bye<|im_end|>\n"] and found[1, 2, "bob"].train_spans == []
+
+
 def test_quality_is_learned_and_carries_other_columns(spark):
     draw = random.Random(3)
     rows = [(i, f"{words(draw, 20)} {'click here now' if i % 2 else 'we have shown that'} {words(draw, 20)}", "a", i) for i in range(400)]

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.llm.tables import importable_on_workers, read_table
 
-#: Elements whose contents are no text of the page.
-SKIPPED = set("head script style template noscript svg math iframe object canvas select datalist textarea button audio video".split())
+#: Elements whose contents are no text of the page. The head isn't one, as pages may leave out its end tag; all it can hold is here.
+SKIPPED = set("title script style template noscript svg math iframe object canvas select datalist textarea button audio video".split())
 
 #: Elements that begin and end a block.
 BLOCKS = set(
@@ -33,7 +34,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 
 #: Elements that make up a region of the page, and elements and words in class, id or role that mark its side matter.
 REGIONS = set("article aside details dialog div footer form header main menu nav section ul ol table p span figure".split())
-SIDE_ELEMENTS = set("nav aside footer form menu dialog".split())
+SIDE_ELEMENTS = set("nav aside footer menu dialog".split())
 SIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|signup|login|"
     r"sidebar|side|aside|widget|menu|nav\w*|breadcrumbs?|pagination|footer|masthead|search|share|sharing|social|related|recommended|"
@@ -90,12 +91,20 @@ EXAMPLES = """
 
 
 class _Blocks(HTMLParser):
-    """Collects ``found``: region, text, and words within links of every block."""
+    """Collects ``found``: region, text, and words within links of every block.
+
+    Forms and names in class, id or role don't settle the region, as wrappers of a whole page may be
+    such elements too. ``marks`` has those around each block, ``articles`` the place of
+    each outermost <main> or <article> in ``found`` and the marked elements around it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[int, str, int]] = []
-        self.regions: list[tuple[str, int]] = []
+        self.marks: list[tuple[int, ...]] = []
+        self.articles: list[tuple[bool, int, tuple[int, ...]]] = []
+        self.regions: list[tuple[str, int, tuple[int, ...]]] = []
+        self.n_marks = 0
         self.skipped: str | None = None
         self.depth = 0
         self.in_link = False
@@ -105,7 +114,9 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append((self.regions[-1][1] if self.regions else PLAIN, text, len("".join(self.linked).split())))
+            _, region, marks = self.regions[-1] if self.regions else ("", PLAIN, ())
+            self.found.append((region, text, len("".join(self.linked).split())))
+            self.marks.append(marks)
         self.parts, self.linked = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -123,15 +134,19 @@ class _Blocks(HTMLParser):
         elif tag == "a":
             self.in_link = True
         elif tag in REGIONS:
-            outer = self.regions[-1][1] if self.regions else PLAIN
-            self.regions.append((tag, self._region(tag, dict(attrs), outer)))
+            _, outer, marks = self.regions[-1] if self.regions else ("", PLAIN, ())
+            names = dict(attrs)
+            if tag == "form" or tag != "main" and SIDE_WORDS.search(" ".join(names.get(name) or "" for name in ("class", "id", "role")).lower()):
+                self.n_marks += 1
+                marks = (*marks, self.n_marks)
+            region = self._region(tag, names, outer)
+            if region == ARTICLE and (tag == "main" or outer != ARTICLE):
+                self.articles.append((tag == "main", len(self.found), marks))
+            self.regions.append((tag, region, marks))
 
     def _region(self, tag: str, attrs: dict[str, str | None], outer: int) -> int:
-        words = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).lower()
         if outer == SIDE or tag in SIDE_ELEMENTS or "hidden" in attrs or tag == "header" and outer != ARTICLE:
             return SIDE
-        if SIDE_WORDS.search(words) and tag != "main":
-            return SIDE
         return ARTICLE if tag in ("article", "main") else outer
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -161,13 +176,42 @@ class _Blocks(HTMLParser):
                 self.linked.append(data)
 
 
+def _wrappers(page: _Blocks) -> set[int]:
+    """The marked elements that hold the page's main text, and so are no side matter.
+
+    An element around <main> is one. Others are if little text comes before them and they hold
+    the longest <article>, or most of the page's text where no article stands elsewhere.
+    """
+    words = [0 if region == SIDE else max(0, len(text.split()) - linked) for region, text, linked in page.found]
+    sums = [0, *accumulate(words)]
+    spans: dict[int, tuple[int, int]] = {}
+    for i, marks in enumerate(page.marks):
+        for mark in marks:
+            spans[mark] = (spans.get(mark, (i, i))[0], i + 1)
+    ends = [first for _, first, _ in page.articles[1:]] + [len(words)]
+    article = max(((main, sums[end] - sums[first], marks) for (main, first, marks), end in zip(page.articles, ends)), default=None)
+    found = set()
+    for mark, (first, last) in spans.items():
+        held, before = sums[last] - sums[first], sums[first]
+        if article and mark in article[2]:
+            wraps = article[0] or 4 * before < held
+        else:
+            wraps = 4 * before < held and 2 * held > sums[-1] and (not article or page.found[first][0] == ARTICLE)
+        if wraps:
+            found.add(mark)
+    return found
+
+
 def text_blocks(html: str) -> list[tuple[int, str, int]]:
     """Region, text and number of linked words of every block of a page, in page order."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.found
+    if not parser.n_marks:
+        return parser.found
+    wrappers = _wrappers(parser)
+    return [(region if wrappers.issuperset(marks) else SIDE, text, linked) for (region, text, linked), marks in zip(parser.found, parser.marks)]
 
 
 def features(blocks: list[tuple[int, str, int]]) -> np.ndarray:

@@ -98,6 +98,18 @@ def test_main_text_leaves_out_side_matter():
     assert (main_text.classify(main_text.block_tree(), table[:, :-1]) == table[:, -1]).mean() > 0.9
 
 
+def test_main_text_within_layout_wrappers_and_after_an_open_head():
+    # Made-up pages.
+    text = "The river rose again last night and " * 6 + "fell."
+    side = '<div class="sidebar"><p>About the writer of these lines and his many other hobbies</p></div><section class="comments"><p>I have seen this river too</p></section>'
+    for wrapped in (f"<main><p>{text}</p></main>", f"<article><p>{text}</p></article>", f"<div><p>{text}</p></div>"):
+        for name in ("content-sidebar-wrap", "has-sidebar"):
+            assert main_text.main_text(f'<body><form><nav>Home</nav><div class="{name}">{wrapped}{side}</div><footer>Us</footer></form>') == text
+    assert main_text.main_text(f"<html><head><title>T</title><meta charset=utf-8><style>p {{}}</style><body><p>{text}</p>") == text
+    comments = f'<section class="comments"><article><p>{text} {text}</p></article></section>'
+    assert main_text.main_text(f"<article><p>{text}</p></article>{comments}") == text
+
+
 def test_main_text_of_null_pages(spark):
     rows = spark.createDataFrame([(1, None, None), (None, "u", "<p>" + "word " * 30)], "page_id bigint, url string, html string")
     assert {(r.page_id, r.n_chars) for r in main_text.extract_main_text(rows).collect()} == {(1, 0), (None, 149)}

@@ -175,6 +175,16 @@ def test_changed_questions_are_found(spark):
     assert leaks.benchmark_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), none).collect() == []
 
 
+def test_replacements_may_have_other_lengths_and_begin_sentences(spark):
+    # Made-up questions.
+    names = "Miller took the early train to the old harbour. Miller then bought some bread for his two sisters. Miller gave half of it to the hungry gulls. How much was left?"
+    number = "After a long walk through the quiet valley the farmer found 5 baskets of ripe plums under a tree and shared them with all the children of the village school"
+    docs = [(1, names.replace("Miller", "Jones")), (2, names.replace("Miller", "Anna Jones")), (3, number.replace("5", "3.5")), (4, number.replace("5", "1,200")), (5, number.replace("5", "5 very large"))]
+    benchmark = spark.createDataFrame([(1, names), (2, number)], "item_id bigint, text string")
+    found = leaks.benchmark_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.place) for r in found) == [(1, 1, 0), (2, 1, 0), (3, 2, 0), (4, 2, 0), (5, 2, 0)]
+
+
 def test_targets_share_the_excess():
     assert mixing.targets([10, 100, 100], [1, 2, 3]) == pytest.approx([30, 72, 108])
     assert mixing.targets([0, 0], [1, 2]) == [0, 0] and mixing.targets([], []) == []

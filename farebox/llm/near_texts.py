@@ -73,19 +73,19 @@ def _bins(tokens: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, identity and sample of each text's set; at the end a row with the task's counts by bin."""
-    names = ["doc_id", "n_shingles", "text_set", "sample", "bins"]
+    names = ["doc_id", "text_key", "n_shingles", "text_set", "sample", "bins"]
     counts = np.zeros(1 << BIN_BITS, dtype=np.int64)
     for batch in batches:
         for first, runs, sets in _distinct(batch.column(1)):
             counts += np.bincount(_bins(runs), minlength=len(counts))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).slice(first, len(sets)), pa.array(map(len, sets), pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
+                    batch.column(0).slice(first, len(sets)), batch.column(2).slice(first, len(sets)), pa.array(map(len, sets), pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
                     pa.array(map(_sample, sets), pa.binary()), pa.nulls(len(sets), pa.binary()),
                 ],
                 names,
             )
-    yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()) for _ in range(3)), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()])], names)
+    yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()) for _ in range(4)), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()])], names)
 
 
 def _lateness(bins: DataFrame) -> np.ndarray:
@@ -186,13 +186,13 @@ class _Join:
     """
 
     def __init__(self, texts: DataFrame, bands=None):
-        self.texts = texts
+        self.texts = texts.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
         self.steps = Steps(texts.sparkSession, "near-texts")
-        schema = "doc_id bigint, n_shingles bigint, text_set bigint, sample binary, bins binary"
-        described = self.steps.save(texts.mapInArrow(_describe, schema), "texts")
+        schema = "doc_id bigint, text_key bigint, n_shingles bigint, text_set bigint, sample binary, bins binary"
+        described = self.steps.save(self.texts.mapInArrow(_describe, schema), "texts")
         self.members = described.where("bins is null").select("doc_id", "n_shingles", "text_set")
         self.sets = described.where("n_shingles > 0").groupBy("text_set").agg(
-            F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n"), F.any_value("sample").alias("sample")
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("row"), F.any_value("n_shingles").alias("n"), F.any_value("sample").alias("sample")
         )
         enter = bands or _entries(texts.sparkSession.sparkContext.broadcast(_lateness(described.where("bins is not null"))))
         entries = texts.select("text").mapInArrow(enter, "region bigint, text_set bigint, n bigint, near boolean")
@@ -205,9 +205,10 @@ class _Join:
 
     def tokens(self, needed: DataFrame) -> DataFrame:
         """The whole shingle sets of some ``text_set`` values, from one text each."""
-        ids = self.steps.save(self.sets.select("text_set", "doc_id").join(needed.distinct(), "text_set"), "ids")
+        ids = self.steps.save(self.sets.select("text_set", F.col("row.doc_id").alias("id"), F.col("row.text_key").alias("key")).join(needed.distinct(), "text_set"), "ids")
         small = F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-        texts = self.texts.join(small, "doc_id").select("text_set", "text")
+        # An id may be null or have several texts.
+        texts = self.texts.join(small, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))).select("text_set", "text")
         return self.steps.save(texts.mapInArrow(_tokens, "text_set bigint, tokens binary"), "tokens").dropDuplicates(["text_set"])
 
     def verify(self, pairs: DataFrame) -> DataFrame:

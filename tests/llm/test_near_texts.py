@@ -52,6 +52,15 @@ def test_repeated_ids_and_empty_table(spark):
     assert near_text_groups(spark.createDataFrame([], schema)).collect() == []
 
 
+def test_near_copies_under_null_and_shared_ids(spark):
+    draw = random.Random(12)
+    a, b, c = ([f"w{draw.randrange(10**6)}" for _ in range(60)] for _ in range(3))
+    near = lambda words: " ".join(["changed", *words[1:]])
+    rows = [(None, " ".join(a)), (5, near(a)), (7, " ".join(b)), (7, " ".join(c)), (8, near(b)), (9, near(c))]
+    found = near_text_groups(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(((r.doc_id, r.component_id) for r in found), key=str) == [(5, 5), (7, 7), (7, 7), (8, 7), (9, 7), (None, 5)]
+
+
 def test_copied_texts_meet_all_others_of_their_region(spark):
     draw = random.Random(11)
     rows, expected = [], {}

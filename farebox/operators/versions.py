@@ -87,6 +87,27 @@ def latest_as_of(rows: DataFrame, moment: dt.datetime | str) -> DataFrame:
     return latest_view(rows.where(F.col("_etl_timestamp") <= stamp))
 
 
+def changes_since(rows: DataFrame, moment: dt.datetime | str) -> DataFrame:
+    """The view's rows that are new or differ from the view at ``moment``, each with its ``change``.
+
+    ``change`` is 'insert' for a key that the old view lacks, else 'update'. Rows loaded again with
+    the same values are left out: only the trip's own columns count, null equals null and NaN equals NaN.
+    Writing the result over a copy of the old view by key brings the copy up to date.
+
+    One aggregation finds the newest version since ``moment`` and the newest before it. Both are
+    combined on the map side, so a key sends one row per task however many versions it has.
+    """
+    trip = [c for c in schema.TABLE_NAMES if c not in schema.VERSION_ORDER and c not in schema.TRIP_KEY]
+    version = F.struct(*schema.VERSION_ORDER, *trip)
+    later = F.col("_etl_timestamp") > F.lit(moment).cast("timestamp")
+    both = rows.groupBy(*schema.TRIP_KEY).agg(F.max(F.when(later, version)).alias("new"), F.max(F.when(~later, version)).alias("old"))
+    same = F.lit(True)
+    for c in trip:
+        same = same & F.col("new")[c].eqNullSafe(F.col("old")[c])
+    changed = both.where(F.col("new").isNotNull() & (F.col("old").isNull() | ~same))
+    return changed.select(F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"), *schema.TRIP_KEY, "new.*").select("change", *schema.TABLE_NAMES)
+
+
 def superseded_rows(rows: DataFrame) -> DataFrame:
     """Every stored row the view hides, repeats included.
 

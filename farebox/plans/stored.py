@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import profiling, reports, versions
+from farebox.operators import profiling, reports, shifts, versions
 from farebox.session import prepare_session
 from farebox.sources.folder import TableFolder
 
@@ -34,6 +34,21 @@ def latest_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime | str =
     return versions.latest_as_of(_stored(spark, data_dir), moment)
 
 
+def changes_since(spark: SparkSession, data_dir: str, moment: dt.datetime | str = "2024-09-02 04:00:00") -> DataFrame:
+    """Trips added or changed since ``moment`` (UTC), so that a copy of the table elsewhere can follow."""
+    return versions.changes_since(_stored(spark, data_dir), moment)
+
+
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's working shifts, split at breaks of eight hours, with the share of each spent on trips."""
+    return shifts.driver_shifts(_view(spark, data_dir))
+
+
+def trips_under_way_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: how many trips were under way at once, at the peak and on average, to size the fleet."""
+    return shifts.trips_under_way_by_hour(_view(spark, data_dir))
+
+
 def trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips in the table as reads see them: one row per key, superseded versions and repeats not counted."""
     return reports.trip_count(versions.trip_keys(_stored(spark, data_dir)))

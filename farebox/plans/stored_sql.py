@@ -231,3 +231,49 @@ SCHEMA_PROFILE = "\nUNION ALL\n".join(
     "FROM trip_store"
     for i, (n, t, _) in enumerate(schema.TABLE_COLUMNS)
 )
+
+_TRIP_COLUMNS = [c for c in schema.TABLE_NAMES if c not in schema.VERSION_ORDER]
+_DIFFERENT = " OR ".join(f"n.{c} IS DISTINCT FROM o.{c}" for c in _TRIP_COLUMNS)
+
+CHANGES_SINCE = f"""
+WITH {_LATEST}, earlier AS ({LATEST_AS_OF.replace("2024-09-01 00:00:00", "2024-09-02 04:00:00")})
+SELECT CASE WHEN o.driver_id IS NULL THEN 'insert' ELSE 'update' END AS change, n.*
+FROM latest n LEFT JOIN earlier o USING (driver_id, pickup_datetime)
+WHERE o.driver_id IS NULL OR {_DIFFERENT}
+"""
+
+DRIVER_SHIFTS = f"""
+WITH {_LATEST},
+trips AS (
+  SELECT driver_id, pickup_datetime AS s, greatest(pickup_datetime, dropoff_datetime) AS e FROM latest
+),
+reached AS (
+  SELECT *, max(e) OVER (PARTITION BY driver_id ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS r FROM trips
+),
+numbered AS (
+  SELECT *, sum(CASE WHEN r IS NULL OR s >= r + INTERVAL 8 HOUR THEN 1 ELSE 0 END) OVER (PARTITION BY driver_id ORDER BY s) AS shift
+  FROM reached
+)
+SELECT driver_id, min(s) AS shift_start, max(e) AS shift_end, count(*) AS trip_count,
+  {_minutes("min(s)", "max(e)")} AS shift_time_min,
+  CAST(sum(greatest(0, {_minutes("greatest(s, r)", "e")})) AS BIGINT) AS busy_time_min,
+  sum(greatest(0, {_minutes("greatest(s, r)", "e")})) / nullif({_minutes("min(s)", "max(e)")}, 0) AS utilization_rate
+FROM numbered GROUP BY driver_id, shift
+"""
+
+TRIPS_UNDER_WAY_BY_HOUR = f"""
+WITH {_LATEST},
+parts AS (
+  SELECT h AS hour_start, greatest(pickup_datetime, h) AS s, least(dropoff_datetime, h + INTERVAL 1 HOUR) AS e
+  FROM latest, unnest(generate_series(date_trunc('hour', pickup_datetime), dropoff_datetime, INTERVAL 1 HOUR)) AS hours(h)
+  WHERE pickup_datetime < dropoff_datetime AND h < dropoff_datetime
+),
+moments AS (
+  SELECT a.hour_start, a.s, count(*) AS trips
+  FROM (SELECT DISTINCT hour_start, s FROM parts) a JOIN parts b ON a.hour_start = b.hour_start AND b.s <= a.s AND a.s < b.e
+  GROUP BY a.hour_start, a.s
+)
+SELECT hour_start, peak_trips, mean_trips
+FROM (SELECT hour_start, max(trips) AS peak_trips FROM moments GROUP BY hour_start)
+JOIN (SELECT hour_start, sum(epoch_us(e) - epoch_us(s)) / 3.6e9 AS mean_trips FROM parts GROUP BY hour_start) USING (hour_start)
+"""

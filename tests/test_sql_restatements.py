@@ -16,6 +16,9 @@ CASES = [
     (stored.distinct_cab_types, stored_sql.DISTINCT_CAB_TYPES),
     (stored.latest_per_key, stored_sql.LATEST_PER_KEY),
     (stored.latest_as_of, stored_sql.LATEST_AS_OF),
+    (stored.changes_since, stored_sql.CHANGES_SINCE),
+    (stored.driver_shifts, stored_sql.DRIVER_SHIFTS),
+    (stored.trips_under_way_by_hour, stored_sql.TRIPS_UNDER_WAY_BY_HOUR),
     (stored.trip_minutes, stored_sql.TRIP_MINUTES),
     (stored.monthly_driver_totals, stored_sql.MONTHLY_DRIVER_TOTALS),
     (stored.driver_totals_by_cab_type, stored_sql.DRIVER_TOTALS_BY_CAB_TYPE),

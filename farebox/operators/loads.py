@@ -96,6 +96,24 @@ def due_files(catalog: DataFrame, log: DataFrame, present_files: DataFrame) -> D
     )
 
 
+def newest_loads(log: DataFrame) -> DataFrame:
+    """Per file, its latest successful attempt: the one that started last, ties going to the greater id."""
+    done = current_attempts(log).where(F.col("status") == "success")
+    newest = F.max(F.struct("started_at", "load_id", "finished_at")).alias("load")
+    return done.groupBy("file_name").agg(newest).select("file_name", "load.*")
+
+
+def withdrawn_trips(view: DataFrame, log: DataFrame) -> DataFrame:
+    """View rows that are older than the newest load of their own file, with that load's id.
+
+    A load repeats every row of its file as a newer version. What reads still show from an
+    earlier load is therefore missing from the newest copy, or has another pickup time there.
+    """
+    newest = newest_loads(log).select("file_name", "started_at", F.col("load_id").alias("newest_load_id"))
+    older = (F.col("_source_file") == F.col("file_name")) & (F.col("_etl_timestamp") < F.col("started_at"))
+    return view.join(newest, older).drop("file_name", "started_at")
+
+
 def load_reconciliation(log: DataFrame, stored: DataFrame) -> DataFrame:
     """Per logged attempt: stored rows of its file with a version inside its run.
 

@@ -187,11 +187,11 @@ def load_new_files(
     failing = failing_files(raws, due) if validate else {}
     result.failed.update(failing)
     for name, error in sorted(failing.items()):
-        log.finish_many(log.start_many([name]), error=error)
+        log.finish_many(log.start_many([name], load_ts), error=error)
     good = [f for f in due if f not in failing]
     if not good:
         return result
-    attempts = log.start_many(good)
+    attempts = log.start_many(good, load_ts)
     try:
         done = append_files(table, raws, good, load_ts, validate=False)
     except Exception as exc:
@@ -201,7 +201,7 @@ def load_new_files(
             result.failed[good[0]] = error
         else:
             for name in good:
-                single = log.start_many([name])
+                single = log.start_many([name], load_ts)
                 try:
                     one = append_files(table, raws, [name], load_ts, validate=False)
                 except Exception as one_exc:

@@ -1,4 +1,4 @@
-"""Upkeep of the stored trip table: compaction, truncation, clean-file export.
+"""Upkeep of the stored trip table: compaction, sorting, taking back loads, truncation, clean-file export.
 
 Compaction physically removes superseded row versions month by month. It
 first finds the months that hold any key with more than one stored row
@@ -11,16 +11,16 @@ writer while it runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox import schema
-from farebox.operators import cleaning, versions
+from farebox.operators import cleaning, loads, versions
 from farebox.plans.load import rewrite_months
 from farebox.session import prepare_session
 from farebox.sources.clean_files import read_clean_files, write_clean_files
 from farebox.sources.folder import TableFolder
-from farebox.sources.trip_table import TripTable
+from farebox.sources.trip_table import TripTable, drop_months
 from farebox.sources.workspace import Workspace
 
 MONTH = schema.PARTITION_COLUMN
@@ -52,6 +52,60 @@ def compact_table(table: TripTable, workspace: Workspace) -> list[int]:
     return months
 
 
+def months_with_overlapping_files(table: TripTable) -> list[int]:
+    """Months in which a file begins before an earlier one, in key order, has ended."""
+    earlier = Window.partitionBy(MONTH).orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
+    overlaps = table.files().withColumn("reached", F.max("last").over(earlier)).where("first < reached")
+    return sorted(r[0] for r in overlaps.select(MONTH).distinct().collect())
+
+
+def sort_table(table: TripTable, workspace: Workspace) -> list[int]:
+    """Put each month in the order of driver and pickup over all its files; returns the months rewritten.
+
+    Every load sorts its own rows, so after several loads the files of a month overlap and
+    a look-up of one driver reads a file per load. Months whose files don't overlap are left alone,
+    and a second run changes nothing. All versions and repeats stay. A run that is cut
+    off leaves each month either as it was or complete in the staged copy that ``RewriteError`` names.
+    """
+    months = months_with_overlapping_files(table)
+    if months:
+        rewrite_months(table, table.rows().where(F.col(MONTH).isin(months)), workspace, "sort-staging")
+    return months
+
+
+def numbered_rows(table: TripTable) -> DataFrame:
+    """Every stored row with the number of its file within the month, in key order."""
+    rows = table.rows().withColumn("_file", F.col("_metadata.file_path"))
+    files = table.files().select(F.col("file").alias("_file"), "file_no")
+    return rows.join(files, "_file").drop("_file")
+
+
+def undo_load(table: TripTable, log: DataFrame, file_name: str, workspace: Workspace) -> list[int]:
+    """Remove the rows that the latest successful load of a file inserted; returns the months that held them.
+
+    Reads then show the versions before it again. The rows are those of the file whose version
+    lies within the logged attempt. Only months that hold such rows are rewritten, from a
+    staged copy of all others; a month that held nothing else is dropped at the end. Running the job
+    again after a stop finishes it. Without a successful attempt nothing changes.
+    """
+    newest = loads.newest_loads(log.where(F.col("file_name") == file_name)).select(F.unix_micros("started_at"), F.unix_micros("finished_at")).first()
+    if newest is None:
+        return []
+    started, finished = newest
+    version = F.unix_micros("_etl_timestamp")
+    within = (version >= started) & (F.lit(True) if finished is None else version <= finished)
+    faulty = F.coalesce((F.col("_source_file") == file_name) & within, F.lit(False))
+    months = sorted(r[0] for r in table.rows().where(faulty).select(MONTH).distinct().collect())
+    if not months:
+        return []
+    others = table.rows().where(F.col(MONTH).isin(months) & ~faulty)
+    kept = {r[0] for r in others.select(MONTH).distinct().collect()}
+    if kept:
+        rewrite_months(table, others, workspace, "undo-staging")
+    drop_months(table.spark, table.name, [m for m in months if m not in kept])
+    return months
+
+
 def truncate_trips(table: TripTable) -> DataFrame:
     """Remove every row; returns the (empty) table read back, 26 columns."""
     table.truncate()

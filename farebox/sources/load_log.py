@@ -26,6 +26,14 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+def _utc(moment: dt.datetime | str) -> dt.datetime:
+    """A load time as Spark reads it: text is in UTC."""
+    if isinstance(moment, str):
+        moment = dt.datetime.fromisoformat(moment)
+        return moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+    return moment.astimezone(dt.timezone.utc)
+
+
 class LoadLog:
     """A load log registered in the session catalog under ``name``."""
 
@@ -33,6 +41,8 @@ class LoadLog:
         self.spark = spark
         self.name = name
         self._last_id: int | None = None
+        #: How far the clock of the attempts in progress is ahead of the real one.
+        self._ahead = dt.timedelta()
 
     @classmethod
     def create(cls, spark: SparkSession, name: str) -> "LoadLog":
@@ -65,9 +75,14 @@ class LoadLog:
         if rows:
             self.append(self.spark.createDataFrame(rows, LOG_DDL))
 
-    def start_many(self, file_names: list[str]) -> list[tuple[int, str, dt.datetime]]:
-        """Log a 'running' attempt per file in one write; returns (id, file, start) each."""
-        started = _now()
+    def start_many(self, file_names: list[str], load_ts: dt.datetime | str | None = None) -> list[tuple[int, str, dt.datetime]]:
+        """Log a 'running' attempt per file in one write; returns (id, file, start) each.
+
+        Rows loaded with a version of the caller's own (``load_ts``) belong to an attempt that
+        starts at that time, so that the log and the rows' versions agree.
+        """
+        started = _now() if load_ts is None else _utc(load_ts)
+        self._ahead = started - _now()
         attempts = [(self.next_load_id(), name, started) for name in file_names]
         self._events([(i, name, at, None, "running", None) for i, name, at in attempts])
         return attempts
@@ -75,7 +90,7 @@ class LoadLog:
     def finish_many(self, attempts: list[tuple[int, str, dt.datetime]], error: str | None = None) -> None:
         """Log the end of attempts in one write: 'success' without ``error``, else 'failed'."""
         status = "success" if error is None else "failed"
-        ended = _now()
+        ended = _now() + self._ahead
         self._events([(i, name, at, ended, status, error) for i, name, at in attempts])
 
     def start(self, file_name: str) -> tuple[int, dt.datetime]:

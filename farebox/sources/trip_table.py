@@ -18,7 +18,7 @@ import datetime as dt
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox import schema
@@ -105,6 +105,13 @@ def staged_rows(spark: SparkSession, path: str) -> DataFrame:
     return conform(spark.read.schema(schema.table_struct()).parquet(path)).sortWithinPartitions(*LAYOUT)
 
 
+def drop_months(spark: SparkSession, name: str, months: list[int]) -> None:
+    """Remove all rows of some months from a table partitioned by month."""
+    for month in months:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({MONTH} = {month})")
+    spark.catalog.refreshTable(name)
+
+
 class TripTable:
     """A trip table registered in the session catalog under ``name``."""
 
@@ -168,6 +175,13 @@ class TripTable:
             staged_rows(self.spark, staged).write.insertInto(self.name, overwrite=True)
         self.refresh()
 
+    def files(self) -> DataFrame:
+        """Each stored file with its month, its first and last key, and its number within the month in key order."""
+        key = F.struct("driver_id", "pickup_datetime")
+        ranges = self.rows().groupBy(MONTH, F.col("_metadata.file_path").alias("file")).agg(F.min(key).alias("first"), F.max(key).alias("last"))
+        in_order = Window.partitionBy(MONTH).orderBy("first", "last", "file")
+        return ranges.withColumn("file_no", F.row_number().over(in_order))
+
     def truncate(self) -> None:
         """Remove every row of every month; the definition and partitioning stay."""
         self.spark.sql(f"TRUNCATE TABLE {self.name}")

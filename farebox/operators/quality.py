@@ -48,24 +48,59 @@ def _missing_time_columns(columns: list[str]) -> int:
     )
 
 
+def _checked_columns(raw: DataFrame) -> dict[str, int]:
+    """Id and code columns of a raw table, with the greatest value that cleaning accepts."""
+    uppers = {}
+    for c in raw.columns:
+        if "_id" in clean_name(c) and c not in KEPT_EXTRA:
+            uppers[c] = UINT32_MAX
+        elif clean_name(c) in schema.SMALL_CODES:
+            uppers[c] = UINT8_MAX
+    return uppers
+
+
+def _out_of_range(raw: DataFrame, column: str, upper: int) -> Column:
+    """True where a value is present but not a whole number in 0..``upper``."""
+    col = F.col(f"`{column}`")
+    return F.coalesce(~whole_in_range(col, raw.schema[column].dataType, upper), F.lit(False)) & col.isNotNull()
+
+
+def refused_files(raw: DataFrame) -> DataFrame:
+    """Files with rows that stop cleaning: their number, and an error that names the columns and a value of each.
+
+    Rows without valid times don't count, as cleaning drops them before it looks at
+    other columns. One grouped pass over ids, codes and times.
+    """
+    pickup, dropoff, _, _ = cleaning.parsed_times(raw)
+    checked = _checked_columns(raw)
+    bad = {c: _out_of_range(raw, c, upper) for c, upper in checked.items()}
+    any_bad = F.lit(False)
+    for condition in bad.values():
+        any_bad = any_bad | condition
+    problems = []
+    for c, condition in bad.items():
+        found = F.min(F.when(condition, F.col(f"`{c}`").cast("string")))
+        text = F.concat(F.lit(f"{c}: "), F.count_if(condition).cast("string"), F.lit(f" values out of range 0..{checked[c]} or not whole, such as "), found)
+        problems.append(text)
+    per_file = raw.where(pickup.isNotNull() & dropoff.isNotNull()).groupBy("source_file")
+    return per_file.agg(F.count_if(any_bad).alias("bad_rows"), F.concat_ws("; ", *problems).alias("error_message")).where("bad_rows > 0")
+
+
 def _row_violation_counts(raw: DataFrame, cab_type: str | None) -> list[Column]:
     """Counters of rows breaking the id, code and file-name checks."""
-    dtypes = {f.name: f.dataType for f in raw.schema.fields}
 
-    def bad(cols: list[str], upper: int) -> Column:
+    def bad(upper: int) -> Column:
         any_bad = F.lit(False)
-        for c in cols:
-            col = F.col(f"`{c}`")
-            any_bad = any_bad | (col.isNotNull() & ~whole_in_range(col, dtypes[c], upper))
+        for c, most in _checked_columns(raw).items():
+            if most == upper:
+                any_bad = any_bad | _out_of_range(raw, c, upper)
         return F.count_if(any_bad)
 
-    id_cols = [c for c in raw.columns if "_id" in clean_name(c) and c not in ("source_file", "source_row")]
-    code_cols = [c for c in raw.columns if clean_name(c) in schema.SMALL_CODES]
     cab = cab_type or "[a-z]+"
     file_ok = F.col("source_file").rlike(f"^{cab}_tripdata_[0-9]{{4}}-(0[1-9]|1[0-2])\\.parquet$")
     return [
-        bad(id_cols, UINT32_MAX).alias("id_range"),
-        bad(code_cols, UINT8_MAX).alias("code_range"),
+        bad(UINT32_MAX).alias("id_range"),
+        bad(UINT8_MAX).alias("code_range"),
         F.count_if(~F.coalesce(file_ok, F.lit(False))).alias("file_names"),
     ]
 

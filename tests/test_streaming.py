@@ -5,10 +5,12 @@ Every trip value below is made up for the tests.
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox import schema
 from farebox.operators import cleaning, reports, versions
+from farebox.sources.rejected_files import RejectedFiles
 from farebox.sources.trip_table import TripTable, create_database, to_table_rows
 from farebox.sources.workspace import Workspace
 from farebox.streaming import driver_totals, ingest
@@ -99,3 +101,62 @@ def test_stream_totals_change_with_each_batch_and_count_a_replay_once(spark):
         update(stored_frame(spark, rows), number)
         seen += [(r.total_fare, r.trip_count) for r in driver_totals.read_totals(spark, work).collect()]
     assert seen == [(10.0, 1), (12.0, 1), (12.0, 1), (17.0, 2)]
+
+
+@pytest.fixture()
+def arriving(spark):
+    """Two yellow files in an arrivals folder, an empty trip table and a checkpoint folder."""
+    ws = Workspace.create(spark, "ingest-runs")
+    db = create_database(spark, f"farebox_runs_{uuid.uuid4().hex[:8]}", ws.path("warehouse"))
+    arrivals, raw = ws.path("arrivals"), yellow(spark)
+
+    def put(rows, name):
+        rows.coalesce(1).write.parquet(f"{arrivals}/{name}")
+
+    return raw, put, {"yellow": (f"{arrivals}/*", raw.schema)}, TripTable.create(spark, f"{db}.trips"), ws.path("checkpoints"), db
+
+
+def test_resumed_run_keeps_its_load_time(spark, arriving, monkeypatch):
+    raw, put, sources, table, checkpoints, _ = arriving
+    ahead = "2035-01-01 00:00:00"
+    table.append(stored_frame(spark, [stored_row(9, "2025-04-01 10:00:00", "2025-04-01 10:10:00", 1.0, 5.0, ahead, "old.parquet")]))
+    for month in ("2025-03", "2025-04"):
+        put(raw.where(F.col("source_file").contains(month)), month)
+    append, done = table.append, []
+
+    def stop_after_one(rows):
+        if done:
+            raise OSError("made up: the cluster is gone")
+        append(rows)
+        done.append(1)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(table, "append", stop_after_one)
+        with pytest.raises(Exception, match="the cluster is gone"):
+            ingest.run_ingest(spark, sources, table, checkpoints)
+    ingest.run_ingest(spark, sources, table, checkpoints)
+    versions_of = lambda: {r[0] for r in table.rows().where("_source_file != 'old.parquet'").select(F.date_format("_etl_timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS")).distinct().collect()}
+    table.refresh()
+    assert versions_of() == {f"{ahead}.000001"} and table.rows().count() == raw.count() + 1
+    # The next run is a new one.
+    put(raw.limit(3).withColumn("source_file", F.lit("yellow_tripdata_2025-05.parquet")), "2025-05")
+    ingest.run_ingest(spark, sources, table, checkpoints)
+    assert versions_of() == {f"{ahead}.000001", f"{ahead}.000002"}
+
+
+@pytest.mark.parametrize("per_batch", [1, 10])
+def test_refused_file_is_set_aside_and_the_stream_goes_on(spark, arriving, per_batch):
+    raw, put, sources, table, checkpoints, db = arriving
+    rejected = RejectedFiles.create(spark, f"{db}.rejected_files")
+    march = raw.where(F.col("source_file").contains("2025-03"))
+    # Bad codes in three rows, one of which has no valid time and is dropped anyway.
+    bad = F.col("source_row") < 3
+    put(march.withColumn("passenger_count", F.when(bad, 300.0).otherwise(F.col("passenger_count"))).withColumn("tpep_pickup_datetime", F.when(F.col("source_row") > 0, F.col("tpep_pickup_datetime"))), "a")
+    put(raw.where(F.col("source_file").contains("2025-04")), "b")
+    for _ in range(2):
+        ingest.run_ingest(spark, sources, table, checkpoints, per_batch, rejected)
+    found = {r.source_file: tuple(r)[1:] for r in ingest.file_outcomes(raw, table, rejected).collect()}
+    assert found == {"yellow_tripdata_2025-03.parquet": (True, 2, 0), "yellow_tripdata_2025-04.parquet": (False, 0, 41)}
+    logged = rejected.files().collect()
+    assert len(logged) == 1 == spark.table(rejected.name).count()
+    assert logged[0].error_message == "passenger_count: 2 values out of range 0..255 or not whole, such as 300.0"

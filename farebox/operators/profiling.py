@@ -66,12 +66,14 @@ def schema_profile(rows: DataFrame) -> DataFrame:
 def sampled_profile(rows: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Share of missing values per column, estimated from a Bernoulli sample.
 
-    Each row enters the sample independently with probability ``fraction``;
-    the same seed over the same input gives the same sample. Only sampled
+    Each row enters the sample independently with probability ``fraction``. A hash of the
+    seed and the row's place in its file decides, so the same seed over the same files gives the
+    same sample, however Spark splits them. ``rows`` must be read from files. Only sampled
     rows reach the aggregation, so the pass costs little more than the scan.
     """
     fields = rows.schema.fields
-    counts = rows.sample(withReplacement=False, fraction=fraction, seed=seed).agg(
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index"), F.lit(1_000_000_000))
+    counts = rows.where(draw < round(fraction * 1_000_000_000)).agg(
         F.count(F.lit(1)).alias("_rows"), *_missing_counts(rows)
     )
     return counts.select(

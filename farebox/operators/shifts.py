@@ -1,4 +1,4 @@
-"""Reports that follow time from trip to trip: drivers' shifts, and trips under way at once.
+"""Reports that follow time from trip to trip: drivers' shifts and waits, and trips under way at once.
 
 There are few drivers and one fleet, so a window over all trips of a driver, or of the
 fleet, would end up in a few tasks. Time is cut into days or hours instead. Each
@@ -8,7 +8,7 @@ forward in order, and the trips of one day or hour then start from what was carr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import minutes_between, safe_ratio
@@ -17,6 +17,27 @@ from farebox.functions import minutes_between, safe_ratio
 BREAK_HOURS = 8
 
 
+def _dated(view: DataFrame, *columns: str) -> DataFrame:
+    """Trips with their day and their ``end``, which is never before the pickup; those without driver or pickup are left out."""
+    pickup = F.col("pickup_datetime")
+    # Both uses of the trips in ``_with_reached`` get the same filters this way, so Spark settles the view only once.
+    keyed = view.where(F.col("driver_id").isNotNull() & F.to_date(pickup).isNotNull())
+    return keyed.select("driver_id", pickup, F.greatest(pickup, "dropoff_datetime").alias("end"), F.to_date(pickup).alias("day"), *columns)
+
+
+def _with_reached(trips: DataFrame, value: Column) -> DataFrame:
+    """Adds ``reached``: the greatest ``value`` of all the driver's earlier trips, null for the first.
+
+    The days' greatest values are carried forward first, so only the trips of one day are gone through in order.
+    """
+    earlier_days = Window.partitionBy("driver_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = trips.groupBy("driver_id", "day").agg(F.max(value).alias("value"))
+    carried = days.select("driver_id", "day", F.max("value").over(earlier_days).alias("carried"))
+    earlier = Window.partitionBy("driver_id", "day").orderBy("pickup_datetime").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.greatest(F.max(value).over(earlier), "carried")
+    return trips.join(carried, ["driver_id", "day"]).withColumn("reached", reached).drop("carried")
+
+
 def driver_shifts(view: DataFrame, break_hours: int = BREAK_HOURS) -> DataFrame:
     """Each driver's shifts: bounds, trips, minutes, and the share of them spent on trips.
 
@@ -26,21 +47,12 @@ def driver_shifts(view: DataFrame, break_hours: int = BREAK_HOURS) -> DataFrame:
     Trips without a driver or a pickup time are left out.
     """
     pickup, end = F.col("pickup_datetime"), F.col("end")
-    # Both uses of the trips below get the same filters this way, so Spark settles the view only once.
-    keyed = view.where(F.col("driver_id").isNotNull() & F.to_date(pickup).isNotNull())
-    trips = keyed.select("driver_id", pickup, F.greatest(pickup, "dropoff_datetime").alias("end"), F.to_date(pickup).alias("day"))
-    earlier_days = Window.partitionBy("driver_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = trips.groupBy("driver_id", "day").agg(F.max("end").alias("end"))
-    carried = days.select("driver_id", "day", F.max("end").over(earlier_days).alias("carried"))
-
+    trips = _with_reached(_dated(view), end)
     in_day = Window.partitionBy("driver_id", "day").orderBy("pickup_datetime")
-    reached = F.greatest(F.max("end").over(in_day.rowsBetween(Window.unboundedPreceding, -1)), "carried")
     begins = F.col("reached").isNull() | (pickup >= F.col("reached") + F.make_interval(hours=F.lit(break_hours)))
     shift = F.last(F.when(begins, pickup), ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
     parts = (
-        trips.join(carried, ["driver_id", "day"])
-        .withColumn("reached", reached)
-        .withColumn("shift_start", shift)
+        trips.withColumn("shift_start", shift)
         .withColumn("busy", F.greatest(minutes_between(F.greatest(pickup, "reached"), end), F.lit(0)))
         .groupBy("driver_id", "day", "shift_start")
         .agg(F.max("end").alias("end"), F.count(F.lit(1)).alias("trips"), F.sum("busy").alias("busy"))
@@ -60,6 +72,26 @@ def driver_shifts(view: DataFrame, break_hours: int = BREAK_HOURS) -> DataFrame:
     )
 
 
+def idle_time_by_zone(view: DataFrame, break_hours: int = BREAK_HOURS) -> DataFrame:
+    """Per drop-off zone: how often and how long cabs wait there for their next trip, and how often it begins elsewhere.
+
+    A driver is free once all earlier trips have ended, in the zone of the one that ended last. A pickup closes
+    the wait unless it comes ``break_hours`` later or more, which ends a shift. No wait overlaps a trip of its driver.
+    """
+    pickup = F.col("pickup_datetime")
+    trips = _dated(view, "pu_location_id", "do_location_id")
+    free = _with_reached(trips, F.struct("end", "pickup_datetime", "do_location_id"))
+    since, zone = F.col("reached.end"), F.col("reached.do_location_id")
+    waits = free.where((pickup > since) & (pickup < since + F.make_interval(hours=F.lit(break_hours)))).select(
+        zone.alias("do_location_id"), (F.unix_micros(pickup) - F.unix_micros(since)).alias("wait"), (~zone.eqNullSafe(F.col("pu_location_id"))).alias("empty")
+    )
+    return waits.groupBy("do_location_id").agg(
+        F.count(F.lit(1)).alias("waits"),
+        (F.sum("wait") / F.count(F.lit(1)) / 60_000_000).alias("mean_wait_min"),
+        (F.count_if("empty") / F.count(F.lit(1))).alias("left_empty_share"),
+    )
+
+
 def trips_under_way_by_hour(view: DataFrame) -> DataFrame:
     """Per hour with a trip under way: the greatest number at one moment, and the mean over the hour.
 

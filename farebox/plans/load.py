@@ -18,6 +18,7 @@ rewrite months, always from a staged copy.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -262,7 +263,7 @@ def rewrite_months(table: TripTable, rows: DataFrame, workspace: Workspace, name
     The staged copy is removed once the months are replaced. If that fails it
     stays, and ``RewriteError`` names it for ``resume_rewrite``.
     """
-    staging = workspace.path(name)
+    staging = workspace.path(f"{name}-{uuid.uuid4().hex[:8]}")
     stage(rows, staging)
     try:
         table.overwrite_from(staging)

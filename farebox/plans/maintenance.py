@@ -11,7 +11,7 @@ writer while it runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox import schema
@@ -20,7 +20,7 @@ from farebox.plans.load import rewrite_months
 from farebox.session import prepare_session
 from farebox.sources.clean_files import read_clean_files, write_clean_files
 from farebox.sources.folder import TableFolder
-from farebox.sources.trip_table import TripTable, drop_months
+from farebox.sources.trip_table import TripTable, conform, drop_months
 from farebox.sources.workspace import Workspace
 
 MONTH = schema.PARTITION_COLUMN
@@ -94,16 +94,37 @@ def undo_load(table: TripTable, log: DataFrame, file_name: str, workspace: Works
     started, finished = newest
     version = F.unix_micros("_etl_timestamp")
     within = (version >= started) & (F.lit(True) if finished is None else version <= finished)
-    faulty = F.coalesce((F.col("_source_file") == file_name) & within, F.lit(False))
-    months = sorted(r[0] for r in table.rows().where(faulty).select(MONTH).distinct().collect())
+    return _replace_rows(table, (F.col("_source_file") == file_name) & within, None, workspace)
+
+
+def replace_file(table: TripTable, new_rows: DataFrame, file_name: str, workspace: Workspace) -> list[int]:
+    """Put the rows of a file's new copy in the place of all its stored rows; returns the months rewritten.
+
+    A reload only adds versions, so reads would go on showing trips that the new copy lacks or holds
+    at another position. Here no row of an old copy stays in any month. ``new_rows`` are stored rows
+    (``load.table_rows``). Months without rows of the file are left alone; running the job again completes one that stopped.
+    """
+    return _replace_rows(table, F.col("_source_file") == file_name, conform(new_rows), workspace)
+
+
+def _replace_rows(table: TripTable, gone: Column, new_rows: DataFrame | None, workspace: Workspace) -> list[int]:
+    """Rewrite the months that hold rows to remove or receive new ones, each with all its other rows.
+
+    A month that is left without rows can't be overwritten by any, so it is dropped, after all others are written.
+    """
+    gone = F.coalesce(gone, F.lit(False))
+    months_of = lambda rows: {r[0] for r in rows.select(MONTH).distinct().collect()}
+    months = months_of(table.rows().where(gone)) | (months_of(new_rows) if new_rows is not None else set())
     if not months:
         return []
-    others = table.rows().where(F.col(MONTH).isin(months) & ~faulty)
-    kept = {r[0] for r in others.select(MONTH).distinct().collect()}
+    rows = table.rows().where(F.col(MONTH).isin(list(months)) & ~gone)
+    if new_rows is not None:
+        rows = rows.unionByName(new_rows)
+    kept = months_of(rows)
     if kept:
-        rewrite_months(table, others, workspace, "undo-staging")
-    drop_months(table.spark, table.name, [m for m in months if m not in kept])
-    return months
+        rewrite_months(table, rows, workspace, "replaced-rows")
+    drop_months(table.spark, table.name, sorted(months - kept))
+    return sorted(months)
 
 
 def truncate_trips(table: TripTable) -> DataFrame:

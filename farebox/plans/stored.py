@@ -10,10 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.operators import profiling, reports, shifts, versions
+from farebox.operators import fares, profiling, reports, shifts, versions
 from farebox.session import prepare_session
 from farebox.sources.folder import TableFolder
+from farebox.sources.workspace import Workspace
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +46,26 @@ def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.driver_shifts(_view(spark, data_dir))
 
 
+def idle_time_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone: how long cabs wait between a drop-off there and their next pickup, and how often they leave it empty."""
+    return shifts.idle_time_by_zone(_view(spark, data_dir))
+
+
+def fare_estimates(
+    spark: SparkSession, data_dir: str, since: dt.datetime | str = "2024-09-01 00:00:00", learned_path: str | None = None
+) -> DataFrame:
+    """Estimated fares of the trips picked up from ``since`` on (UTC), learned from those before.
+
+    What was learned is saved at ``learned_path`` (a fresh folder under the session's checkpoint root
+    by default), so that ``operators.fares.estimate_fares`` can estimate new trips from it.
+    """
+    view = _view(spark, data_dir)
+    later = F.col("pickup_datetime") >= F.lit(since).cast("timestamp")
+    path = learned_path or Workspace.create(spark, "fares").path("learned")
+    fares.learn_fares(view.where(~later)).write.parquet(path)
+    return fares.estimate_fares(view.where(later), spark.read.parquet(path))
+
+
 def trips_under_way_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: how many trips were under way at once, at the peak and on average, to size the fleet."""
     return shifts.trips_under_way_by_hour(_view(spark, data_dir))

@@ -277,3 +277,18 @@ SELECT hour_start, peak_trips, mean_trips
 FROM (SELECT hour_start, max(trips) AS peak_trips FROM moments GROUP BY hour_start)
 JOIN (SELECT hour_start, sum(epoch_us(e) - epoch_us(s)) / 3.6e9 AS mean_trips FROM parts GROUP BY hour_start) USING (hour_start)
 """
+
+IDLE_TIME_BY_ZONE = f"""
+WITH {_LATEST},
+trips AS (
+  SELECT *, struct_pack(e := greatest(pickup_datetime, dropoff_datetime), p := pickup_datetime, z := do_location_id) AS free FROM latest
+),
+reached AS (
+  SELECT *, max(free) OVER (PARTITION BY driver_id ORDER BY pickup_datetime ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS r FROM trips
+)
+SELECT r.z AS do_location_id, count(*) AS waits,
+  avg(epoch_us(pickup_datetime) - epoch_us(r.e)) / 6e7 AS mean_wait_min,
+  avg(CASE WHEN pu_location_id <> r.z THEN 1 ELSE 0 END) AS left_empty_share
+FROM reached WHERE pickup_datetime > r.e AND pickup_datetime < r.e + INTERVAL 8 HOUR
+GROUP BY r.z
+"""

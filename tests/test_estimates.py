@@ -12,6 +12,7 @@ from farebox.functions import is_missing
 from farebox.functions import miles_to_km
 from farebox.plans import stored
 from farebox.sources.folder import TableFolder
+from farebox.sources.trip_table import session_settings
 
 
 def test_sampled_profile_within_bounds(spark, data_root):
@@ -25,6 +26,8 @@ def test_sampled_profile_within_bounds(spark, data_root):
     sample = stored.sampled_profile(spark, data_dir).collect()
     assert {r.column_name for r in sample} == set(exact)
     assert len({r.sampled_rows for r in sample}) == 1
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000000"}):
+        assert sorted(stored.sampled_profile(spark, data_dir).collect()) == sorted(sample)
     assert abs(sample[0].sampled_rows - 0.01 * total) <= 0.2 * 0.01 * total
     n = sample[0].sampled_rows
     for r in sample:

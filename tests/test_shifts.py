@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from farebox import schema
 from farebox.operators import shifts, versions
 from tests.rows import V1, V2, stored_frame, stored_row
 
@@ -111,3 +112,21 @@ def test_changes_bring_an_old_copy_up_to_date(spark):
     new = {r[:2]: r for r in map(tuple, versions.latest_view(table).collect())}
     assert {k: str(r[:-3]) for k, r in old.items()} == {k: str(r[:-3]) for k, r in new.items()}
     assert versions.changes_since(table, V2).collect() == []
+
+
+def test_waits_belong_to_the_zone_of_the_trip_that_ended_last(spark):
+    def trip(driver, start, end, begins_in, ends_in, index):
+        row = dict(zip(schema.TABLE_NAMES, stored_row(driver, str(at(start)), str(at(end)), 1.0, 5.0, V1, row_index=index)))
+        return tuple((row | {"pu_location_id": begins_in, "do_location_id": ends_in}).values())
+
+    rows = [
+        trip(1, "01 08:00:00", "01 10:00:00", 1, 7, 1),
+        trip(1, "01 08:30:00", "01 09:00:00", 1, 8, 2),  # nested: the driver is free at ten, in zone 7
+        trip(1, "01 10:10:30", "01 10:20:00", 7, 9, 3),
+        trip(1, "01 10:20:00", "01 23:50:00", 9, 7, 4),  # no wait
+        trip(1, "02 00:20:00", "02 00:10:00", 3, 5, 5),  # over midnight; ends before its pickup
+        trip(1, "02 08:20:00", "02 09:00:00", 5, 5, 6),  # a break
+        trip(2, "01 08:00:00", "01 08:10:00", 5, 5, 7),
+    ]
+    found = [tuple(r) for r in shifts.idle_time_by_zone(stored_frame(spark, rows)).collect()]
+    assert found == [(7, 2, (10.5 + 30) / 2, 0.5)]

@@ -18,6 +18,7 @@ CASES = [
     (stored.latest_as_of, stored_sql.LATEST_AS_OF),
     (stored.changes_since, stored_sql.CHANGES_SINCE),
     (stored.driver_shifts, stored_sql.DRIVER_SHIFTS),
+    (stored.idle_time_by_zone, stored_sql.IDLE_TIME_BY_ZONE),
     (stored.trips_under_way_by_hour, stored_sql.TRIPS_UNDER_WAY_BY_HOUR),
     (stored.trip_minutes, stored_sql.TRIP_MINUTES),
     (stored.monthly_driver_totals, stored_sql.MONTHLY_DRIVER_TOTALS),

@@ -171,3 +171,24 @@ def test_withdrawn_trips_are_missing_from_the_newest_copy(spark):
     found = loads.withdrawn_trips(versions.latest_view(stored_frame(spark, rows)), log)
     assert sorted((r.driver_id, r._row_index, r.newest_load_id) for r in found.collect()) == [(3, 313, 2), (3, 323, 2), (4, 314, 2), (4, 324, 2)]
     assert loads.withdrawn_trips(versions.latest_view(stored_frame(spark, rows)), log.limit(0)).count() == 0
+
+
+def test_replacing_a_file_leaves_none_of_its_old_rows(spark, env, monkeypatch):
+    ws, _, table = env
+    other = trips(V2, [4, 5], OTHER)
+    for part in (trips(V1, [3, 4]), trips(V2, [4]), other):
+        table.append(stored_frame(spark, part))
+    before = month_files(table.rows())
+    new = trips("2025-05-03 00:00:00", [4, 6], drivers=[2, 3])
+
+    def stop(staged):
+        raise OSError("made up: the cluster is gone")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(table, "overwrite_from", stop)
+        with pytest.raises(load.RewriteError):
+            maintenance.replace_file(table, stored_frame(spark, new), FILE, ws)
+    for _ in range(2):
+        months = maintenance.replace_file(table, stored_frame(spark, new), FILE, ws)
+        assert _rows(table.stored()) == _rows(stored_frame(spark, new + other))
+    assert months == [202504, 202506] and month_files(table.rows())[202505] == before[202505]

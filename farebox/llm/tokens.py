@@ -11,10 +11,9 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +24,20 @@ from pyspark.sql import functions as F
 
 from farebox.llm.files import NewFile, open_file
 from farebox.llm.tables import Steps, importable_on_workers, read_table
-from farebox.llm.words import chunks
+from farebox.llm.words import chunks, split_words
 
 MAGIC = b"TOKENWM1"
 
 #: A file is closed after the document that takes it to this many tokens.
 FILE_TOKENS = 4_000_000
 
-#: Tokens that are looked up at a time when whole documents are read.
-READ_TOKENS = 500_000
-
 END_ID = 1
 
-#: Words between ASCII white space, and how many of them a task remembers.
-WORD, KNOWN_WORDS = re.compile(r"[^ \t\n\r]+"), 500_000
+#: A character that hardly any text holds and that is a token of its own between spaces.
+MARK = "\x01"
+
+#: Distinct words that a worker process remembers before it starts anew.
+KNOWN_WORDS = 1_000_000
 
 
 class Plane:
@@ -111,6 +110,19 @@ class TokenFile:
     def planes(self) -> list[Plane]:
         return [Plane(np.frombuffer(p, "<u8"), self.tokens) for p in self._planes]
 
+    def all(self) -> np.ndarray:
+        """All tokens in order, unpacked from the lowest plane up."""
+        small = len(self._planes) <= 16
+        ids = np.zeros(self.tokens, np.uint16 if small else np.uint32)
+        for level, plane in enumerate(reversed(self._planes)):
+            ones = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.tokens, bitorder="little").view(bool)
+            zeros = self.tokens - int(np.count_nonzero(ones))
+            above = np.empty_like(ids)
+            above[~ones] = ids[:zeros]
+            above[ones] = ids[zeros:] | ids.dtype.type(1 << level)
+            ids = above
+        return ids
+
     def access(self, at: np.ndarray) -> np.ndarray:
         """The tokens at some places."""
         at, ids = np.asarray(at, np.int64), np.zeros(len(at), np.uint32)
@@ -143,31 +155,75 @@ class TokenFile:
         return at
 
 
-class _Encoder:
-    """Encodes texts, each distinct word once as long as it is remembered.
+class Encoder:
+    """Encodes whole texts, each distinct word once as long as it is remembered.
 
-    This is for tokenizers that drop white space and merge within words only.
+    This is for tokenizers that drop white space and merge within words only. Words are remembered by 64-bit hashes.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
+        #: Bytes of an id as the encoder gives it.
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[int, int] = {}
+        self.ids = np.zeros(0, f"<u{self.width}")
+        self.ends = np.zeros(1, np.int64)
+
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        """Encode many words in one text, with a mark between them; a word that holds the mark itself is encoded alone."""
+        marked = np.array([MARK in word for word in words], bool)
+        plain = [word for word, alone in zip(words, marked) if not alone]
+        texts = [f" {MARK} ".join([*plain[i : i + 1_000], ""]) for i in range(0, len(plain), 1_000)]
+        encode = self.tokenizer.encode_batch_fast
+        ids = [np.zeros(0, self.ids.dtype), *(np.array(e.ids, self.ids.dtype) for e in encode(texts, add_special_tokens=False))]
+        ids = np.concatenate(ids)
+        marks = np.flatnonzero(ids == self.mark)
+        sizes = np.empty(len(words), np.int64)
+        sizes[~marked] = np.diff(marks, prepend=-1) - 1
+        odd = [e.ids for e in encode([word for word, alone in zip(words, marked) if alone], add_special_tokens=False)]
+        sizes[marked] = [len(found) for found in odd]
+        # Words that were encoded alone come after all others.
+        order = np.argsort(marked, kind="stable")
+        self.known.update(zip([hashes[i] for i in order] if odd else hashes, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes[order])])
+        self.ids = np.concatenate([self.ids, np.delete(ids, marks), np.array([i for found in odd for i in found], self.ids.dtype)])
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and where each text's begin (with the end)."""
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        words = [WORD.findall(text) for text in texts]
-        new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) for own in words]
+            self._forget()
+        words = split_words(texts, fold=False)
+        kinds, first, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
+        kinds = kinds.tolist()
+        new = [i for i, word in enumerate(kinds) if word not in self.known]
+        if new:
+            data = words.data.tobytes()
+            at = first[new]
+            spans = zip(words.begins[at].tolist(), words.ends[at].tolist())
+            self._learn([kinds[i] for i in new], [data[a:b].decode() for a, b in spans])
+        place = np.fromiter(map(self.known.__getitem__, kinds), np.int64, len(kinds))[kind]
+        begins, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])], ends[words.starts]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    """A worker process keeps its encoder, and the words it knows, from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
+    return Encoder(tokenizer)
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of each text, with the end id; null texts count as empty.
+    """``doc_id`` and ``ids`` of each text, with the end id; null texts count as empty.
 
+    Ids are little-endian and unsigned, of 16 bits if the vocabulary allows it (``width`` says 2 bytes), else of 32.
     ``tokenizer`` is the path of a tokenizer file that the driver can read. It has to
     drop white space and merge within words only, as word_bpe_49k.json does.
     """
@@ -176,24 +232,26 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataF
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores
-        encoder, end = _Encoder(shared.value), np.array([end_id], "<u4").tobytes()
+        encoder = _encoder(shared.value)
         for batch in batches:
             for first, last in chunks(batch.column(1)):
-                texts = [text or "" for text in batch.column(1).slice(first, last - first).to_pylist()]
-                ids = [found + end for found in encoder(texts)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                ids, starts = encoder(batch.column(1).slice(first, last - first))
+                ids = np.insert(ids, starts[1:], end_id)
+                ends = (starts + np.arange(len(starts))) * encoder.width
+                packed = pa.Array.from_buffers(pa.large_binary(), last - first, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids)])
+                widths = pa.array(np.full(last - first, encoder.width, np.int32))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), packed.cast(pa.binary()), widths], ["doc_id", "ids", "width"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(encode, "doc_id bigint, ids binary")
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(encode, "doc_id bigint, ids binary, width int")
 
 
 def write_token_files(encoded: DataFrame, folder: str, file_tokens: int = FILE_TOKENS) -> DataFrame:
-    """Plan the writing of ``encoded`` (doc_id, ids) as token files below ``folder``, in ascending order of doc_id.
+    """Plan the writing of ``encoded`` (doc_id, ids, width) as token files below ``folder``, in ascending order of doc_id.
 
     Returns ``path`` and ``tokens`` of each file; paths sort as their documents
     do. Null ids come first, and rows with equal ids are ordered by their tokens.
     """
-    total = encoded.agg(F.sum(F.octet_length("ids")) / 4).first()[0] or 0
+    total = encoded.agg(F.sum(F.octet_length("ids") / F.col("width"))).first()[0] or 0
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, doc_ids, documents, size = [], [], [], 0
@@ -206,9 +264,9 @@ def write_token_files(encoded: DataFrame, folder: str, file_tokens: int = FILE_T
             done.append((path, size))
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column(0), batch.column(1)):
-                doc_ids.append(doc_id.as_py())
-                documents.append(np.frombuffer(ids.as_py(), "<u4"))
+            for doc_id, ids, width in zip(*(column.to_pylist() for column in batch.columns)):
+                doc_ids.append(doc_id)
+                documents.append(np.frombuffer(ids, f"<u{width}"))
                 size += len(documents[-1])
                 if size >= file_tokens:
                     close()
@@ -237,18 +295,9 @@ def read_token_files(files: DataFrame) -> DataFrame:
             for path, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 with open_file(path) as stream:
                     file = TokenFile(stream.read())
-                begins, sums = np.concatenate([[0], file.ends[:-1]]).astype(np.int64), []
-                held, low = np.zeros(0, "<u4"), 0
-                for begin, end in zip(begins.tolist(), file.ends.tolist()):
-                    crc = 0
-                    while begin < end:
-                        if begin >= low + len(held):
-                            low = begin
-                            held = file.access(np.arange(low, min(low + READ_TOKENS, file.tokens)))
-                        part = held[begin - low : end - low]
-                        crc = zlib.crc32(part.astype("<u4").tobytes(), crc)
-                        begin += len(part)
-                    sums.append(crc)
+                begins = np.concatenate([[0], file.ends[:-1]]).astype(np.int64)
+                ids = memoryview(file.all().astype("<u4").tobytes())
+                sums = [zlib.crc32(ids[4 * begin : 4 * end]) for begin, end in zip(begins.tolist(), file.ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(file.doc_ids, pa.int64()), pa.array(start + begins), pa.array(file.ends - begins), pa.array(sums, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
@@ -265,7 +314,9 @@ def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     steps = Steps(docs.sparkSession, "tokens")
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoded = steps.save(encode_texts(docs, tokenizer), "ids")
-    return read_token_files(steps.save(write_token_files(encoded, steps.path("files")), "written"))
+    written = steps.save(write_token_files(encoded, steps.path("files")), "written")
+    steps.drop(encoded)
+    return read_token_files(written)
 
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
@@ -133,7 +134,7 @@ def test_token_file_answers_like_a_list():
     ids = np.random.default_rng(6).integers(0, 300, 5000).astype("<u4")
     file = tokens.TokenFile(tokens.TokenFile.build([5, None], [ids[:70], ids[70:]]))
     assert file.doc_ids == [5, None] and file.ends.tolist() == [70, 5000]
-    assert (file.access(np.arange(5000)) == ids).all()
+    assert (file.access(np.arange(5000)) == ids).all() and (file.all() == ids).all()
     for token in (0, 17, 299, 300, 70_000):
         assert file.find(token).tolist() == np.flatnonzero(ids == token).tolist()
         assert file.count(token, 100, 4321) == (ids[100:4321] == token).sum()
@@ -142,28 +143,47 @@ def test_token_file_answers_like_a_list():
 def test_words_encode_as_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     draw = random.Random(10)
-    texts = ["", " \n", "It's  3.14\tÉTÉ e\u0301 \u0301x\n\u0301y", "a\x1cb\xa0c\u2003d\x0be\x85f", "x<|endoftext|>y <|startoftext|> z", "ΟΔΟΣ Σ İI \U0001f600\u200d", "DON'T 'S 's don 't"]
+    texts = ["", " \n", "It's  3.14\tÉTÉ e\u0301 \u0301x\n\u0301y", "a\x1cb\xa0c\u2003d\x0be\x85f", "x<|endoftext|>y <|startoftext|> z", "ΟΔΟΣ Σ İI \U0001f600\u200d", "DON'T 'S 's don 't", "a \x01 b\x01c \x01\x01"]
     texts += ["".join(draw.choices("aB '.é\n\t\x1f\u0301\xa0中1<|>", k=50)) for _ in range(300)]
     with open(path, encoding="utf-8") as file:
-        found = tokens._Encoder(file.read())(texts)
+        encoder = tokens.Encoder(file.read())
     whole = Tokenizer.from_file(path)
-    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    expected = [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    for _ in range(2):
+        ids, starts = encoder(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == expected
 
 
 def test_token_files_keep_documents_in_order(spark):
     rng = np.random.default_rng(7)
-    rows = [(i, rng.integers(0, 50_000, n).astype("<u4").tobytes()) for i, n in zip([*range(40), 7, None], [*rng.integers(1, 900, 40).tolist(), 3, 2])]
+    rows = [(i, rng.integers(0, 50_000, n).astype("<u4").tobytes(), 4) for i, n in zip([*range(40), 7, None], [*rng.integers(1, 900, 40).tolist(), 3, 2])]
     steps = Steps(spark, "test")
-    encoded = spark.createDataFrame(rows, "doc_id bigint, ids binary").repartition(5)
+    encoded = spark.createDataFrame(rows, "doc_id bigint, ids binary, width int").repartition(5)
     files = steps.save(tokens.write_token_files(encoded, steps.path("files"), file_tokens=1000), "written")
     found = sorted(tokens.read_token_files(files).collect(), key=lambda r: r.start)
     in_order = sorted(rows, key=lambda r: (-1 if r[0] is None else r[0], r[1]))
     start = 0
-    for r, (doc_id, ids) in zip(found, in_order, strict=True):
+    for r, (doc_id, ids, _) in zip(found, in_order, strict=True):
         assert tuple(r) == (doc_id, start, len(ids) // 4, zlib.crc32(ids))
         start += len(ids) // 4
 
 
+def test_texts_are_tokenized_and_read_back(spark, monkeypatch):
+    # Made-up texts: null, empty, long and repeated ones, and a repeated id.
+    draw = random.Random(11)
+    rows = [(5, words(draw, 30_000)), (3, None), (4, ""), (3, "It's"), (8, "same words"), (9, "same words"), (None, "no id")]
+    docs = spark.createDataFrame([(i, t, 1, "clash") for i, t in rows], "doc_id bigint, text string, width int, ids string")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole = Tokenizer.from_file(path)
+    ids = sorted(((-1 if i is None else i, whole.encode(t or "", add_special_tokens=False).ids + [tokens.END_ID]) for i, t in rows), key=lambda r: (r[0], np.array(r[1], "<u2").tobytes()))
+    start, expected = 0, []
+    for doc_id, own in ids:
+        expected.append((None if doc_id < 0 else doc_id, start, len(own), zlib.crc32(np.array(own, "<u4").tobytes())))
+        start += len(own)
+    assert sorted(map(tuple, tokens.tokenized(docs, path).collect()), key=lambda r: r[1]) == expected
+    assert tokens.tokenized(docs.limit(0), path).collect() == []
+
+
 def test_changed_questions_are_found(spark):
     # Made-up questions; the second document has other values, the third inconsistent ones.
     item = "Yesterday the farmer Miller sold 12 kg of apples and 12 kg of pears to the baker, how much fruit did he carry?"

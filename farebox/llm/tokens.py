@@ -37,7 +37,7 @@ END_ID = 1
 MARK = "\x01"
 
 #: Distinct words that a worker process remembers before it starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 2_000_000
 
 
 class Plane:
@@ -102,7 +102,8 @@ class TokenFile:
             ones = (rest >> level) & 1 == 1
             sections.append(Plane.pack(ones))
             rest = np.concatenate([rest[~ones], rest[ones]])
-        packed = [zstandard.ZstdCompressor().compress(s) for s in sections]
+        compressor = zstandard.ZstdCompressor(level=1)  # planes of mixed bits hardly shrink at any level
+        packed = [compressor.compress(s) for s in sections]
         head = json.dumps({"tokens": len(ids), "sections": [len(p) for p in packed]}).encode()
         return b"".join([MAGIC, len(head).to_bytes(4, "little"), head, *packed])
 
@@ -171,28 +172,29 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        #: Hashes of the known words, ascending, and the number of each.
+        self.known, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, f"<u{self.width}")
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        """Encode many words in one text, with a mark between them; a word that holds the mark itself is encoded alone."""
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Encode new words and return their numbers.
+
+        Many words go into one text, with a mark between them; a word that holds the mark itself is encoded alone.
+        """
         marked = np.array([MARK in word for word in words], bool)
         plain = [word for word, alone in zip(words, marked) if not alone]
         texts = [f" {MARK} ".join([*plain[i : i + 1_000], ""]) for i in range(0, len(plain), 1_000)]
         encode = self.tokenizer.encode_batch_fast
-        ids = [np.zeros(0, self.ids.dtype), *(np.array(e.ids, self.ids.dtype) for e in encode(texts, add_special_tokens=False))]
-        ids = np.concatenate(ids)
+        ids = np.concatenate([self.ids[:0], *(np.array(e.ids, self.ids.dtype) for e in encode(texts, add_special_tokens=False))])
         marks = np.flatnonzero(ids == self.mark)
-        sizes = np.empty(len(words), np.int64)
-        sizes[~marked] = np.diff(marks, prepend=-1) - 1
         odd = [e.ids for e in encode([word for word, alone in zip(words, marked) if alone], add_special_tokens=False)]
-        sizes[marked] = [len(found) for found in odd]
-        # Words that were encoded alone come after all others.
-        order = np.argsort(marked, kind="stable")
-        self.known.update(zip([hashes[i] for i in order] if odd else hashes, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes[order])])
+        sizes = np.concatenate([np.diff(marks, prepend=-1) - 1, np.array([len(found) for found in odd], np.int64)])
+        numbers = np.empty(len(words), np.int64)
+        numbers[np.argsort(marked, kind="stable")] = len(self.ends) - 1 + np.arange(len(words))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, np.delete(ids, marks), np.array([i for found in odd for i in found], self.ids.dtype)])
+        return numbers
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and where each text's begin (with the end)."""
@@ -200,14 +202,16 @@ class Encoder:
             self._forget()
         words = split_words(texts, fold=False)
         kinds, first, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
-        kinds = kinds.tolist()
-        new = [i for i, word in enumerate(kinds) if word not in self.known]
-        if new:
+        at = np.searchsorted(self.known, kinds)
+        new = np.append(self.known, np.uint64(0))[at] != kinds
+        new |= at == len(self.known)
+        numbers = np.append(self.numbers, 0)[at]
+        if new.any():
             data = words.data.tobytes()
-            at = first[new]
-            spans = zip(words.begins[at].tolist(), words.ends[at].tolist())
-            self._learn([kinds[i] for i in new], [data[a:b].decode() for a, b in spans])
-        place = np.fromiter(map(self.known.__getitem__, kinds), np.int64, len(kinds))[kind]
+            spans = zip(words.begins[first[new]].tolist(), words.ends[first[new]].tolist())
+            numbers[new] = self._learn([data[a:b].decode() for a, b in spans])
+            self.known, self.numbers = np.insert(self.known, at[new], kinds[new]), np.insert(self.numbers, at[new], numbers[new])
+        place = numbers[kind]
         begins, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         return self.ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])], ends[words.starts]
@@ -296,8 +300,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
                 with open_file(path) as stream:
                     file = TokenFile(stream.read())
                 begins = np.concatenate([[0], file.ends[:-1]]).astype(np.int64)
-                ids = memoryview(file.all().astype("<u4").tobytes())
-                sums = [zlib.crc32(ids[4 * begin : 4 * end]) for begin, end in zip(begins.tolist(), file.ends.tolist())]
+                ids = file.all().astype("<u4")
+                sums = [zlib.crc32(ids[begin:end]) for begin, end in zip(begins.tolist(), file.ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(file.doc_ids, pa.int64()), pa.array(start + begins), pa.array(file.ends - begins), pa.array(sums, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"],

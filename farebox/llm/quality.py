@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.llm.tables import Steps, importable_on_workers, read_table
 from farebox.llm.words import chunks, mix, split_words
@@ -100,7 +101,11 @@ def fit_quality(labelled: DataFrame, settings: Training = Training()) -> np.ndar
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1: how likely label 1 is. Null and empty texts get the intercept's score."""
+    """``docs`` with ``score``, from 0 to 1: how likely label 1 is; it replaces a column of that name.
+
+    Null and empty texts get the intercept's score, and an empty table gives no rows.
+    """
+    docs = docs.drop("score")
     session = docs.sparkSession
     importable_on_workers(session)
     shared = session.sparkContext.broadcast(weights)
@@ -118,8 +123,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_column: str = "text
                 scores.append(1 / (1 + np.exp(-(total + learned[-1]))))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores) if scores else [], pa.float64())], [*batch.schema.names, "score"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.mapInArrow(score, f"{schema}, score double")
+    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -150,8 +154,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The rows of ``docs`` whose text isn't predicted to be of low quality, with their columns."""
-    columns = docs.columns
-    plain = docs.select(F.col("text").alias("text"), F.struct(*columns).alias("row"))
+    """The rows of ``docs`` whose text isn't predicted to be of low quality, with their columns, whatever their names.
+
+    Each row is judged by its text alone, so null and repeated ids don't matter; null and empty texts share one score.
+    """
+    columns = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
+    plain = docs.select("text", F.struct(*columns).alias("row"))
     scored = score_quality(plain, quality_weights(docs, read_table(spark, folder, "labels")))
-    return scored.where("score >= 0.3").select("row.*")
+    return scored.where("score >= 0.3").select(*[F.col("row")[name].alias(name) for name in docs.columns])

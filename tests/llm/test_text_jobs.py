@@ -195,6 +195,15 @@ def test_changed_questions_are_found(spark):
     assert leaks.benchmark_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), none).collect() == []
 
 
+def test_numbers_in_words_are_numbers(spark):
+    # Made-up questions.
+    item = "Every morning the baker at the corner sells fifteen loaves of bread and seventy-one rolls to the people of the street"
+    docs = [(1, item.replace("fifteen", "twelve")), (2, item.replace("seventy-one", "19")), (3, item.replace("fifteen", "fresh"))]
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    found = {r.doc_id: r.exact for r in leaks.benchmark_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()}
+    assert found[1] is False and found[2] is False
+
+
 def test_replacements_may_have_other_lengths_and_begin_sentences(spark):
     # Made-up questions.
     names = "Miller took the early train to the old harbour. Miller then bought some bread for his two sisters. Miller gave half of it to the hungry gulls. How much was left?"

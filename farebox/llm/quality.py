@@ -100,12 +100,8 @@ def fit_quality(labelled: DataFrame, settings: Training = Training()) -> np.ndar
     return np.frombuffer(learned[0], dtype=np.float32) if learned else np.zeros((1 << settings.bits) + 1, dtype=np.float32)
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1: how likely label 1 is; it replaces a column of that name.
-
-    Null and empty texts get the intercept's score, and an empty table gives no rows.
-    """
-    docs = docs.drop("score")
+def _scored(docs: DataFrame, weights: np.ndarray, text_column: str) -> DataFrame:
+    """``row``, all columns of a document whatever their names, and its ``score``."""
     session = docs.sparkSession
     importable_on_workers(session)
     shared = session.sparkContext.broadcast(weights)
@@ -114,16 +110,26 @@ def score_quality(docs: DataFrame, weights: np.ndarray, text_column: str = "text
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = shared.value
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text_column))
-            scores = []
+            texts, scores = batch.column(0), []
             for first, last in chunks(texts):
                 grams, starts = _grams(texts.slice(first, last - first), bits)
                 sums = np.concatenate([[0.0], np.cumsum(learned[grams], dtype=np.float64)])
                 total = (sums[starts[1:]] - sums[starts[:-1]]) / np.sqrt(np.maximum(1, np.diff(starts)))
                 scores.append(1 / (1 + np.exp(-(total + learned[-1]))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores) if scores else [], pa.float64())], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["row", "score"])
+
+    quoted = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    plain = docs.select(quoted(text_column).alias("text"), F.struct(*map(quoted, docs.columns)).alias("row"))
+    return plain.mapInArrow(score, T.StructType([plain.schema["row"], T.StructField("score", T.DoubleType())]))
 
-    return docs.mapInArrow(score, T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())]))
+
+def score_quality(docs: DataFrame, weights: np.ndarray, text_column: str = "text") -> DataFrame:
+    """``docs`` with ``score``, from 0 to 1: how likely label 1 is; it replaces a column of that name.
+
+    Null and empty texts get the intercept's score, and an empty table gives no rows.
+    """
+    others = [F.col("row")[name].alias(name) for name in docs.columns if name != "score"]
+    return _scored(docs, weights, text_column).select(*others, "score")
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -158,7 +164,5 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     Each row is judged by its text alone, so null and repeated ids don't matter; null and empty texts share one score.
     """
-    columns = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns]
-    plain = docs.select("text", F.struct(*columns).alias("row"))
-    scored = score_quality(plain, quality_weights(docs, read_table(spark, folder, "labels")))
+    scored = _scored(docs, quality_weights(docs, read_table(spark, folder, "labels")), "text")
     return scored.where("score >= 0.3").select(*[F.col("row")[name].alias(name) for name in docs.columns])

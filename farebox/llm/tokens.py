@@ -36,6 +36,9 @@ END_ID = 1
 #: A character that hardly any text holds and that is a token of its own between spaces.
 MARK = "\x01"
 
+#: Texts are encoded in chunks of about this many bytes; each looks up every distinct word once.
+ENCODED_BYTES = 2_000_000
+
 #: Distinct words that a worker process remembers before it starts anew.
 KNOWN_WORDS = 2_000_000
 
@@ -201,14 +204,16 @@ class Encoder:
         if len(self.known) > KNOWN_WORDS:
             self._forget()
         words = split_words(texts, fold=False)
-        kinds, first, kind = np.unique(words.hashes, return_index=True, return_inverse=True)
+        kinds, kind = np.unique(words.hashes, return_inverse=True)
+        example = np.empty(len(kinds), np.int64)
+        example[kind] = np.arange(len(kind))
         at = np.searchsorted(self.known, kinds)
         new = np.append(self.known, np.uint64(0))[at] != kinds
         new |= at == len(self.known)
         numbers = np.append(self.numbers, 0)[at]
         if new.any():
             data = words.data.tobytes()
-            spans = zip(words.begins[first[new]].tolist(), words.ends[first[new]].tolist())
+            spans = zip(words.begins[example[new]].tolist(), words.ends[example[new]].tolist())
             numbers[new] = self._learn([data[a:b].decode() for a, b in spans])
             self.known, self.numbers = np.insert(self.known, at[new], kinds[new]), np.insert(self.numbers, at[new], numbers[new])
         place = numbers[kind]
@@ -238,7 +243,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataF
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value)
         for batch in batches:
-            for first, last in chunks(batch.column(1)):
+            for first, last in chunks(batch.column(1), ENCODED_BYTES):
                 ids, starts = encoder(batch.column(1).slice(first, last - first))
                 ids = np.insert(ids, starts[1:], end_id)
                 ends = (starts + np.arange(len(starts))) * encoder.width

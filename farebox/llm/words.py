@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 #: Texts are hashed in chunks of about this many bytes (one text at least), so
 #: that working memory doesn't follow the size of the Arrow batch.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _SPACES = (0x20, *range(0x09, 0x0E))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -89,12 +89,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that hold about ``CHUNK_BYTES`` together, one text at least."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that hold about ``size`` bytes together, one text at least."""
     sizes = np.cumsum([0, *(n or 0 for n in pc.binary_length(texts).to_pylist())])
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + CHUNK_BYTES, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + size, side="right")) - 1)
         yield first, last
         first = last
 

@@ -10,6 +10,11 @@ import farebox
 from farebox.sources.workspace import Workspace
 
 
+#: Rows that Spark hands to a Python worker at a time. Texts are long, and both sides hold whole batches.
+BATCH_ROWS = 2_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a folder that holds one Parquet dataset per table."""
     importable_on_workers(spark)
@@ -19,8 +24,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def importable_on_workers(spark: SparkSession) -> None:
     """Let Python workers on machines that see this package's folder import it from there.
 
-    Elsewhere the package has to be installed or sent with ``--py-files``.
+    Elsewhere the package has to be installed or sent with ``--py-files``. Batches of
+    more than ``BATCH_ROWS`` rows are made smaller.
     """
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, str(BATCH_ROWS))
     home = os.path.dirname(os.path.dirname(os.path.abspath(farebox.__file__)))
     known = spark.sparkContext.environment.get("PYTHONPATH", os.environ.get("PYTHONPATH", ""))
     if home not in known.split(os.pathsep):

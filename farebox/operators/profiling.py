@@ -63,19 +63,25 @@ def schema_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def sampled_profile(rows: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+#: Where a row that was read from a file stands.
+PLACE = ("_metadata.file_path", "_metadata.row_index")
+
+
+def sampled_profile(rows: DataFrame, fraction: float = 0.01, seed: int = 42, place: tuple[str, ...] = ()) -> DataFrame:
     """Share of missing values per column, estimated from a Bernoulli sample.
 
-    Each row enters the sample independently with probability ``fraction``. A hash of the
-    seed and the row's place in its file decides, so the same seed over the same files gives the
-    same sample, however Spark splits them. ``rows`` must be read from files. Only sampled
+    Each row enters the sample independently with probability ``fraction``. With ``place``, columns
+    that tell all rows apart (``PLACE`` for rows read from files), a hash of them and the seed
+    decides, so the same seed gives the same sample however Spark splits the input. Only sampled
     rows reach the aggregation, so the pass costs little more than the scan.
     """
     fields = rows.schema.fields
-    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index"), F.lit(1_000_000_000))
-    counts = rows.where(draw < round(fraction * 1_000_000_000)).agg(
-        F.count(F.lit(1)).alias("_rows"), *_missing_counts(rows)
-    )
+    if place:
+        draw = F.pmod(F.xxhash64(F.lit(seed), *place), F.lit(1_000_000_000))
+        sample = rows.where(draw < round(fraction * 1_000_000_000))
+    else:
+        sample = rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    counts = sample.agg(F.count(F.lit(1)).alias("_rows"), *_missing_counts(rows))
     return counts.select(
         F.inline(
             F.array(

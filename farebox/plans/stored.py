@@ -208,4 +208,4 @@ def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of missing values per column estimated from a 1% Bernoulli sample (seed 42)."""
-    return profiling.sampled_profile(_stored(spark, data_dir), fraction=0.01, seed=42)
+    return profiling.sampled_profile(_stored(spark, data_dir), fraction=0.01, seed=42, place=profiling.PLACE)

@@ -177,6 +177,12 @@ def _raw_time_text(col: Column, dtype: T.DataType) -> Column:
     return timestamp_text(col)
 
 
+def raw_measure(raw: DataFrame, raw_name: str, name: str) -> DataFrame:
+    """One measure of raw rows under its new name, with their position as the trip table holds it; NaN gives null."""
+    value = float_measure(F.col(raw_name), raw.select(raw_name).schema[0].dataType)
+    return raw.select(F.col("source_file").alias("_source_file"), F.col("source_row").cast("bigint").alias("_row_index"), value.alias(name))
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
     """Raw rows that ``prepare_trips`` drops, with their raw times and reason.
 

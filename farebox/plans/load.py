@@ -264,7 +264,7 @@ def rewrite_months(table: TripTable, rows: DataFrame, workspace: Workspace, name
     stays, and ``RewriteError`` names it for ``resume_rewrite``.
     """
     staging = workspace.path(f"{name}-{uuid.uuid4().hex[:8]}")
-    stage(rows, staging)
+    stage(rows, staging, table.added())
     try:
         table.overwrite_from(staging)
     except Exception as exc:
@@ -283,7 +283,7 @@ def merge_latest(table: TripTable, new_rows: DataFrame, workspace: Workspace) ->
     months = sorted(r[0] for r in incoming.select(MONTH).distinct().collect())
     if months:
         stored = table.rows().where(F.col(MONTH).isin(months))
-        rewrite_months(table, versions.latest_view(stored.unionByName(incoming.select(*stored.columns))), workspace, "merge-staging")
+        rewrite_months(table, versions.latest_view(stored.unionByName(incoming, allowMissingColumns=True)), workspace, "merge-staging")
     return months
 
 

@@ -104,7 +104,7 @@ def replace_file(table: TripTable, new_rows: DataFrame, file_name: str, workspac
     at another position. Here no row of an old copy stays in any month. ``new_rows`` are stored rows
     (``load.table_rows``). Months without rows of the file are left alone; running the job again completes one that stopped.
     """
-    return _replace_rows(table, F.col("_source_file") == file_name, conform(new_rows), workspace)
+    return _replace_rows(table, F.col("_source_file") == file_name, conform(new_rows, table.added()), workspace)
 
 
 def _replace_rows(table: TripTable, gone: Column, new_rows: DataFrame | None, workspace: Workspace) -> list[int]:
@@ -127,6 +127,29 @@ def _replace_rows(table: TripTable, gone: Column, new_rows: DataFrame | None, wo
     return sorted(months)
 
 
+def backfill_column(table: TripTable, values: DataFrame, workspace: Workspace) -> list[int]:
+    """Add a column that loads have left out so far, and fill it in for stored rows; returns the months rewritten.
+
+    ``values`` has ``_source_file``, ``_row_index`` and the new column (``cleaning.raw_measure`` takes it from
+    raw files). Every version and repeat of a file position gets the position's value. Stored rows whose
+    position isn't there keep what they have, null at first, so files may be filled in one after another, and those of later loads too.
+    Of several values for one position the greatest counts.
+
+    A narrow join finds the months in which any value changes. Only these are rewritten, from a
+    staged copy, so a second run changes nothing and a run that stops midway loses no row.
+    """
+    column = next(field for field in values.schema if field.name not in schema.POSITION)
+    table.add_column(column.name, column.dataType.simpleString())
+    filled = values.where("_source_file is not null and _row_index is not null").groupBy(*schema.POSITION).agg(F.max(column.name).alias("_value"))
+    changes = table.rows().select(MONTH, *schema.POSITION, column.name).join(filled, schema.POSITION).where(~F.col(column.name).eqNullSafe(F.col("_value")))
+    months = sorted(r[0] for r in changes.select(MONTH).distinct().collect())
+    if months:
+        rows = table.rows().where(F.col(MONTH).isin(months)).join(filled.withColumn("_found", F.lit(True)), schema.POSITION, "left")
+        rows = rows.withColumn(column.name, F.when(F.col("_found"), F.col("_value")).otherwise(F.col(column.name)))
+        rewrite_months(table, rows, workspace, "backfill-staging")
+    return months
+
+
 def truncate_trips(table: TripTable) -> DataFrame:
     """Remove every row; returns the (empty) table read back, 26 columns."""
     table.truncate()

@@ -8,6 +8,8 @@ own order, and is partitioned by ``pickup_yyyymm``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 # The 23 clean trip columns, in load order, with their Spark SQL types.
@@ -122,9 +124,9 @@ def spark_type(name: str) -> T.DataType:
     return _TYPES[name]
 
 
-def table_struct(with_partition: bool = True) -> T.StructType:
-    """The stored table as a ``StructType``; the partition column comes last."""
-    fields = [T.StructField(n, spark_type(t), True) for n, t, _ in TABLE_COLUMNS]
+def table_struct(with_partition: bool = True, added: Sequence[T.StructField] = ()) -> T.StructType:
+    """The stored table as a ``StructType``; columns added later follow the usual ones, the partition column comes last."""
+    fields = [T.StructField(n, spark_type(t), True) for n, t, _ in TABLE_COLUMNS] + list(added)
     if with_partition:
         fields.append(T.StructField(PARTITION_COLUMN, T.IntegerType(), True))
     return T.StructType(fields)

@@ -15,11 +15,12 @@ rows once more to find the ranges.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from farebox import schema
 from farebox.functions import year_month_key
@@ -60,12 +61,16 @@ def to_table_rows(prepared: DataFrame, load_ts: dt.datetime | str | None = None)
     return prepared.select(*cols)
 
 
-def conform(rows: DataFrame) -> DataFrame:
-    """Stored rows in table column order (by name), with the month column."""
+def conform(rows: DataFrame, added: Sequence[StructField] = ()) -> DataFrame:
+    """Stored rows in table column order (by name), with the month column.
+
+    ``added`` are the columns that the table got later (``TripTable.added``); rows that lack one hold null in it.
+    """
     if MONTH not in rows.columns:
         rows = rows.withColumn(MONTH, year_month_key(F.col("pickup_datetime")))
     return rows.select(
         *[F.col(n).cast(t).alias(n) for n, t, _ in schema.TABLE_COLUMNS],
+        *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in added],
         F.col(MONTH).cast("int").alias(MONTH),
     )
 
@@ -94,15 +99,15 @@ def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[No
             spark.conf.set(name, value)
 
 
-def stage(rows: DataFrame, path: str) -> DataFrame:
+def stage(rows: DataFrame, path: str, added: Sequence[StructField] = ()) -> DataFrame:
     """Write stored rows in the table's layout to a staging folder and read them back from there."""
-    write_layout(conform(rows)).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
-    return rows.sparkSession.read.schema(schema.table_struct()).parquet(path)
+    write_layout(conform(rows, added)).write.mode("errorifexists").partitionBy(MONTH).parquet(path)
+    return rows.sparkSession.read.schema(schema.table_struct(added=added)).parquet(path)
 
 
-def staged_rows(spark: SparkSession, path: str) -> DataFrame:
+def staged_rows(spark: SparkSession, path: str, added: Sequence[StructField] = ()) -> DataFrame:
     """A staged copy's rows for the second write: sorted within tasks, not shuffled."""
-    return conform(spark.read.schema(schema.table_struct()).parquet(path)).sortWithinPartitions(*LAYOUT)
+    return conform(spark.read.schema(schema.table_struct(added=added)).parquet(path), added).sortWithinPartitions(*LAYOUT)
 
 
 def drop_months(spark: SparkSession, name: str, months: list[int]) -> None:
@@ -138,9 +143,19 @@ class TripTable:
         """Every stored row and version, the 26 table columns only."""
         return self.rows().select(*schema.TABLE_NAMES)
 
+    def added(self) -> list[StructField]:
+        """The columns that the table got after it was created."""
+        return [field for field in self.rows().schema if field.name not in (*schema.TABLE_NAMES, MONTH)]
+
+    def add_column(self, name: str, sql_type: str) -> None:
+        """Add a column to the definition; stored rows hold null in it, and no file is touched. Existing columns stay as they are."""
+        if name not in self.rows().columns:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS (`{name}` {sql_type})")
+            self.refresh()
+
     def append(self, rows: DataFrame) -> None:
         """Append stored rows by column name; nothing already stored changes."""
-        write_layout(conform(rows)).write.insertInto(self.name, overwrite=False)
+        write_layout(conform(rows, self.added())).write.insertInto(self.name, overwrite=False)
         self.refresh()
 
     def refresh(self) -> None:
@@ -160,7 +175,7 @@ class TripTable:
         ``insertInto``; it is switched on for this write only.
         """
         with session_settings(self.spark, DYNAMIC):
-            write_layout(conform(rows)).write.insertInto(self.name, overwrite=True)
+            write_layout(conform(rows, self.added())).write.insertInto(self.name, overwrite=True)
         self.refresh()
 
     def overwrite_from(self, staged: str) -> None:
@@ -172,7 +187,7 @@ class TripTable:
         """
         whole = self.spark.conf.get("spark.sql.files.maxPartitionBytes")
         with session_settings(self.spark, DYNAMIC | {"spark.sql.files.openCostInBytes": whole}):
-            staged_rows(self.spark, staged).write.insertInto(self.name, overwrite=True)
+            staged_rows(self.spark, staged, self.added()).write.insertInto(self.name, overwrite=True)
         self.refresh()
 
     def files(self) -> DataFrame:

@@ -10,7 +10,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators import loads, reports, versions
+from farebox.operators import cleaning, loads, reports, versions
 from farebox.plans import load, maintenance
 from farebox.plans.saved_reports import SavedReport, active_drivers, driver_sketches
 from farebox.sources.load_log import LOG_DDL, LoadLog
@@ -192,3 +192,38 @@ def test_replacing_a_file_leaves_none_of_its_old_rows(spark, env, monkeypatch):
         months = maintenance.replace_file(table, stored_frame(spark, new), FILE, ws)
         assert _rows(table.stored()) == _rows(stored_frame(spark, new + other))
     assert months == [202504, 202506] and month_files(table.rows())[202505] == before[202505]
+
+
+def test_a_column_is_added_and_filled_in_for_matching_positions(spark, env, monkeypatch):
+    ws, _, table = env
+    for part in (trips(V1, [3, 4, 5]), trips(V2, [4]), trips(V2, [4, 6], OTHER)):
+        table.append(stored_frame(spark, part))
+    before, rows = month_files(table.rows()), _rows(table.stored())
+    raw = spark.createDataFrame(
+        [(FILE, 411, 1.25), (FILE, 411, 1.25), (FILE, 412, float("nan")), (FILE, 413, None), (FILE, 311, 0.0), (OTHER.upper(), 611, 5.0), (None, 511, 5.0), (FILE, 9999, 5.0)],
+        "source_file string, source_row bigint, Airport_fee double",
+    )
+    fees = cleaning.raw_measure(raw, "Airport_fee", "airport_fee")
+
+    def stop(staged):
+        raise OSError("made up: the cluster is gone")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(table, "overwrite_from", stop)
+        with pytest.raises(load.RewriteError):
+            maintenance.backfill_column(table, fees, ws)
+    assert _rows(table.stored()) == rows and month_files(table.rows()) == before
+    assert maintenance.backfill_column(table, fees, ws) == [202503, 202504]
+    after = month_files(table.rows())
+    assert _rows(table.stored()) == rows and all(after[m] == before[m] for m in (202505, 202506))
+    filled = lambda: sorted((r._source_file, r._row_index, r.airport_fee) for r in table.rows().where("airport_fee is not null").collect())
+    expected = [(FILE, 311, 0.0), (FILE, 411, 1.25), (FILE, 411, 1.25)]
+    assert filled() == expected
+    assert maintenance.backfill_column(table, fees, ws) == [] and month_files(table.rows()) == after
+    # Later loads, merges and upkeep keep the column.
+    table.append(stored_frame(spark, trips("2025-05-03 00:00:00", [7])))
+    maintenance.replace_file(table, stored_frame(spark, trips(V2, [4], OTHER)), OTHER, ws)
+    maintenance.sort_table(table, ws)
+    assert filled() == expected
+    load.merge_latest(table, stored_frame(spark, trips("2025-05-03 00:00:00", [4], drivers=[2])), ws)
+    assert filled() == [(FILE, 311, 0.0), (FILE, 411, 1.25)]  # one version of the repeated key stays

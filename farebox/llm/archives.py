@@ -127,8 +127,14 @@ def read_records(stream, piece: int = 1 << 20) -> Iterator[Record]:
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
-    """A compression dictionary from a bounded sample; empty for tables too small to train on."""
-    sample = pages.where("html != ''").select(F.xxhash64("page_id").alias("draw"), F.substring("html", 1, SAMPLE_CHARS).alias("html"))
+    """A compression dictionary from a bounded sample; empty for tables too small to train on.
+
+    A threshold on the pages' hashes leaves about twice ``SAMPLE_PAGES`` of them over all tasks, of which the first are taken.
+    """
+    draw = F.xxhash64("page_id", "url")
+    share = min(1.0, 2 * SAMPLE_PAGES / max(1, pages.count()))
+    drawn = pages.where(F.pmod(draw, F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
+    sample = drawn.where("html != ''").select(draw.alias("draw"), F.substring("html", 1, SAMPLE_CHARS).alias("html"))
     texts = [row.html.encode() for row in sample.orderBy("draw", "html").limit(SAMPLE_PAGES).collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes() if len(texts) >= 50 else b""

@@ -8,12 +8,12 @@ perspective. All work is done by built-in functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.tables import read_table
 
-#: Turn numbers that one training text covers; longer conversations go on in further parts.
+#: Turn numbers that one row covers; the text of longer conversations goes on in further rows.
 PART_TURNS = 256
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -43,16 +43,16 @@ def _segments(messages: Column, speaker: Column) -> Column:
 
 
 def speaker_perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """One row per conversation part and speaker, from rows of (conv_id, turn, role, text).
+    """Each conversation as each speaker's training text, from rows of (conv_id, turn, role, text).
 
-    Returns ``conv_id``, ``part``, ``speaker``, ``n_messages``, ``rendered`` and
-    ``train_spans``: the half-open character ranges of ``rendered`` that the
-    speaker said (with the end marker), which the loss counts.
+    Returns ``conv_id``, ``part``, ``speaker``, ``n_messages``, ``begin``, ``rendered`` and
+    ``train_spans``: the half-open character ranges that the speaker said (with the
+    end marker), which the loss counts.
 
-    A part covers ``part_turns`` turn numbers, so that no row grows without bound.
-    Every part has a row for each speaker of the whole conversation, also for those
-    silent in it, and begins with the system messages of earlier parts;
-    ``n_messages`` doesn't count these. Other messages of earlier parts are not repeated.
+    A long text is stored in several rows, so that none grows without bound: a part covers
+    ``part_turns`` turn numbers. The parts of a speaker, joined in order, are the same text as the conversation rendered
+    whole. ``begin`` is the part's place in it, and ``train_spans`` count from the start of the whole text.
+    Every part has a row for each speaker of the conversation, also for those silent in it.
     Messages are ordered by turn, then speaker, then text; exact repeats of a
     message count once. A null role is the speaker 'unknown', a null text is
     empty. Messages without a turn form a part of their own (part null) after all others, and
@@ -69,23 +69,26 @@ def speaker_perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> D
     # Only conversations that go beyond the first part need more than their own part.
     long = messages.where("conv_id is not null").where(F.col("turn").isNull() | (F.col("turn") < 0) | (F.col("turn") >= part_turns)).select("conv_id").distinct()
     system = F.col("message.speaker") == "system"
-    whole = said.join(long, "conv_id", "left_semi").groupBy("conv_id").agg(
-        F.collect_set(F.when(~system, F.col("message.speaker"))).alias("all_speakers"),
-        F.array_sort(F.collect_set(F.when(system, F.struct("part", "message")))).alias("instructions"),
+    everybody = said.join(long, "conv_id", "left_semi").where(~system).groupBy("conv_id").agg(F.collect_set("message.speaker").alias("speakers"))
+    lengths = parts.join(everybody, "conv_id").select("conv_id", "part", "messages", F.explode("speakers").alias("speaker")).select(
+        "conv_id", "part", "speaker", F.length(F.array_join(_segments(F.col("messages"), F.col("speaker"))["text"], "")).cast("bigint").alias("length")
     )
-    parts = parts.join(whole, "conv_id", "left")
-    earlier = F.filter("instructions", lambda s: s["part"].isNotNull() & (F.col("part").isNull() | (s["part"] < F.col("part"))))
-    speakers = F.coalesce("all_speakers", F.array_distinct(F.filter(F.col("messages.speaker"), lambda s: s != "system")))
-    shown = F.concat(F.coalesce(F.transform(earlier, lambda s: s["message"]), F.array()), F.col("messages"))
-    views = parts.withColumn("shown", shown).withColumn("speaker", F.explode(speakers)).withColumn("segments", _segments(F.col("shown"), F.col("speaker")))
+    before = Window.partitionBy("conv_id", "speaker").orderBy(F.col("part").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    begins = lengths.withColumn("begin", F.coalesce(F.sum("length").over(before), F.lit(0).cast("bigint")))
+    begins = begins.groupBy("conv_id", "part").agg(F.collect_list(F.struct("speaker", "begin")).alias("places")).select(F.col("conv_id").alias("of"), F.col("part").alias("of_part"), "places")
+    parts = parts.join(begins, (F.col("conv_id") == F.col("of")) & F.col("part").eqNullSafe(F.col("of_part")), "left")
+    own = F.array_distinct(F.filter(F.col("messages.speaker"), lambda s: s != "system"))
+    places = F.coalesce("places", F.transform(own, lambda s: F.struct(s.alias("speaker"), F.lit(0).cast("bigint").alias("begin"))))
+    views = parts.withColumn("place", F.explode(places)).select("conv_id", "part", "messages", "place.speaker", "place.begin")
+    views = views.withColumn("segments", _segments(F.col("messages"), F.col("speaker")))
     ends = F.aggregate(
-        F.transform("segments", lambda s: F.length(s["text"])),
-        F.array(F.lit(0)),
+        F.transform("segments", lambda s: F.length(s["text"]).cast("bigint")),
+        F.array(F.col("begin")),
         lambda sums, length: F.concat(sums, F.array(F.element_at(sums, -1) + length)),
     )
     spans = F.transform("segments", lambda s, i: F.when(s["train"], F.struct(F.get("ends", i).alias("begin"), F.get("ends", i + 1).alias("end"))))
     return views.withColumn("ends", ends).select(
-        "conv_id", "part", "speaker", F.size("messages").alias("n_messages"),
+        "conv_id", "part", "speaker", F.size("messages").alias("n_messages"), "begin",
         F.array_join("segments.text", "").alias("rendered"), F.filter(spans, lambda s: s.isNotNull()).alias("train_spans"),
     )
 

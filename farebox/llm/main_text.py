@@ -57,36 +57,90 @@ EXAMPLES = """
 -1 6 0 30 0 40 0 0
 -1 25 0 25 0 25 0 0
 -1 300 2 10 0 5 0 0
+-1 8 0 40 0 2 100 0
+-1 60 0 0 0 0 0 0
+-1 7 100 0 0 60 0 0
+-1 9 100 1 100 45 0 0
+-1 6 100 1 100 35 0 0
+-1 8 100 0 0 50 0 0
+-1 12 100 2 100 80 0 0
+-1 10 100 3 100 40 0 0
 0 1 100 0 0 2 100 0
+0 1 100 0 0 6 0 0
+0 1 100 1 100 50 0 0
+0 2 100 0 0 45 0 0
+0 2 100 1 100 60 0 0
 0 3 100 2 100 3 100 0
 0 2 100 60 0 3 100 0
+0 1 100 40 0 0 0 0
+0 2 100 8 0 0 0 0
 0 12 90 40 0 12 95 0
+0 9 100 7 100 45 0 0
 0 6 60 4 100 5 80 0
+0 8 70 7 50 6 60 0
+0 7 100 0 0 60 0 1
+0 4 100 0 0 70 0 1
+0 3 100 0 0 55 0 1
+0 9 100 1 100 45 0 1
 0 4 0 3 100 2 100 0
+0 3 0 2 100 1 100 0
 0 3 0 2 100 0 0 0
-0 5 20 0 0 4 100 0
-0 8 50 7 50 6 60 0
+0 5 0 1 100 0 0 0
+0 4 0 1 100 0 0 0
+0 3 0 1 100 1 100 0
 0 7 0 90 0 0 0 1
+0 3 0 60 0 1 100 1
+0 6 0 45 0 2 100 1
+0 4 0 1 0 1 100 1
+0 3 0 2 0 2 100 1
+0 3 0 2 0 0 0 1
+0 4 0 1 0 0 0 1
 0 8 0 3 100 70 0 1
+0 2 0 1 100 40 0 1
+0 3 0 1 100 38 0 1
+0 4 0 2 100 55 0 1
+0 5 0 1 100 14 0 1
+0 2 0 1 100 10 0 1
+0 12 0 2 100 9 0 1
+0 15 0 2 100 0 0 1
+0 18 0 1 100 1 100 1
 0 5 0 0 0 45 0 1
 0 20 0 5 0 60 0 1
 0 35 5 40 0 50 0 1
 0 60 10 4 100 80 3 1
 0 150 0 90 0 20 0 1
 0 80 0 60 0 3 100 1
+0 50 0 3 100 2 100 1
+0 70 0 1 100 0 0 1
 0 15 0 40 0 35 0 1
 0 25 15 30 5 45 0 1
+0 14 40 40 0 35 0 1
 1 1 0 50 0 60 0 1
 1 3 0 1 100 40 0 1
 1 7 0 6 100 90 0 1
-1 12 100 50 0 50 0 1
+1 12 100 50 0 50 0 0
+1 2 100 30 0 3 100 0
+1 1 100 0 0 40 0 0
+1 2 100 1 100 60 0 0
+1 8 100 40 0 4 100 0
+1 4 100 8 100 1 100 0
+1 1 100 4 100 14 20 0
+1 7 100 9 100 60 0 0
+1 6 90 5 100 0 0 0
+1 8 100 0 0 50 0 1
+1 4 100 0 0 60 0 1
+1 3 100 0 0 50 0 1
+1 6 100 1 100 35 0 1
 1 40 0 7 0 80 0 1
 1 90 8 40 0 9 0 1
+1 14 40 1 100 50 0 1
+1 10 45 40 0 50 0 1
 1 200 0 90 0 12 0 1
 1 2 0 80 0 8 0 1
-1 5 60 0 0 5 60 1
+1 3 0 50 0 2 100 1
+1 4 0 2 100 1 100 1
+1 5 0 6 100 0 0 1
 1 500 0 0 0 0 0 1
-1 4 100 3 100 4 100 1
 """
 
 

@@ -35,17 +35,29 @@ def test_each_speaker_gets_a_perspective(spark):
     assert dialogues.speaker_perspectives(chats.limit(0)).collect() == []
 
 
-def test_later_parts_keep_instructions_and_silent_speakers(spark):
-    # A made-up chat in which one person falls silent.
-    rows = [(1, 0, "system", "Be kind."), (1, 1, "ana", "Hi"), (1, 2, "bob", "Hello"), (1, 5, "ana", "Still there?"), (1, 6, "system", "Be brief."), (1, 9, "ana", "Bye"), (2, 0, "eve", "Hm")]
-    chats = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
-    found = {(r.conv_id, r.part, r.speaker): r for r in dialogues.speaker_perspectives(chats, part_turns=4).collect()}
-    assert set(found) == {(1, part, speaker) for part in range(3) for speaker in ("ana", "bob")} | {(2, 0, "eve")}
-    rules = [f"<|im_start|>system\n{text}<|im_end|>\n" for text in ("Be kind.", "Be brief.")]
-    assert found[1, 1, "bob"].rendered == f"{rules[0]}<|im_start|>user name=ana\nStill there?<|im_end|>\n{rules[1]}"
-    last = found[1, 2, "ana"]
-    assert last.rendered == f"{''.join(rules)}<|im_start|>assistant\nBye<|im_end|>\n" and last.n_messages == 1
-    assert [last.rendered[a:b] for a, b in last.train_spans] == ["Bye<|im_end|>\n"] and found[1, 2, "bob"].train_spans == []
+def test_parts_of_long_dialogues_make_up_the_whole(spark):
+    # Made-up chats: one of 600 turns in which some people are silent for long, one with messages without a turn.
+    draw = random.Random(13)
+    rows = [(1, i, "system" if i % 250 == 0 else "eve" if i == 3 else draw.choice(["ana", "bob"]), words(draw, draw.randrange(6))) for i in range(600)]
+    rows += [(2, 0, "ana", "Hi"), (2, None, "bob", "Lost"), (2, -1, "system", "Be kind."), (3, 0, "eve", "Hm"), (4, 5, "ana", "x" * 300_000)]
+    chats = spark.createDataFrame([(*r, "clash", 1) for r in rows], "conv_id bigint, turn bigint, role string, text string, speaker string, part int")
+
+    def texts(part_turns):
+        found = {}
+        in_order = sorted(dialogues.speaker_perspectives(chats, part_turns).collect(), key=lambda r: (r.part is None, r.part))
+        for r in in_order:
+            text, spans = found.get((r.conv_id, r.speaker), ("", []))
+            assert r.begin == len(text)
+            found[r.conv_id, r.speaker] = text + r.rendered, spans + [tuple(s) for s in r.train_spans]
+        return found, len(in_order)
+
+    (whole, n_whole), (split, n_split) = texts(10_000), texts(64)
+    assert n_whole == 3 + 2 * 3 + 1 + 1 and n_split == 3 * 10 + 2 * 3 + 1 + 1
+    assert set(whole) == {(1, "ana"), (1, "bob"), (1, "eve"), (2, "ana"), (2, "bob"), (3, "eve"), (4, "ana")}
+    assert split == whole
+    for speaker in ("ana", "bob", "eve"):
+        text, spans = whole[1, speaker]
+        assert [text[a:b] for a, b in spans] == [f"{t}<|im_end|>\n" for c, _, who, t in rows if (c, who) == (1, speaker)]
 
 
 def test_quality_is_learned_and_carries_other_columns(spark):
@@ -111,6 +123,27 @@ def test_main_text_within_layout_wrappers_and_after_an_open_head():
     assert main_text.main_text(f"<article><p>{text}</p></article>{comments}") == text
 
 
+def test_main_text_without_marked_regions():
+    # Made-up pages: links of a menu, to other stories and at the end, none of them in an element that says so.
+    text = "The river rose again last night and " * 6 + "fell."
+    assert main_text.main_text(f"<body><p><a href=/>News</a></p><h1>The river</h1><p>{text}</p><p>It was late.</p><p><a href=/c>Contact</a></p>") == f"The river\n\n{text}\n\nIt was late."
+    assert main_text.main_text(f"<body><nav><a href=/>All the news of this town</a></nav><p>{text}</p><p><a href=/c>Contact</a></p><p>(c) Us</p>") == text
+    assert main_text.main_text(f"<article><h1><a href=/r>The river rises again</a></h1><p>{text}</p></article>") == f"The river rises again\n\n{text}"
+    assert main_text.main_text(f"<body><p>{text}</p><p>Yes.</p><p>It was late.</p><p><a href=/c>Contact</a></p><p>(c) Us</p>") == f"{text}\n\nYes.\n\nIt was late."
+    stories = "<ul><li><a href=/1>Ten bridges that you should see this year</a></li><li><a href=/2>Why rain is wet</a></li><li><a href=/3>Boats</a></li></ul>"
+    for around in ("article", "main", "div"):
+        assert main_text.main_text(f"<body><{around}><h1>The river</h1><p>{text}</p>{stories}<p>See <a href=/4>our map of the town</a> for all the roads that are closed.</p><p>{text}</p></{around}>") == (
+            f"The river\n\n{text}\n\nSee our map of the town for all the roads that are closed.\n\n{text}"
+        )
+
+
+def test_main_text_of_null_empty_and_very_long_pages(spark):
+    long = " ".join(["word"] * 200_000)
+    pages = spark.createDataFrame([(1, "u", f"<p>{long}</p>", "clash")], "page_id bigint, url string, html string, text string")
+    assert [r.text for r in main_text.extract_main_text(pages).collect()] == [long]
+    assert main_text.extract_main_text(pages.limit(0)).collect() == []
+
+
 def test_main_text_of_null_pages(spark):
     rows = spark.createDataFrame([(1, None, None), (None, "u", "<p>" + "word " * 30)], "page_id bigint, url string, html string")
     assert {(r.page_id, r.n_chars) for r in main_text.extract_main_text(rows).collect()} == {(1, 0), (None, 149)}

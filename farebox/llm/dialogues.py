@@ -65,18 +65,18 @@ def speaker_perspectives(messages: DataFrame, part_turns: int = PART_TURNS) -> D
         F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text")).alias("alone"),
         F.struct(F.col("turn"), F.coalesce("role", F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")).alias("message"),
     )
-    parts = said.groupBy("conv_id", "part", "alone").agg(F.array_sort(F.collect_set("message")).alias("messages"))
+    in_parts = lambda rows: rows.groupBy("conv_id", "part", "alone").agg(F.array_sort(F.collect_set("message")).alias("messages"))
     # Only conversations that go beyond the first part need more than their own part.
     long = messages.where("conv_id is not null").where(F.col("turn").isNull() | (F.col("turn") < 0) | (F.col("turn") >= part_turns)).select("conv_id").distinct()
-    system = F.col("message.speaker") == "system"
-    everybody = said.join(long, "conv_id", "left_semi").where(~system).groupBy("conv_id").agg(F.collect_set("message.speaker").alias("speakers"))
-    lengths = parts.join(everybody, "conv_id").select("conv_id", "part", "messages", F.explode("speakers").alias("speaker")).select(
+    long_said = said.join(long, "conv_id", "left_semi")
+    everybody = long_said.where("message.speaker != 'system'").groupBy("conv_id").agg(F.collect_set("message.speaker").alias("speakers"))
+    lengths = in_parts(long_said).join(everybody, "conv_id").select("conv_id", "part", "messages", F.explode("speakers").alias("speaker")).select(
         "conv_id", "part", "speaker", F.length(F.array_join(_segments(F.col("messages"), F.col("speaker"))["text"], "")).cast("bigint").alias("length")
     )
     before = Window.partitionBy("conv_id", "speaker").orderBy(F.col("part").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     begins = lengths.withColumn("begin", F.coalesce(F.sum("length").over(before), F.lit(0).cast("bigint")))
     begins = begins.groupBy("conv_id", "part").agg(F.collect_list(F.struct("speaker", "begin")).alias("places")).select(F.col("conv_id").alias("of"), F.col("part").alias("of_part"), "places")
-    parts = parts.join(begins, (F.col("conv_id") == F.col("of")) & F.col("part").eqNullSafe(F.col("of_part")), "left")
+    parts = in_parts(said).join(begins, (F.col("conv_id") == F.col("of")) & F.col("part").eqNullSafe(F.col("of_part")), "left")
     own = F.array_distinct(F.filter(F.col("messages.speaker"), lambda s: s != "system"))
     places = F.coalesce("places", F.transform(own, lambda s: F.struct(s.alias("speaker"), F.lit(0).cast("bigint").alias("begin"))))
     views = parts.withColumn("place", F.explode(places)).select("conv_id", "part", "messages", "place.speaker", "place.begin")

@@ -1,21 +1,16 @@
 """Exact join of texts whose word shingles have a Jaccard similarity of at least 0.8.
 
-Jaccard distance is a metric on sets, so the join works by pivots, regions and
-windows. Whole documents are useless as pivots: unrelated texts are all at
-distance 1 from each other, and no window excludes anything. The pivots are
-therefore the smallest sets there are, single shingles. A text is nearer than 1
-only to the shingles that it holds, and its region is that of the first of them
-in one fixed order. A text within the linking distance can lack only a bounded
-number of those first shingles; the window copies each text into the regions of
-just so many. Every linked pair then meets in at least one region.
+The join filters by prefixes. All shingles have one fixed order. Two linked
+texts can lack only a bounded number of each other's first shingles in it, so each text is
+filed under just so many of its own, and every linked pair meets under at least one of them: in a region.
+The order puts shingles that many texts share last, so that common passages
+open few regions.
 
 Regions are joined in two passes. The first compares each text with a few
 neighbours and merges what is linked; the second takes the regions that still
 hold several groups and compares the members of different groups, all of them.
 Texts that stay outside a large group are compared with its members in blocks,
 which yield links and never a row for each pair.
-The order puts shingles that many texts share last, so that common passages
-open few regions.
 """
 
 from __future__ import annotations
@@ -29,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
-from farebox.llm.tables import Steps, read_table
+from farebox.llm.tables import Steps, read_table, with_value_of_key
 from farebox.llm.words import chunks, mix, shingles, split_words
 
 SHINGLE_WORDS = 5
@@ -275,11 +270,17 @@ def near_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     named = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
     between = join.second_pass(groups).join(named("a"), "a", "left").join(named("b"), "b", "left")
     merged = connected_components(between.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")), join.steps)
-    grouped = join.members.join(groups.withColumnRenamed("node", "text_set"), "text_set", "left").withColumn("node", F.coalesce("component", "text_set"))
-    grouped = grouped.drop("component").join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = grouped.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
-    alone = F.col("n_shingles") == 0
-    return grouped.join(names, "component", "left").select("doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
+    # Groups are named over distinct texts; the names reach the rows, copies included, at the end.
+    full = join.members.where("n_shingles > 0")
+    sets = full.groupBy("text_set").agg(F.min("doc_id").alias("least")).join(groups.withColumnRenamed("node", "text_set"), "text_set", "left")
+    sets = join.steps.save(sets.withColumn("component", F.coalesce("component", "text_set")), "grouped")
+    parts = sets.groupBy("component").agg(F.min("least").alias("least")).join(merged.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+    parts = join.steps.save(parts.withColumn("whole", F.coalesce("whole", "component")), "parts")
+    names = parts.groupBy("whole").agg(F.min("least").alias("component_id"))
+    part_names = join.steps.save(with_value_of_key(parts.select("component", "whole"), names, "whole", join.steps).select("component", "component_id"), "names")
+    set_names = join.steps.save(with_value_of_key(sets.select("text_set", "component"), part_names, "component", join.steps).select("text_set", "component_id"), "names")
+    named = with_value_of_key(full, set_names, "text_set", join.steps).select("doc_id", "n_shingles", "component_id")
+    return named.union(join.members.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import farebox
 from farebox.sources.workspace import Workspace
@@ -63,3 +64,19 @@ class Steps:
         """Delete steps that no later result reads."""
         for rows in saved:
             self.workspace.remove(rows.saved_path)
+
+
+#: Keys that hold more than one row in so many are joined by broadcast: always fewer keys than this.
+HOT_KEYS = 1_000
+
+
+def with_value_of_key(rows: DataFrame, values: DataFrame, key: str, steps: Steps) -> DataFrame:
+    """``rows`` with the columns of ``values``, which has one row for every key of theirs.
+
+    A shuffle would send all rows of a frequent key to one task. The values of such keys are broadcast instead.
+    """
+    least = rows.count() / HOT_KEYS
+    frequent = rows.groupBy(key).count().where(F.col("count") > max(1, least)).select(key)
+    hot = F.broadcast(steps.save(values.join(frequent, key), "frequent"))
+    others = rows.join(hot.select(key), key, "left_anti").join(values, key)
+    return rows.join(hot, key).unionByName(others)

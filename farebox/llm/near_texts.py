@@ -95,6 +95,11 @@ def _lateness(bins: DataFrame) -> np.ndarray:
     return np.where(excess < 1, 0, 1 + np.minimum(61, 2 * np.log2(np.maximum(excess, 1)))).astype(np.uint8)
 
 
+def first_shingles(n):
+    """How many first shingles, in any one order, a set of ``n`` is filed under to meet all smaller sets that it links with, and all larger ones."""
+    return n - -(-4 * n // 5) + 1, n - -(-8 * n // 9) + 1
+
+
 def _entries(lateness) -> callable:
     """The regions that each text enters: ``near`` marks those that it enters as the smaller of a pair too."""
 
@@ -107,7 +112,7 @@ def _entries(lateness) -> callable:
                     n = len(tokens)
                     if not n:
                         continue
-                    as_larger, as_smaller = n - -(-4 * n // 5) + 1, n - -(-8 * n // 9) + 1
+                    as_larger, as_smaller = first_shingles(n)
                     order = np.sort((mix(tokens) >> np.uint64(6)) | late[_bins(tokens)])[:as_larger]
                     regions.append(order), keys.append(np.full(len(order), _set_id(tokens)))
                     sizes.append(np.full(len(order), n)), near.append(np.arange(len(order)) < as_smaller)
@@ -252,6 +257,17 @@ class _Join:
         return self.steps.save(both.groupBy("component", "ask", "member").applyInArrow(_linked_to_block, "a bigint, b bigint"), "links")
 
 
+def linked_sets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shingle set (``text_set``) of each of some texts (doc_id, text), and the ``component`` of each set that has links.
+
+    For texts without many copies; ``near_text_groups`` names the groups of any.
+    """
+    join = _Join(texts)
+    near = join.first_pass()
+    links = near.union(join.second_pass(connected_components(near, join.steps)))
+    return join.members.select("doc_id", "text_set"), connected_components(links, join.steps).withColumnRenamed("node", "text_set")
+
+
 def near_text_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", bands=None) -> DataFrame:
     """Group texts that links join: a link is a Jaccard similarity of 5-word shingles of 0.8 or more.
 

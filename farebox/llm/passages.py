@@ -1,14 +1,13 @@
-"""Find passages that several documents share, by MinHash banding of paragraphs.
+"""Find passages that several documents share, by the least hashes of their paragraphs.
 
 Copied passages often begin and end within a line, so a paragraph here doesn't
 depend on line breaks: texts are cut before the words whose hash is the least
 among their neighbours. A copy is cut at the same words wherever it stands.
 
-Most paragraphs occur once. So only the band keys of all paragraphs are shuffled at first, and
-texts are fetched only of paragraphs that share a key with another document. The distinct texts
-among them are dealt to bands by their least hashes, and sorted within a band by the next ones, which
-brings like texts side by side. Each is compared with the one before it, by exact Jaccard similarity, so
-a common line in many different paragraphs costs a comparison for each and not for each pair.
+Most paragraphs occur once. So only keys of all paragraphs are shuffled at first, the least hashes
+of their shingles: so many that two paragraphs with a Jaccard similarity of at least 0.8 always share one.
+Texts are fetched only of paragraphs that share a key with another one, and the distinct texts among them
+are joined exactly.
 Linked texts form groups, and neighbouring repeated paragraphs of a document make up a passage.
 """
 
@@ -22,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.components import connected_components
-from farebox.llm.near_texts import SHINGLE_WORDS, _distinct, _linked, _set_id
+from farebox.llm.near_texts import SHINGLE_WORDS, first_shingles, linked_sets
 from farebox.llm.tables import Steps, read_table
 from farebox.llm.words import Words, chunks, mix, shingles, split_words
 
@@ -37,22 +35,17 @@ LEAST_WORDS = 20
 #: Words between two repeated paragraphs of one passage, such as a paragraph in which a word was changed.
 GAP_WORDS = 24
 
-#: Keys by which paragraphs find out that others may be alike: the least hashes of their shingles in
-#: several orders. Equal ones share all, a pair with similarity 0.8 shares one with a probability of 1 - 0.2**2 = 0.96.
-KEYS = 2
+#: Bits of a key. Different shingles with the same key only cause a needless comparison.
+KEY_BITS = 40
 
-#: Bands and the minima in each, for the comparison of distinct texts. A pair with similarity 0.8
-#: collides with a probability of 1 - (1 - 0.8**2)**5 = 0.994.
-BANDS, BAND_ROWS = 5, 2
-
-_SEEDS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+_SEED = mix(np.array([0xD6E8FEB86659FD93], dtype=np.uint64))[0]
 
 
 def cut(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, first word and end of every paragraph."""
     counts = np.diff(words.starts)
     text = np.repeat(np.arange(len(words)), counts)
-    own = mix(words.hashes ^ _SEEDS[0])
+    own = mix(words.hashes ^ _SEED)
     # A gap before each text keeps its cuts independent of the texts around it.
     at = np.arange(len(own)) + NEIGHBOURS * (text + 1)
     padded = np.full(len(own) + NEIGHBOURS * (len(words) + 2), np.iinfo(np.uint64).max)
@@ -73,6 +66,21 @@ def _numbered(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarra
     return words, text[long], number[long], first[long], end[long]
 
 
+def _least(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the paragraphs whose shingles are ``hashes[begin:end]``, and which paragraph each is of."""
+    counts = end - begin
+    owner = np.repeat(np.arange(len(counts)), counts)
+    own = mix(hashes[np.arange(len(owner)) + np.repeat(begin - np.cumsum(counts) + counts, counts)])
+    # One sort of whole numbers: the paragraph in the upper bits, 40 bits of the hash below.
+    own = np.sort((owner.astype(np.uint64) << np.uint64(KEY_BITS)) | (own >> np.uint64(64 - KEY_BITS)))
+    own = own[np.append(True, own[1:] != own[:-1])]
+    owner = (own >> np.uint64(KEY_BITS)).astype(np.int64)
+    distinct = np.bincount(owner, minlength=len(counts))
+    rank = np.arange(len(own)) - (np.cumsum(distinct) - distinct)[owner]
+    least = rank < first_shingles(distinct)[0][owner]
+    return own[least] & np.uint64((1 << KEY_BITS) - 1), owner[least]
+
+
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high in chunks(batch.column(1)):
@@ -81,10 +89,12 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             hashes, starts = shingles(words, SHINGLE_WORDS)
             begin = starts[text] + first - words.starts[text]
-            spans = np.stack([begin, begin + end - first - SHINGLE_WORDS + 1], axis=1).ravel()
-            least = [np.minimum.reduceat(np.append(mix(hashes ^ seed), np.uint64(0)), spans)[::2] for seed in _SEEDS[:KEYS]]
-            doc_ids = batch.column(0).slice(low, high - low).take(pa.array(np.tile(text, KEYS)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(least).view(np.int64)), doc_ids, pa.array(np.tile(number, KEYS))], ["key", "doc_id", "number"])
+            stop = begin + end - first - SHINGLE_WORDS + 1
+            for some in range(0, len(text), 1 << (64 - KEY_BITS)):
+                part = slice(some, some + (1 << (64 - KEY_BITS)))
+                keys, owner = _least(hashes, begin[part], stop[part])
+                doc_ids = batch.column(0).slice(low, high - low).take(pa.array(text[part][owner]))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), doc_ids, pa.array(number[part][owner])], ["key", "doc_id", "number"])
 
 
 def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,39 +117,18 @@ def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(text)), *map(pa.array, columns), texts], names)
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle set of each text, its id and its least hashes in all orders."""
-    for batch in batches:
-        for first, _, sets in _distinct(batch.column(1)):
-            starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]]).astype(np.int64)
-            tokens = np.concatenate(sets)
-            least = np.stack([np.minimum.reduceat(mix(tokens ^ seed), starts) for seed in _SEEDS], axis=1)
-            signature = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * len(_SEEDS)), pa.array(least.ravel().view(np.int64)))
-            columns = [batch.column(0).slice(first, len(sets)), pa.array([_set_id(s) for s in sets]), pa.array([s.tobytes() for s in sets]), signature]
-            yield pa.RecordBatch.from_arrays(columns, ["content", "text_set", "tokens", "least"])
-
-
-def _groups(texts: DataFrame, steps: Steps) -> DataFrame:
-    """``group_id`` of each distinct text (content, text), each of which has a shingle at least."""
-    signed = steps.save(texts.select("content", "text").mapInArrow(_signed, "content bigint, text_set bigint, tokens binary, least array<bigint>"), "signed")
-    sets = signed.groupBy("text_set").agg(F.any_value("tokens").alias("tokens"), F.any_value("least").alias("least"))
-    # A band's order is that of the next band's hashes.
-    band = lambda k: F.xxhash64(F.lit(k), *[F.col("least")[k * BAND_ROWS + i] for i in range(BAND_ROWS)])
-    then = lambda k: [F.col("least")[(k + 1) % BANDS * BAND_ROWS + i].alias(f"then_{i}") for i in range(BAND_ROWS)]
-    entries = sets.select("text_set", F.inline(F.array(*[F.struct(band(k).alias("region"), *then(k)) for k in range(BANDS)])))
-    in_order = Window.partitionBy("region").orderBy(*[f"then_{i}" for i in range(BAND_ROWS)], "text_set")
-    pairs = entries.select(F.col("text_set").alias("a"), F.lag("text_set").over(in_order).alias("b")).where("b is not null")
-    side = lambda name: sets.select(F.col("text_set").alias(name), F.col("tokens").alias(f"tokens_{name}"))
-    pairs = steps.save(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    links = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_linked, "a bigint, b bigint")
-    joined = connected_components(links, steps).withColumnRenamed("node", "text_set")
-    return signed.select("content", "text_set").join(joined, "text_set", "left").select("content", F.coalesce("component", "text_set").alias("group_id"))
+def _groups(texts: DataFrame) -> DataFrame:
+    """``group_id`` of each distinct text (content, text): the same for all that links join."""
+    sets, components = linked_sets(texts.select(F.col("content").alias("doc_id"), "text"))
+    return sets.join(components, "text_set", "left").select(F.col("doc_id").alias("content"), F.coalesce("component", "text_set").alias("group_id"))
 
 
 def _colliding(docs: DataFrame, steps: Steps) -> DataFrame:
-    """The paragraphs, with their texts, that share a key with a paragraph of another document."""
+    """The paragraphs, with their texts, that share a key with another paragraph."""
     keys = docs.mapInArrow(_keys, "key bigint, doc_id bigint, number bigint")
-    shared = steps.save(keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last").select("key"), "keys")
+    # Links within a document count too: they can join a paragraph to a group of others.
+    place = F.xxhash64("doc_id", "number")
+    shared = steps.save(keys.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("key"), "keys")
     wanted = steps.save(keys.join(shared, "key").groupBy("doc_id").agg(F.collect_set("number").alias("numbers")), "wanted")
     # As words are compared: white space and the case of A-Z don't matter.
     plain = F.translate(F.regexp_replace("text", "[ \\t-\\r]+", " "), ascii_uppercase, ascii_lowercase)
@@ -161,7 +150,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
     kept = _colliding(docs, steps)
     texts = steps.save(kept.groupBy("content").agg(F.any_value("text").alias("text"), (F.min("doc_id") != F.max("doc_id")).alias("equal")), "texts")
-    placed = steps.save(kept.drop("text").join(_groups(texts, steps).join(texts.select("content", "equal"), "content"), "content"), "grouped")
+    placed = steps.save(kept.drop("text").join(_groups(texts).join(texts.select("content", "equal"), "content"), "content"), "grouped")
     shared = placed.groupBy("group_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last").drop("last")
     in_text = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
     reached = F.max("end_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))

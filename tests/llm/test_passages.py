@@ -2,9 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
+from farebox.llm import passages
 from farebox.llm.passages import repeated_passages
+from farebox.llm.words import mix, split_words
 
 
 def words(draw, n):
@@ -52,3 +55,19 @@ def test_places_and_odd_rows(spark):
         assert text.lower() in passage and len(text.split()) == found[i].n_words >= 50
     assert found[1].group_id == found[2].group_id
     assert repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_every_pair_at_the_least_similarity_is_linked(spark):
+    draw = random.Random(7)
+    rows, pairs = [], 300
+    for i in range(pairs):
+        # In the order of the hashes that make cuts, a text is a single paragraph.
+        drawn = words(draw, 29)
+        hashes = mix(split_words(pa.array(drawn)).hashes ^ passages._SEED)
+        text = [drawn[k] for k in hashes.argsort()]
+        rows += [(2 * i, " ".join(text[:24])), (2 * i + 1, " ".join(text))]  # 20 of 25 shingles in common
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.removed) for r in found) == [(i, 29 if i % 2 else 24, i % 2 == 1) for i in range(2 * pairs)]
+    assert len({r.group_id for r in found}) == pairs
+    groups = {r.doc_id: r.group_id for r in found}
+    assert all(groups[2 * i] == groups[2 * i + 1] for i in range(pairs))

@@ -78,12 +78,17 @@ class RunTimes:
 
 def _append_batch(table: TripTable, load_ts: dt.datetime, rejected: RejectedFiles | None):
     def run(batch: DataFrame, batch_id: int) -> None:
-        if rejected is not None:
-            bad = {r.source_file: (r.bad_rows, r.error_message) for r in quality.refused_files(batch).collect()}
-            if bad:
-                rejected.add(bad)
-                batch = batch.where(~F.col("source_file").isin(list(bad)))
-        table.append(to_table_rows(cleaning.present_trips(batch), load_ts))
+        # One task reads a large part of a file, or all of it. So files are read once, and all tasks share the checks and the cleaning.
+        kept = batch = batch.repartition("source_row").persist()
+        try:
+            if rejected is not None:
+                bad = {r.source_file: (r.bad_rows, r.error_message) for r in quality.refused_files(batch).collect()}
+                if bad:
+                    rejected.add(bad)
+                    batch = batch.where(~F.col("source_file").isin(list(bad)))
+            table.append(to_table_rows(cleaning.present_trips(batch), load_ts))
+        finally:
+            kept.unpersist()
 
     return run
 

@@ -36,6 +36,9 @@ LEAST_COMMON = (4, 9)
 #: Shingles are counted in 2**18 bins to find those that many texts share.
 BIN_BITS = 18
 
+#: Tasks hand their counts on in parts of so many bins, so that no task sums those of all bins.
+PART_BINS = 1 << 10
+
 #: Orders in which the first pass looks for neighbours, and texts in a block of the second.
 ORDERS = 16
 BLOCK_TEXTS = 512
@@ -67,8 +70,8 @@ def _bins(tokens: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, identity and sample of each text's set; at the end a row with the task's counts by bin."""
-    names = ["doc_id", "text_key", "n_shingles", "text_set", "sample", "bins"]
+    """Size, identity and sample of each text's set; at the end the task's counts by bin, in parts."""
+    names = ["doc_id", "text_key", "n_shingles", "text_set", "sample", "first_bin", "bins"]
     counts = np.zeros(1 << BIN_BITS, dtype=np.int64)
     for batch in batches:
         for first, runs, sets in _distinct(batch.column(1)):
@@ -76,11 +79,21 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(first, len(sets)), batch.column(2).slice(first, len(sets)), pa.array(map(len, sets), pa.int64()), pa.array(map(_set_id, sets), pa.int64()),
-                    pa.array(map(_sample, sets), pa.binary()), pa.nulls(len(sets), pa.binary()),
+                    pa.array(map(_sample, sets), pa.binary()), pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.binary()),
                 ],
                 names,
             )
-    yield pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()) for _ in range(4)), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()])], names)
+    parts = range(0, len(counts), PART_BINS)
+    counted = [pa.array(parts, pa.int64()), pa.array([counts[first : first + PART_BINS].tobytes() for first in parts], pa.binary())]
+    yield pa.RecordBatch.from_arrays([*(pa.nulls(len(parts), pa.int64()) for _ in range(4)), pa.nulls(len(parts), pa.binary()), *counted], names)
+
+
+def _summed(rows: pa.Table) -> pa.Table:
+    """The sum of all tasks' counts for one part of the bins."""
+    total = np.zeros(PART_BINS, dtype=np.int64)
+    for part in rows["bins"]:
+        total += np.frombuffer(part.as_buffer(), dtype=np.int64)
+    return pa.table({"first_bin": rows["first_bin"].slice(0, 1), "bins": pa.array([total.tobytes()], pa.binary())})
 
 
 def _lateness(bins: DataFrame) -> np.ndarray:
@@ -89,7 +102,10 @@ def _lateness(bins: DataFrame) -> np.ndarray:
     Any fixed order of the shingles gives all links; this one, from the counts
     of the whole corpus, keeps regions small.
     """
-    counts = bins.select("bins").rdd.map(lambda row: np.frombuffer(row[0], dtype=np.int64)).treeReduce(np.add, depth=3)
+    counts = np.zeros(1 << BIN_BITS, dtype=np.int64)
+    # Summed by the Python workers that the join uses anyway; those of an RDD would be further processes beside them.
+    for first, part in bins.select("first_bin", "bins").groupBy("first_bin").applyInArrow(_summed, "first_bin bigint, bins binary").collect():
+        counts[first : first + PART_BINS] = np.frombuffer(part, dtype=np.int64)
     usual = np.median(counts)
     excess = np.maximum((counts - usual) / (4 * (np.sqrt(usual) + 1)), 0)
     return np.where(excess < 1, 0, 1 + np.minimum(61, 2 * np.log2(np.maximum(excess, 1)))).astype(np.uint8)
@@ -188,7 +204,7 @@ class _Join:
     def __init__(self, texts: DataFrame, bands=None):
         self.texts = texts.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
         self.steps = Steps(texts.sparkSession, "near-texts")
-        schema = "doc_id bigint, text_key bigint, n_shingles bigint, text_set bigint, sample binary, bins binary"
+        schema = "doc_id bigint, text_key bigint, n_shingles bigint, text_set bigint, sample binary, first_bin bigint, bins binary"
         described = self.steps.save(self.texts.mapInArrow(_describe, schema), "texts")
         self.members = described.where("bins is null").select("doc_id", "n_shingles", "text_set")
         self.sets = described.where("n_shingles > 0").groupBy("text_set").agg(

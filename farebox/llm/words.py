@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 #: Texts are hashed in chunks of about this many bytes (one text at least), so
 #: that working memory doesn't follow the size of the Arrow batch.
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 250_000
 
 _SPACES = (0x20, *range(0x09, 0x0E))
 _ODD = np.uint64(0x9E3779B97F4A7C15)

@@ -1,9 +1,11 @@
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 
-from farebox.llm.near_texts import _distinct, _set_id, near_text_groups
+from farebox.llm.near_texts import PART_BINS, _describe, _distinct, _set_id, near_text_groups
 
 
 def expected_groups(rows):
@@ -78,3 +80,23 @@ def test_copied_texts_meet_all_others_of_their_region(spark):
 
     found = near_text_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), bands=one_region).collect()
     assert {r.doc_id: r.component_id for r in found} == expected
+
+
+def test_counts_of_shingles_leave_a_task_in_parts():
+    texts = pa.array([" ".join(f"w{i * j % 997}" for j in range(300)) for i in range(1, 40)])
+    ids = pa.array(range(len(texts)), pa.int64())
+    rows = pa.Table.from_batches(_describe(iter([pa.RecordBatch.from_arrays([ids, texts, ids], ["doc_id", "text", "text_key"])])))
+    parts = [part for part in rows["bins"].to_pylist() if part is not None]
+    assert max(map(len, parts)) <= 8 * PART_BINS
+    assert sum(int(np.frombuffer(part, dtype=np.int64).sum()) for part in parts) == 296 * len(texts)
+
+
+def test_working_memory_stays_small_over_many_texts():
+    texts = pa.array([" ".join(f"word{i * j % 9973}" for j in range(400)) for i in range(1, 1001)])
+    list(_distinct(texts.slice(0, 1)))
+    tracemalloc.start()
+    for _ in _distinct(texts):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10_000_000

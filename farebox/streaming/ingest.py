@@ -31,6 +31,10 @@ from farebox.sources.rejected_files import RejectedFiles
 from farebox.sources.trip_table import TripTable, to_table_rows
 
 
+#: A micro-batch is dealt out in so many parts for each core. More would cost each of its stages time, however few its rows.
+PARTS_PER_CORE = 3
+
+
 def raw_stream(spark: SparkSession, folder: str, raw_schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """A stream of one raw schema's files under ``folder``, with lineage."""
     stream = (
@@ -78,8 +82,9 @@ class RunTimes:
 
 def _append_batch(table: TripTable, load_ts: dt.datetime, rejected: RejectedFiles | None):
     def run(batch: DataFrame, batch_id: int) -> None:
-        # One task reads a large part of a file, or all of it. So files are read once, and all tasks share the checks and the cleaning.
-        kept = batch = batch.repartition("source_row").persist()
+        # One task reads a large part of a file, or all of it. So files are read once, and all cores share the checks and the cleaning.
+        parts = PARTS_PER_CORE * batch.sparkSession.sparkContext.defaultParallelism
+        kept = batch = batch.repartition(parts, "source_row").persist()
         try:
             if rejected is not None:
                 bad = {r.source_file: (r.bad_rows, r.error_message) for r in quality.refused_files(batch).collect()}

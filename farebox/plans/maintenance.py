@@ -11,6 +11,7 @@ writer while it runs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -137,16 +138,21 @@ def backfill_column(table: TripTable, values: DataFrame, workspace: Workspace) -
 
     A narrow join finds the months in which any value changes. Only these are rewritten, from a
     staged copy, so a second run changes nothing and a run that stops midway loses no row.
+    The values are read and grouped once: both joins take them from the executors' disks.
     """
     column = next(field for field in values.schema if field.name not in schema.POSITION)
     table.add_column(column.name, column.dataType.simpleString())
     filled = values.where("_source_file is not null and _row_index is not null").groupBy(*schema.POSITION).agg(F.max(column.name).alias("_value"))
-    changes = table.rows().select(MONTH, *schema.POSITION, column.name).join(filled, schema.POSITION).where(~F.col(column.name).eqNullSafe(F.col("_value")))
-    months = sorted(r[0] for r in changes.select(MONTH).distinct().collect())
-    if months:
-        rows = table.rows().where(F.col(MONTH).isin(months)).join(filled.withColumn("_found", F.lit(True)), schema.POSITION, "left")
-        rows = rows.withColumn(column.name, F.when(F.col("_found"), F.col("_value")).otherwise(F.col(column.name)))
-        rewrite_months(table, rows, workspace, "backfill-staging")
+    filled.persist(StorageLevel.DISK_ONLY)
+    try:
+        changes = table.rows().select(MONTH, *schema.POSITION, column.name).join(filled, schema.POSITION).where(~F.col(column.name).eqNullSafe(F.col("_value")))
+        months = sorted(r[0] for r in changes.select(MONTH).distinct().collect())
+        if months:
+            rows = table.rows().where(F.col(MONTH).isin(months)).join(filled.withColumn("_found", F.lit(True)), schema.POSITION, "left")
+            rows = rows.withColumn(column.name, F.when(F.col("_found"), F.col("_value")).otherwise(F.col(column.name)))
+            rewrite_months(table, rows, workspace, "backfill-staging")
+    finally:
+        filled.unpersist()
     return months
 
 

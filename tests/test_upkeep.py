@@ -227,3 +227,20 @@ def test_a_column_is_added_and_filled_in_for_matching_positions(spark, env, monk
     assert filled() == expected
     load.merge_latest(table, stored_frame(spark, trips("2025-05-03 00:00:00", [4], drivers=[2])), ws)
     assert filled() == [(FILE, 311, 0.0), (FILE, 411, 1.25)]  # one version of the repeated key stays
+
+
+def test_backfill_reads_the_values_once(spark, env):
+    ws, _, table = env
+    table.append(stored_frame(spark, trips(V1, [3, 4])))
+    reads = spark.sparkContext.accumulator(0)
+
+    def noted(value):
+        reads.add(1)
+        return value
+
+    raw = spark.createDataFrame([(FILE, 311, 0.5), (FILE, 412, 1.25), (FILE, 412, 2.5), (FILE, 413, None), (FILE, None, 5.0)], "_source_file string, _row_index bigint, fee float")
+    fees = raw.withColumn("fee", F.udf(noted, "float")("fee"))
+    assert maintenance.backfill_column(table, fees, ws) == [202503, 202504]
+    assert reads.value == 4  # one for each value that has a position
+    assert sorted((r._row_index, r.fee) for r in table.rows().where("fee is not null").collect()) == [(311, 0.5), (412, 2.5)]
+    assert table.rows().count() == 20

@@ -139,23 +139,27 @@ def load_months(
     return append_files(table, raws, files, load_ts, validate)
 
 
-def failing_files(raws: Mapping[str, DataFrame], files: list[str]) -> dict[str, str]:
-    """Files among ``files`` that break a raw check, with what they break.
+def failing_files(raws: Mapping[str, DataFrame], files: list[str]) -> tuple[dict[str, str], set[str]]:
+    """Files among ``files`` that break a raw check, with what they break, and all of ``files`` that have rows.
 
     One grouped pass per raw table over the named files' rows.
     """
     failing: dict[str, str] = {}
+    present: set[str] = set()
     for name, raw in raws.items():
-        per_file = quality.file_violations(select_files(raw, files), RAW_TABLES.get(name))
-        bad = per_file.where(
-            (F.col("schema_problems") + F.col("id_range") + F.col("code_range") + F.col("file_names")) > 0
-        )
-        for r in bad.collect():
-            failing[r.source_file] = (
-                f"raw checks failed: schema_problems={r.schema_problems}, id_range={r.id_range}, "
-                f"code_range={r.code_range}, file_names={r.file_names}"
-            )
-    return failing
+        for r in quality.file_violations(select_files(raw, files), RAW_TABLES.get(name)).collect():
+            present.add(r.source_file)
+            if r.schema_problems + r.id_range + r.code_range + r.file_names > 0:
+                failing[r.source_file] = (
+                    f"raw checks failed: schema_problems={r.schema_problems}, id_range={r.id_range}, "
+                    f"code_range={r.code_range}, file_names={r.file_names}"
+                )
+    return failing, present
+
+
+def files_with_rows(raws: Mapping[str, DataFrame], files: list[str]) -> set[str]:
+    """Those of ``files`` that have raw rows; only the file names are read."""
+    return {r.source_file for raw in raws.values() for r in select_files(raw, files).select("source_file").distinct().collect()}
 
 
 def load_new_files(
@@ -168,7 +172,8 @@ def load_new_files(
 ) -> LoadResult:
     """Load catalog files with raw rows and no successful attempt, one attempt each.
 
-    Due files are checked in one grouped pass; a file that fails a check
+    Catalog and log alone name the files to look for. One grouped pass over their
+    rows finds those that are there and checks them; a file that fails a check
     gets a 'failed' attempt. The others are logged 'running', appended in
     one write, and logged 'success' only after that write has committed. If
     the combined write fails, its attempts are logged 'failed' and each file
@@ -177,15 +182,13 @@ def load_new_files(
     redoes them; rows it had written are older versions the rerun's rows
     supersede. The result names the files that failed.
     """
-    present = None
-    for raw in raws.values():
-        files = raw.select("source_file")
-        present = files if present is None else present.unionByName(files)
-    due = [r.file_name for r in loads.due_files(catalog, log.events(), present).orderBy("file_name").collect()]
+    published = catalog.select(F.col("file_name").alias("source_file"))
+    due = [r.file_name for r in loads.due_files(catalog, log.events(), published).orderBy("file_name").collect()]
     result = LoadResult(load_ts)
     if not due:
         return result
-    failing = failing_files(raws, due) if validate else {}
+    failing, present = failing_files(raws, due) if validate else ({}, files_with_rows(raws, due))
+    due = [f for f in due if f in present]
     result.failed.update(failing)
     for name, error in sorted(failing.items()):
         log.finish_many(log.start_many([name], load_ts), error=error)

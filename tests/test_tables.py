@@ -199,6 +199,28 @@ def test_load_new_files_logs_and_resumes(spark, env):
     assert table.rows().count() == 101
 
 
+@pytest.mark.parametrize("validate", [True, False])
+def test_files_to_load_are_found_without_a_pass_of_their_own(spark, env, monkeypatch, validate):
+    ws, db, raws = env
+    for name, raw in raws.items():
+        raw.write.parquet(ws.path(name))
+    raws = {name: spark.read.parquet(ws.path(name)) for name in raws}
+    nameless = catalog(spark).limit(1).withColumn("file_name", F.lit(None).cast("string"))
+    listing, read = load.loads.due_files, []
+
+    def noted(files, log, present):
+        read.extend(present.inputFiles())
+        return listing(files, log, present)
+
+    monkeypatch.setattr(load.loads, "due_files", noted)
+    table, log = TripTable.create(spark, f"{db}.trips"), LoadLog.create(spark, f"{db}.load_log")
+    result = load.load_new_files(table, raws, catalog(spark).union(nameless), log, T1, validate)
+    # One file of the catalog has no raw rows: it is neither loaded nor logged.
+    loaded = {"yellow_tripdata_2025-03.parquet": 40, "yellow_tripdata_2025-04.parquet": 41, "green_tripdata_2025-04.parquet": 20}
+    assert result.appended == loaded and result.failed == {} and read == []
+    assert sorted(r.file_name for r in log.attempts().collect()) == sorted(loaded)
+
+
 def test_driver_totals_from_loaded_table(spark, env):
     ws, db, raws = env
     table = TripTable.create(spark, f"{db}.trips")

stream_ingest: deal out parts that tasks can sort in memory

Symptom: Reading the latest trips after an ingest, and writing large loads, spilled to disk.
Evidence: At 60 times sf0.1 with a 3 GB heap and four tasks, single tasks sorted 1.9 million rows in a write and 4.6 million in the latest view. A stored trip takes some 25 bytes in Parquet and 300 in a sort, so parts of Spark's default size don't fit.
Fix: Every job now asks for 16 MB of files and 32 MB of a shuffle per task, unless the session sets these sizes itself. The number of tasks grows with the data.
Effect: at 1 GB of input CPU 2472 -> 2459 s, shuffle 9.46 -> 9.43 GB, spill 1.99 -> 0.00 GB, read 9.93 -> 9.94 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 839 -> 151 MB; at 6 GB of input CPU 9471 -> 9348 s, shuffle 56.31 -> 56.31 GB, spill 14.06 -> 0.00 GB, read 59.25 -> 59.39 GB, longest task 97 -> 92 s, peak JVM execution memory of a task 1174 -> 336 MB; with hot keys, at 1 GB of input CPU 2278 -> 2457 s, shuffle 9.41 -> 9.38 GB, spill 1.99 -> 0.00 GB, read 9.93 -> 9.94 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 839 -> 151 MB.

@@ -11,6 +11,13 @@ from pyspark.sql import SparkSession
 STATIC_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 ADAPTIVE_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
+#: The most bytes that a task takes from files or from a shuffle. Parquet holds a trip in some 25 bytes and a
+#: shuffle in 30 to 80, but a sort needs about 300, so a part of Spark's default size often doesn't fit its task's memory.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+
 
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Settings every job relies on.
@@ -19,10 +26,14 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     it). With adaptive execution on, join sides are broadcast only when their
     measured size after a shuffle is under the adaptive threshold: planning-
     time estimates, which for compressed Parquet can undershoot, no longer
-    decide a broadcast.
+    decide a broadcast. Unless the session sets the size of a task's part itself,
+    ``TASK_BYTES`` keeps it small enough to be sorted in memory.
     """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for name, size in TASK_BYTES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, size)
     if spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
         static = spark.conf.get(STATIC_BROADCAST)
         if static != "-1":
